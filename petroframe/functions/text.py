@@ -8,6 +8,7 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import StringType
 
 # Leading or trailing white space, including the no-break space (U+00A0).
 _EDGE_SPACE = r"(?U)^[\s\u00A0]+|[\s\u00A0]+$"
@@ -35,7 +36,7 @@ def is_blank(x: Column | str) -> Column:
     return c.isNull() | (F.regexp_replace(c, _EDGE_SPACE, "") == "")
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def nfc(s: pd.Series) -> pd.Series:
     """Unicode NFC form, so composed and decomposed accents compare equal."""
     return s.map(lambda v: unicodedata.normalize("NFC", v) if isinstance(v, str) else v)

@@ -11,8 +11,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Order that makes a report newer than another for the same well-day.
-NEWEST_FIRST: tuple[Column, ...] = (F.col("reported_at").desc(), F.col("report_id").desc())
+
+def newest_first() -> list[Column]:
+    """Order that puts the newest version of a well-day's report first."""
+    return [F.col("reported_at").desc(), F.col("report_id").desc()]
 
 
 def current_reports(daily: DataFrame) -> DataFrame:
@@ -26,7 +28,7 @@ def current_reports(daily: DataFrame) -> DataFrame:
     ``row_number() = 1`` filter into a group limit, so the sort keeps only the
     winner of each well-day.
     """
-    w = Window.partitionBy("well", "date").orderBy(*NEWEST_FIRST)
+    w = Window.partitionBy("well", "date").orderBy(*newest_first())
     return (
         daily.repartition("well")
         .withColumn("_version", F.row_number().over(w))

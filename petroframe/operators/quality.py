@@ -3,26 +3,43 @@ counts, and days without a report."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+Rule = tuple[str, Callable[[], Column]]
+
+
+def _outside(c: str, lo: float, hi: float) -> Callable[[], Column]:
+    return lambda: (F.col(c) < lo) | (F.col(c) > hi)
+
+
+def _negative(*cols: str) -> Callable[[], Column]:
+    def cond() -> Column:
+        out = F.col(cols[0]) < 0
+        for c in cols[1:]:
+            out = out | (F.col(c) < 0)
+        return out
+
+    return cond
+
+
 # Physical-limit rules for daily reports, in reporting order: (code, failing condition).
-DAILY_RULES: tuple[tuple[str, Column], ...] = (
-    ("negative_gross", F.col("gross_production_bopd") < 0),
-    ("negative_net", F.col("net_oil_bopd") < 0),
-    ("water_cut_range", (F.col("water_cut_pct") < 0) | (F.col("water_cut_pct") > 100)),
-    ("downtime_range", (F.col("downtime_hours") < 0) | (F.col("downtime_hours") > 24)),
-    ("negative_cost", (F.col("opex_usd") < 0) | (F.col("capex_usd") < 0)),
+DAILY_RULES: tuple[Rule, ...] = (
+    ("negative_gross", _negative("gross_production_bopd")),
+    ("negative_net", _negative("net_oil_bopd")),
+    ("water_cut_range", _outside("water_cut_pct", 0, 100)),
+    ("downtime_range", _outside("downtime_hours", 0, 24)),
+    ("negative_cost", _negative("opex_usd", "capex_usd")),
 )
 
 # Physical-limit rules for raw field readings, in reporting order.
-READING_RULES: tuple[tuple[str, Column], ...] = (
-    ("negative_potential", F.col("potential_gross_bopd") < 0),
-    ("water_cut_range", (F.col("water_cut") < 0) | (F.col("water_cut") > 1)),
-    ("downtime_range", (F.col("downtime_hours") < 0) | (F.col("downtime_hours") > 24)),
-    ("negative_cost", (F.col("opex_usd") < 0) | (F.col("capex_usd") < 0)),
+READING_RULES: tuple[Rule, ...] = (
+    ("negative_potential", _negative("potential_gross_bopd")),
+    ("water_cut_range", _outside("water_cut", 0, 1)),
+    ("downtime_range", _outside("downtime_hours", 0, 24)),
+    ("negative_cost", _negative("opex_usd", "capex_usd")),
 )
 
 # Measures of a daily report that may be missing.
@@ -38,13 +55,13 @@ DAILY_MEASURES = (
 )
 
 
-def failed_rules(rules: Sequence[tuple[str, Column]]) -> Column:
+def failed_rules(rules: Sequence[Rule]) -> Column:
     """Codes of the failed rules in rule order; a NULL value fails no rule."""
-    codes = F.array(*[F.when(cond, F.lit(code)) for code, cond in rules])
+    codes = F.array(*[F.when(cond(), F.lit(code)) for code, cond in rules])
     return F.filter(codes, lambda c: c.isNotNull())
 
 
-def validate(df: DataFrame, rules: Sequence[tuple[str, Column]], keep: Sequence[str]) -> DataFrame:
+def validate(df: DataFrame, rules: Sequence[Rule], keep: Sequence[str]) -> DataFrame:
     """``keep`` columns plus ``valid`` and the array of failed rule ``reasons``."""
     return df.select(*keep, failed_rules(rules).alias("reasons")).select(
         *keep, (F.size("reasons") == 0).alias("valid"), "reasons"
