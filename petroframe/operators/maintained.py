@@ -1,0 +1,117 @@
+"""Aggregates kept current from merged report changes (see ``sources.welldays``).
+
+Each is declared as additive components, counts and exact decimal sums, from
+which the published measures follow: a mean is a sum over its count of
+non-NULL values, and a total is NULL while that count is 0.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from petroframe.operators.monthly import summary_from_rollup
+from petroframe.sources.welldays import Aggregate
+
+# Monthly measures: published name -> (report column, "avg" or "sum").
+MONTHLY_MEASURES = (
+    ("avg_gross_bopd", "gross_production_bopd", "avg"),
+    ("avg_net_oil_bopd", "net_oil_bopd", "avg"),
+    ("total_net_oil_bbls", "net_oil_bopd", "sum"),
+    ("avg_water_cut_pct", "water_cut_pct", "avg"),
+    ("avg_gas_mscf_d", "gas_production_mscf_d", "avg"),
+    ("total_opex_usd", "opex_usd", "sum"),
+    ("total_capex_usd", "capex_usd", "sum"),
+    ("avg_lifting_cost", "lifting_cost_usd_bbl", "avg"),
+)
+MONTHLY_INPUTS = sorted({c for _, c, _ in MONTHLY_MEASURES} | {"downtime_hours"})
+
+FIELD_INPUTS = ("net_oil_bopd", "opex_usd", "capex_usd", "downtime_hours")
+
+
+def _present(c: str):
+    return lambda r: r[c].isNotNull()
+
+
+def _value(c: str):
+    return lambda r: r[c]
+
+
+def _measure(kind: str, c: str) -> Column:
+    total = F.col(f"s_{c}").cast("double")
+    if kind == "avg":
+        return F.try_divide(total, F.col(f"n_{c}").cast("double"))
+    return F.when(F.col(f"n_{c}") > 0, total)
+
+
+def _rollup_columns(df: DataFrame) -> DataFrame:
+    return df.select(
+        "field",
+        "well",
+        "month",
+        F.col("days_in_month"),
+        *[_measure(kind, c).alias(name) for name, c, kind in MONTHLY_MEASURES if name != "total_downtime_hours"],
+        F.when(F.col("n_downtime_hours") > 0, F.col("s_downtime_hours").cast("long")).alias("total_downtime_hours"),
+        F.col("downtime_events"),
+    )
+
+
+def _monthly(name: str, finish) -> Aggregate:
+    return Aggregate(
+        name=name,
+        keys={
+            "field": lambda r: r["field"],
+            "well": lambda r: r["well"],
+            "month": lambda r: F.date_format(r["date"], "yyyy-MM"),
+        },
+        counts={
+            "days_in_month": lambda r: F.lit(True),
+            "downtime_events": lambda r: r["downtime_hours"] > 0,
+            **{f"n_{c}": _present(c) for c in MONTHLY_INPUTS},
+        },
+        sums={f"s_{c}": _value(c) for c in MONTHLY_INPUTS},
+        finish=finish,
+        partition="month",
+    )
+
+
+def monthly_rollup_aggregate(name: str = "monthly_rollup") -> Aggregate:
+    """Unrounded monthly measures per well, as the monthly roll-up gives them."""
+    return _monthly(name, _rollup_columns)
+
+
+def monthly_summary_aggregate(name: str = "monthly_summary") -> Aggregate:
+    """The stored monthly summary per well: roll-up, revenue, deferral, rounding."""
+    return _monthly(name, lambda df: summary_from_rollup(_rollup_columns(df)))
+
+
+def field_totals_aggregate(name: str = "field_totals") -> Aggregate:
+    """Running totals per field over current rows: wells, well-days, volumes, costs, downtime."""
+
+    def finish(df: DataFrame) -> DataFrame:
+        return df.select(
+            "field",
+            F.col("wells"),
+            F.col("well_days"),
+            *[
+                _measure("sum", c).alias(out)
+                for out, c in (
+                    ("total_net_oil_bbls", "net_oil_bopd"),
+                    ("total_opex_usd", "opex_usd"),
+                    ("total_capex_usd", "capex_usd"),
+                )
+            ],
+            F.when(F.col("n_downtime_hours") > 0, F.col("s_downtime_hours").cast("long")).alias(
+                "total_downtime_hours"
+            ),
+        )
+
+    return Aggregate(
+        name=name,
+        keys={"field": lambda r: r["field"]},
+        counts={"well_days": lambda r: F.lit(True), **{f"n_{c}": _present(c) for c in FIELD_INPUTS}},
+        sums={f"s_{c}": _value(c) for c in FIELD_INPUTS},
+        finish=finish,
+        partition=None,
+        count_new_wells=True,
+    )

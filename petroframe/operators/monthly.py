@@ -80,9 +80,13 @@ def monthly_summary(current: DataFrame, keys: Sequence[str] = WELL_KEYS,
     deferral uses the unrounded mean rate, and every double is rounded to 2 dp
     last.
     """
+    return summary_from_rollup(monthly_rollup(current, keys), prices)
+
+
+def summary_from_rollup(rollup: DataFrame, prices: Sequence[int] = SUMMARY_PRICES) -> DataFrame:
+    """Revenue scenarios, deferral and storage rounding on unrounded monthly measures."""
     return (
-        monthly_rollup(current, keys)
-        .transform(lambda d: revenue_scenarios(d, "total_net_oil_bbls", prices, digits=2))
+        rollup.transform(lambda d: revenue_scenarios(d, "total_net_oil_bbls", prices, digits=2))
         .transform(deferred_production)
         .transform(round_doubles)
     )
