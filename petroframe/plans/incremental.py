@@ -26,9 +26,12 @@ def arrival_day(ts: str = "reported_at") -> Column:
     return F.floor(F.unix_seconds(F.col(ts)) / F.lit(SECONDS_PER_DAY)).cast("long")
 
 
-def commit_plan(reports: DataFrame, days_per_commit: int) -> list[tuple[int, int, int]]:
+def commit_plan(reports: DataFrame, days_per_commit: int) -> list[tuple[str, int, int]]:
     """(commit id, first day, last day) per commit, in arrival order.
 
+    The id names the range of arrival days it covers, so commits of
+    different groupings never share an id.
+
     Only the distinct arrival days reach the driver; their number is bounded
     by the calendar, not by the data.
     """
@@ -36,7 +39,7 @@ def commit_plan(reports: DataFrame, days_per_commit: int) -> list[tuple[int, int
     groups: dict[int, list[int]] = {}
     for d in days:
         groups.setdefault(d // days_per_commit, []).append(d)
-    return [(g, min(ds), max(ds)) for g, ds in sorted(groups.items())]
+    return [(f"days-{min(ds)}-{max(ds)}", min(ds), max(ds)) for _, ds in sorted(groups.items())]
 
 
 def arrived_between(first_day: int, last_day: int, ts: str = "reported_at") -> Column:

@@ -3,9 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from petroframe.operators import derive, quality
+from petroframe.operators import derive
 from petroframe.sources import tables
 
 
@@ -17,7 +16,3 @@ def derate_for_downtime_job(spark: SparkSession, data_dir: str) -> DataFrame:
     r = tables.field_readings(spark, data_dir).select("date", "field", "potential_gross_bopd", "downtime_hours")
     return derive.derate_for_downtime(r)
 
-
-def validate_field_readings(readings: DataFrame) -> DataFrame:
-    keep = ("date", "field", "potential_gross_bopd", "water_cut", "downtime_hours")
-    return quality.validate(readings, quality.READING_RULES, keep)

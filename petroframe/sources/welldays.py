@@ -78,6 +78,26 @@ def _touch(spark: SparkSession, path: str) -> None:
     fs.create(p, True).close()
 
 
+def _children(spark: SparkSession, path: str) -> list[str]:
+    """Names of the sub-folders of ``path`` in name order; none if it is missing."""
+    fs, p = _hadoop_path(spark, path)
+    if not fs.exists(p):
+        return []
+    return sorted(st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory())
+
+
+def _has_data_files(spark: SparkSession, path: str) -> bool:
+    """True when a written folder holds at least one Parquet part file."""
+    fs, p = _hadoop_path(spark, path)
+    if not fs.exists(p):
+        return False
+    files = fs.listFiles(p, True)
+    while files.hasNext():
+        if files.next().getPath().getName().endswith(".parquet"):
+            return True
+    return False
+
+
 def newer(new: Column, old: Column) -> Column:
     """True when report ``new`` supersedes ``old`` (or there is no ``old``)."""
     return old.isNull() | (new["reported_at"] > old["reported_at"]) | (
@@ -100,8 +120,8 @@ class WellDayStore:
     def _path(self, *parts: str) -> str:
         return "/".join([self.root, *parts])
 
-    def _commit(self, n: int, *parts: str) -> str:
-        return self._path("commits", f"{n:012d}", *parts)
+    def _commit(self, n: str, *parts: str) -> str:
+        return self._path("commits", str(n), *parts)
 
     # ---- reading -----------------------------------------------------
     def rows(self) -> DataFrame:
@@ -126,7 +146,7 @@ class WellDayStore:
 
     def wells(self) -> DataFrame:
         path = self._path("wells")
-        if not exists(self.spark, path):
+        if not _has_data_files(self.spark, path):
             return self.spark.createDataFrame([], "field string, well string")
         return self.spark.read.parquet(path).select("field", "well")
 
@@ -152,16 +172,21 @@ class WellDayStore:
     def _count_names(agg: Aggregate) -> list[str]:
         return [*agg.counts, *(["wells"] if agg.count_new_wells else [])]
 
-    def done(self, n: int) -> bool:
+    def done(self, n: str) -> bool:
         return exists(self.spark, self._commit(n, "_done"))
 
     # ---- committing --------------------------------------------------
-    def _stage(self, n: int, name: str, build: Callable[[], DataFrame], partition: str | None = None) -> DataFrame:
+    def _stage(self, n: str, name: str, build: Callable[[], DataFrame], partition: str | None = None) -> DataFrame:
         """Write ``build()`` once under commit ``n``; later calls reuse it."""
         path = self._commit(n, "stage", name)
+        built = None
         if not exists(self.spark, path + "/_SUCCESS"):
-            writer = build().write.mode("overwrite")
+            built = build()
+            writer = built.write.mode("overwrite")
             (writer.partitionBy(partition) if partition else writer).parquet(path)
+        if not _has_data_files(self.spark, path):
+            # Nothing to write: an empty stage has no files to read a schema from.
+            return self.spark.createDataFrame([], (built if built is not None else build()).schema)
         return self.spark.read.parquet(path)
 
     def _publish(self, staged: DataFrame, target: str, partition: str | None) -> None:
@@ -227,14 +252,21 @@ class WellDayStore:
         ]
         return joined.select(*keys, *out)
 
-    def apply(self, batch: DataFrame, n: int) -> None:
-        """Merge ``batch`` as commit ``n``; a no-op when ``n`` is already done.
+    def _target(self, stage_name: str) -> tuple[str, str | None]:
+        """Table folder and partition column that a stage publishes to."""
+        if stage_name in ("well_days", "wells"):
+            return self._path(stage_name), {"well_days": "date", "wells": "commit"}[stage_name]
+        agg = next(a for a in self.aggregates if f"agg_{a.name}" == stage_name)
+        return self._path("aggregates", agg.name), agg.partition
+
+    def stage_commit(self, batch: DataFrame, n: str) -> None:
+        """Phase one of commit ``n``: stage every table it changes.
 
-        Everything written is first staged from the state before the commit;
-        the change set is deterministic in that state and the batch, so a
-        replay after a stop stages the same contents.
+        All stages are computed from the state before the commit (nothing is
+        published yet) and the batch; a stage that is already complete is
+        reused. The ``_staged`` marker is written once all stages are complete.
         """
-        if self.done(n):
+        if exists(self.spark, self._commit(n, "_staged")):
             return
         winners = current_reports(batch.select(*self.columns)).persist()
         # The distinct report dates of one batch are bounded by the calendar;
@@ -242,21 +274,45 @@ class WellDayStore:
         dates = [r[0] for r in winners.select("date").distinct().collect()]
         stored = self.rows_on(dates)
         # Newest version per well-day among stored and incoming rows.
-        rows = self._stage(n, "well_days", lambda: current_reports(stored.unionByName(winners)))
-        staged = []
+        self._stage(n, "well_days", lambda: current_reports(stored.unionByName(winners)))
         if self.aggregates:
             changes = self._changes(winners, stored).persist()
             if any(a.count_new_wells for a in self.aggregates):
-                wells = self._stage(n, "wells", lambda: changes.where("new_well").select(
-                    F.col("new.field").alias("field"), F.col("new.well").alias("well")))
-                staged.append((wells.withColumn("commit", F.lit(n)), self._path("wells"), "commit"))
+                self._stage(n, "wells", lambda: changes.where("new_well").select(
+                    F.col("new.field").alias("field"), F.col("new.well").alias("well"),
+                    F.lit(str(n)).alias("commit")))
             for agg in self.aggregates:
-                merged = self._stage(n, f"agg_{agg.name}", lambda a=agg: self._merged_aggregate(a, changes),
-                                     agg.partition)
-                staged.append((merged, self._path("aggregates", agg.name), agg.partition))
+                self._stage(n, f"agg_{agg.name}", lambda a=agg: self._merged_aggregate(a, changes), agg.partition)
             changes.unpersist()
         winners.unpersist()
-        self._publish(rows, self._path("well_days"), "date")
-        for df, target, partition in staged:
-            self._publish(df, target, partition)
+        _touch(self.spark, self._commit(n, "_staged"))
+
+    def publish_commit(self, n: str) -> None:
+        """Phase two of commit ``n``: replace the touched partitions, then mark it done."""
+        for name in _children(self.spark, self._commit(n, "stage")):
+            path = self._commit(n, "stage", name)
+            if _has_data_files(self.spark, path):
+                target, partition = self._target(name)
+                self._publish(self.spark.read.parquet(path), target, partition)
         _touch(self.spark, self._commit(n, "_done"))
+
+    def recover(self) -> None:
+        """Finish every commit that was fully staged but not fully published."""
+        for n in _children(self.spark, self._path("commits")):
+            if exists(self.spark, self._commit(n, "_staged")) and not self.done(n):
+                self.publish_commit(n)
+        self._recovered = True
+
+    def apply(self, batch: DataFrame, n: str) -> None:
+        """Merge ``batch`` as commit ``n``; a no-op when ``n`` is already done.
+
+        A stop while staging leaves the tables untouched, and the same commit
+        stages again from the same state. A stop while publishing leaves every
+        stage complete; the next commit on this store first publishes them.
+        """
+        if not getattr(self, "_recovered", False):
+            self.recover()
+        if self.done(n):
+            return
+        self.stage_commit(batch, n)
+        self.publish_commit(n)

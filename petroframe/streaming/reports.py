@@ -44,7 +44,8 @@ def _run(stream: DataFrame, apply, checkpoint: str, available_now: bool = True):
 
 def ingest_latest(stream: DataFrame, store: WellDayStore, checkpoint: str, available_now: bool = True):
     """Merge each micro-batch into ``store`` as the commit numbered by its batch id."""
-    return _run(stream, lambda batch, batch_id: store.apply(batch, batch_id), checkpoint, available_now)
+    return _run(stream, lambda batch, batch_id: store.apply(batch, f"batch-{batch_id:012d}"), checkpoint,
+                available_now)
 
 
 class DowntimeEventLog:
