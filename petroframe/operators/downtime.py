@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from petroframe.functions.numeric import away
-from petroframe.functions.text import canonical_cause, has_text
+from petroframe.functions.text import canonical_cause, has_text, is_blank
 
 
 def attributed_downtime(daily: DataFrame) -> DataFrame:
@@ -39,12 +39,14 @@ def downtime_cause_summary(current: DataFrame) -> DataFrame:
     the Unicode normalisation to distinct values; the distinct well and field
     counts then combine across the raw variants of a cause.
     """
-    down = current.where((F.col("downtime_hours") > 0) & F.col("downtime_cause").isNotNull())
+    # A cause is empty after clean-up exactly when its raw text is blank, so
+    # blanks are dropped on the raw text, JVM-side, before any row is reduced.
+    down = current.where((F.col("downtime_hours") > 0) & ~is_blank("downtime_cause"))
     per_variant = down.groupBy("downtime_cause", "field", "well").agg(
         F.count(F.lit(1)).alias("n"),
         F.sum("downtime_hours").cast("long").alias("hours"),
     )
-    named = per_variant.withColumn("cause", canonical_cause("downtime_cause")).where(F.col("cause") != "")
+    named = per_variant.withColumn("cause", canonical_cause("downtime_cause"))
     out = named.groupBy("cause").agg(
         F.sum("n").cast("long").alias("occurrences"),
         F.count_distinct("well").alias("wells"),

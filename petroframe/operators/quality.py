@@ -81,13 +81,15 @@ def arrived_late(date: str = "date", ts: str = "reported_at", days: int = 2) ->
 def report_quality_audit(daily: DataFrame) -> DataFrame:
     """Per-field counts of resends, corrections, late and incomplete reports.
 
-    Three aggregation levels, all keyed at or below well-day grain until the
-    last: report (copies collapse), well-day (corrections), field. The last
-    level combines partial counts map-side, so a large field costs no more
-    than a small one at the shuffle.
+    Three aggregation levels: report (copies collapse), well-day
+    (corrections), field. The first two run on rows hash-partitioned by
+    well; the last combines partial counts map-side, so a large field costs
+    no more than a small one at the shuffle.
     """
     has_null = F.greatest(*[F.col(c).isNull() for c in DAILY_MEASURES])
-    reports = daily.groupBy("field", "well", "date", "report_id").agg(
+    # One shuffle on well serves both well-grain levels; only partial
+    # per-field counts cross the network after that.
+    reports = daily.repartition("well").groupBy("field", "well", "date", "report_id").agg(
         F.count(F.lit(1)).alias("copies"),
         F.max(arrived_late()).alias("late"),
         F.max(has_null).alias("has_null"),
