@@ -15,12 +15,13 @@ from pyspark.sql import functions as F
 DAYS_PER_YEAR = 365.25
 
 
-def line_fit(df: DataFrame, keys: Sequence[str], x: Column, y: Column, extra: Sequence[Column] = ()) -> DataFrame:
+def line_fit(df: DataFrame, keys: Sequence[str], x: Column, y: Column) -> DataFrame:
     """Ordinary least squares y = intercept + slope * x per group.
 
-    Columns: keys, ``n_points``, ``intercept``, ``slope``, ``r_squared`` and
-    any ``extra`` aggregates. With fewer than two distinct x the fit is NULL;
-    r_squared is also NULL when every y is equal.
+    Columns: keys, ``n_points``, ``intercept``, ``slope`` and ``r_squared``.
+    For a least-squares line, 1 - RSS / TSS equals cov(x, y)^2 / (var x var y).
+    With fewer than two distinct x the fit is NULL; r_squared is also NULL
+    when every y is equal.
     """
     stats = df.select(*keys, x.alias("_x"), y.alias("_y")).groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n_points"),
@@ -29,7 +30,6 @@ def line_fit(df: DataFrame, keys: Sequence[str], x: Column, y: Column, extra: Se
         F.var_pop("_x").alias("_vx"),
         F.var_pop("_y").alias("_vy"),
         F.covar_pop("_x", "_y").alias("_cxy"),
-        *extra,
     )
     fitted = F.col("_vx") > 0
     slope = F.when(fitted, F.col("_cxy") / F.col("_vx"))
@@ -38,7 +38,6 @@ def line_fit(df: DataFrame, keys: Sequence[str], x: Column, y: Column, extra: Se
     return stats.select(
         *keys,
         "n_points",
-        *[F.col(name) for name in stats.columns if name not in {*keys, "n_points", "_mx", "_my", "_vx", "_vy", "_cxy"}],
         intercept.alias("intercept"),
         slope.alias("slope"),
         r2.alias("r_squared"),

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from petroframe.operators import derive
+from petroframe.operators import derive, monthly
 from petroframe.sources import tables
 
 
@@ -16,3 +16,13 @@ def derate_for_downtime_job(spark: SparkSession, data_dir: str) -> DataFrame:
     r = tables.field_readings(spark, data_dir).select("date", "field", "potential_gross_bopd", "downtime_hours")
     return derive.derate_for_downtime(r)
 
+
+
+def readings_monthly_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly summary per field from raw readings: derive daily production,
+    then roll it up with price scenarios, deferral and storage rounding.
+
+    Exactly repeated readings count once, so a field-day is summed once.
+    """
+    readings = tables.field_readings(spark, data_dir).dropDuplicates()
+    return monthly.monthly_summary(derive.derive_daily(readings), keys=("field",))

@@ -23,7 +23,7 @@ from petroframe.operators import (
 from petroframe.operators.derive import associated_gas, lifting_cost
 from petroframe.operators.ranking import top_k
 from petroframe.functions.numeric import xavg, xsum
-from petroframe.sources import tables
+from petroframe.sources import storage, tables
 
 
 def current_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,6 +35,29 @@ def stored_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     return monthly.monthly_summary(current_rows(spark, data_dir))
 
 
+def production_analytics(daily: DataFrame, monthly_table: DataFrame | None = None) -> dict[str, DataFrame]:
+    """The seven classic production reports by name, as lazy DataFrames.
+
+    Six of them read the monthly summary. When it is not given it is built
+    from the current reports and checkpointed once into the session's
+    checkpoint folder, so the six reports read stored rows instead of each
+    re-running the daily roll-up.
+    """
+    current = cur.current_reports(daily)
+    if monthly_table is None:
+        storage.shared_dir(daily.sparkSession)
+        monthly_table = monthly.monthly_summary(current).checkpoint()
+    return {
+        "monthly_production": reports.monthly_production(monthly_table),
+        "decline_analysis": trends.decline_analysis(monthly_table),
+        "lifting_costs": reports.lifting_costs(monthly_table),
+        "revenue_forecast": reports.revenue_forecast(monthly_table),
+        "downtime_analysis": reports.downtime_analysis(monthly_table),
+        "downtime_causes": downtime.downtime_causes(current),
+        "well_kpis": reports.well_kpis(monthly_table),
+    }
+
+
 def daily_current_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """One current report per well and day, all 18 columns unchanged."""
     return current_rows(spark, data_dir)

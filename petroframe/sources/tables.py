@@ -59,3 +59,9 @@ def field_volumes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def oil_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "oil_fields")
+
+
+def register_views(**frames: DataFrame) -> None:
+    """Name DataFrames as temporary views so that ``spark.sql`` can query them."""
+    for name, df in frames.items():
+        df.createOrReplaceTempView(name)

@@ -27,7 +27,7 @@ and readable.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,7 +59,6 @@ class Aggregate:
     finish: Callable[[DataFrame], DataFrame]
     partition: str | None = None
     count_new_wells: bool = False
-    extra: dict = field(default_factory=dict)
 
 
 def _hadoop_path(spark: SparkSession, path: str):

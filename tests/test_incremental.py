@@ -3,7 +3,6 @@
 import os
 import uuid
 
-from pyspark.sql import functions as F
 
 from petroframe.operators import monthly
 from petroframe.operators.current import current_reports

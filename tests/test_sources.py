@@ -90,3 +90,32 @@ def test_validation_writes_clean_and_quarantine(spark, small_dir):
     assert out.where(F.col("valid") & (F.size("reasons") > 0)).count() == 0
     assert out.count() == tables.daily_reports(spark, small_dir).select("report_id").distinct().count()
     assert dt.date(2000, 1, 1) < out.agg(F.min("date")).first()[0]
+
+
+def test_views_and_classic_reports(spark, small_dir):
+    from petroframe.plans import wells
+    from petroframe.sources.tables import register_views
+
+    daily = tables.daily_reports(spark, small_dir)
+    out = wells.production_analytics(daily)
+    assert set(out) == {"monthly_production", "decline_analysis", "lifting_costs", "revenue_forecast",
+                        "downtime_analysis", "downtime_causes", "well_kpis"}
+    register_views(well_kpis=out["well_kpis"], decline=out["decline_analysis"])
+    n = spark.sql("SELECT COUNT(*) FROM well_kpis").first()[0]
+    assert n == daily.select("well").distinct().count()
+    rows = {(r.well, r.month) for r in spark.sql("SELECT well, month FROM decline").collect()}
+    assert rows == {(r.well, r.month) for r in wells.decline_analysis_job(spark, small_dir).collect()}
+
+
+def test_monthly_csv_readers(spark, scratch, small_dir):
+    from petroframe.plans import wells
+    from petroframe.sources.csv import read_daily_csv, read_monthly_csv
+
+    m = wells.stored_monthly(spark, small_dir)
+    path = fresh(scratch, "monthly")
+    write_csv(m, path)
+    assert sorted(map(tuple, read_monthly_csv(spark, path).collect())) == sorted(map(tuple, m.collect()))
+    d = reports_df(spark).where(F.col("downtime_cause").isNull() | (F.col("downtime_cause") != ""))
+    dpath = fresh(scratch, "daily")
+    write_csv(d, dpath)
+    assert sorted(map(tuple, read_daily_csv(spark, dpath).collect())) == sorted(map(tuple, d.collect()))
