@@ -72,6 +72,7 @@ def _monthly(name: str, finish) -> Aggregate:
         sums={f"s_{c}": _value(c) for c in MONTHLY_INPUTS},
         finish=finish,
         partition="month",
+        partition_of_date=lambda d: d.strftime("%Y-%m"),
     )
 
 

@@ -59,6 +59,9 @@ class Aggregate:
     finish: Callable[[DataFrame], DataFrame]
     partition: str | None = None
     count_new_wells: bool = False
+    # Partition value of a report date, when the partition key follows from
+    # the date alone; lets a commit name the touched partitions without a job.
+    partition_of_date: Callable | None = None
 
 
 def _hadoop_path(spark: SparkSession, path: str):
@@ -231,7 +234,7 @@ class WellDayStore:
         names = [*self._count_names(agg), *agg.sums]
         return per_change.groupBy(*agg.keys).agg(*[F.sum(c).alias(c) for c in names])
 
-    def _merged_aggregate(self, agg: Aggregate, changes: DataFrame) -> DataFrame:
+    def _merged_aggregate(self, agg: Aggregate, changes: DataFrame, dates=()) -> DataFrame:
         deltas = self._deltas(agg, changes)
         names = [*self._count_names(agg), *agg.sums]
         keys = list(agg.keys)
@@ -239,7 +242,10 @@ class WellDayStore:
         if stored is None:
             return deltas.select(*keys, *[F.col(c).cast(SUM_TYPE if c in agg.sums else "long").alias(c) for c in names])
         if agg.partition:
-            parts = [r[0] for r in deltas.select(agg.partition).distinct().collect()]
+            if agg.partition_of_date is not None:
+                parts = sorted({agg.partition_of_date(d) for d in dates})
+            else:
+                parts = [r[0] for r in deltas.select(agg.partition).distinct().collect()]
             stored = stored.where(F.col(agg.partition).isin(parts))
         d = deltas.select(*keys, *[F.col(c).alias(f"_d_{c}") for c in names])
         joined = stored.select(*keys, *names).join(d, keys, "full_outer")
@@ -281,7 +287,8 @@ class WellDayStore:
                     F.col("new.field").alias("field"), F.col("new.well").alias("well"),
                     F.lit(str(n)).alias("commit")))
             for agg in self.aggregates:
-                self._stage(n, f"agg_{agg.name}", lambda a=agg: self._merged_aggregate(a, changes), agg.partition)
+                self._stage(n, f"agg_{agg.name}", lambda a=agg: self._merged_aggregate(a, changes, dates),
+                            agg.partition)
             changes.unpersist()
         winners.unpersist()
         _touch(self.spark, self._commit(n, "_staged"))
