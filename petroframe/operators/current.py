@@ -20,21 +20,15 @@ def newest_first() -> list[Column]:
 def current_reports(daily: DataFrame) -> DataFrame:
     """One current row per (well, date), all columns unchanged.
 
-    The rows are hash-partitioned on ``well`` once. A well's history is short
-    (one row per day), so no partition is skewed even when one field holds a
-    large share of all rows, and every later grouping or window keyed by well
-    (monthly roll-ups, month-over-month change, per-well KPIs) reuses this
-    partitioning instead of shuffling again. Catalyst turns the
-    ``row_number() = 1`` filter into a group limit, so the sort keeps only the
-    winner of each well-day.
+    Catalyst plans the ``row_number() = 1`` filter as a group limit on both
+    sides of the shuffle: each task first keeps only its newest row per
+    well-day, so however many copies or versions of one report pile up (even
+    a third of all rows), at most one row per task and well-day crosses the
+    network. Later monthly and per-well steps aggregate map-side before they
+    shuffle, so only the first shuffle carries full rows.
     """
     w = Window.partitionBy("well", "date").orderBy(*newest_first())
-    return (
-        daily.repartition("well")
-        .withColumn("_version", F.row_number().over(w))
-        .where(F.col("_version") == 1)
-        .drop("_version")
-    )
+    return daily.withColumn("_version", F.row_number().over(w)).where(F.col("_version") == 1).drop("_version")
 
 
 def distinct_reports(daily: DataFrame) -> DataFrame:

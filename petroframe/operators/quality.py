@@ -82,14 +82,12 @@ def report_quality_audit(daily: DataFrame) -> DataFrame:
     """Per-field counts of resends, corrections, late and incomplete reports.
 
     Three aggregation levels: report (copies collapse), well-day
-    (corrections), field. The first two run on rows hash-partitioned by
-    well; the last combines partial counts map-side, so a large field costs
-    no more than a small one at the shuffle.
+    (corrections), field. Each combines rows map-side before it shuffles, so
+    neither a report resent many times nor a large field sends more than one
+    partial row per task and key.
     """
     has_null = F.greatest(*[F.col(c).isNull() for c in DAILY_MEASURES])
-    # One shuffle on well serves both well-grain levels; only partial
-    # per-field counts cross the network after that.
-    reports = daily.repartition("well").groupBy("field", "well", "date", "report_id").agg(
+    reports = daily.groupBy("field", "well", "date", "report_id").agg(
         F.count(F.lit(1)).alias("copies"),
         F.max(arrived_late()).alias("late"),
         F.max(has_null).alias("has_null"),
@@ -123,13 +121,16 @@ def report_quality_audit(daily: DataFrame) -> DataFrame:
 def missing_report_days(daily: DataFrame, series: Sequence[str] = ("field", "well")) -> DataFrame:
     """Days strictly inside a well's reported span that have no row.
 
-    Each well's dates are sorted once; a jump of more than one day to the
-    next date yields the days in between. Only missing days are generated, so
+    Each well's distinct dates are sorted once; a jump of more than one day
+    to the next date yields the days in between. Only missing days are generated, so
     the output never materialises a full calendar.
     """
     w = Window.partitionBy(*series).orderBy("date")
+    # Reported days first collapse map-side, so repeated reports of one day
+    # never reach the per-well sort.
     gaps = (
         daily.select(*series, "date")
+        .distinct()
         .withColumn("_next", F.lead("date").over(w))
         .where(F.datediff("_next", "date") > 1)
     )

@@ -3,6 +3,8 @@
 import os
 import uuid
 
+from pyspark.sql import functions as F
+
 
 from petroframe.operators import monthly
 from petroframe.operators.current import current_reports
@@ -101,3 +103,15 @@ def test_empty_store_reads_empty(spark, scratch):
     assert store.rows().count() == 0
     assert store.aggregate("monthly_rollup").columns[:3] == ["field", "well", "month"]
     assert store.aggregate("monthly_rollup").count() == 0
+
+
+def test_hot_group_of_copies(spark):
+    # One report resent thousands of times across many partitions, beside
+    # ordinary rows; made up for the test.
+    base = reports_df(spark)
+    copies = F.explode(F.sequence(F.lit(1), F.lit(5000))).alias("_copy")
+    hot = base.where("report_id = 1").select("*", copies).drop("_copy").repartition(16)
+    df = base.unionByName(hot)
+    got = rows(current_reports(df))
+    assert got == rows(current_reports(base))
+    assert len(got) == 8

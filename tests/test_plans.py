@@ -17,10 +17,19 @@ def exchanges(df) -> list[str]:
 
 @pytest.mark.parametrize("job", [wells.decline_analysis_job, wells.monthly_production_job, wells.well_kpis_job,
                                  wells.cumulative_production_job, wells.production_stats_job])
-def test_monthly_chain_shuffles_rows_once_by_well(spark, small_dir, job):
-    # A final range partitioning only sorts the (monthly-sized) result.
-    ex = [e for e in exchanges(job(spark, small_dir)) if e[0] != "rangepartitioning"]
-    assert len(ex) == 1 and ex[0][0] == "hashpartitioning" and ex[0][1].startswith("well#")
+def test_only_the_first_shuffle_carries_rows_and_it_is_pre_limited(spark, small_dir, job):
+    p = plan(job(spark, small_dir))
+    # The exchange next to the scan is the well-day shuffle, with a per-task
+    # group limit below it; every other exchange sits above an aggregate.
+    lines = [line.strip() for line in p.splitlines()]
+    scan = max(i for i, line in enumerate(lines) if "FileScan parquet" in line)
+    first_exchange = max(i for i, line in enumerate(lines[:scan]) if "Exchange" in line)
+    assert re.search(r"hashpartitioning\(well#\d+, date#\d+", lines[first_exchange])
+    assert any("WindowGroupLimit" in line and "Partial" in line for line in lines[first_exchange:scan])
+    exchanges_at = [i for i, line in enumerate(lines) if "Exchange" in line]
+    for i, below in zip(exchanges_at, exchanges_at[1:]):
+        if "rangepartitioning" not in lines[i]:
+            assert any("HashAggregate" in line for line in lines[i + 1:below]), lines[i]
 
 
 def test_scan_reads_only_needed_columns(spark, small_dir):
