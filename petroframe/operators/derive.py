@@ -48,9 +48,18 @@ def derated_rate(potential: Column, hours: Column) -> Column:
 
 
 def derate_for_downtime(df: DataFrame, potential: str = "potential_gross_bopd", hours: str = "downtime_hours",
-                        out: str = "gross_production_bopd") -> DataFrame:
-    """Add the gross rate left after the day's downtime hours."""
-    return df.withColumn(out, derated_rate(F.col(potential), F.col(hours)))
+                        out: str = "gross_production_bopd", factor: float | None = None,
+                        flag: str = "downtime") -> DataFrame:
+    """Add the gross rate left after the day's downtime.
+
+    By default the rate is cut by the share of the day lost, from ``hours``.
+    Tables that only flag down days (a boolean ``flag``) pass ``factor``
+    instead: flagged days keep ``factor`` of the potential, others all of it.
+    """
+    if factor is None:
+        return df.withColumn(out, derated_rate(F.col(potential), F.col(hours)))
+    kept = F.when(F.col(flag), F.lit(float(factor))).otherwise(F.lit(1.0))
+    return df.withColumn(out, F.col(potential) * kept + F.lit(0.0))
 
 
 def net_oil(gross: Column, water_cut_fraction: Column) -> Column:
