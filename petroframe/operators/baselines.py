@@ -33,10 +33,12 @@ def field_calendar(fields: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
 
 
 def years_since(date: Column, start: Column) -> Column:
+    """Elapsed time in years of 365.25 days, counted from dates, not row positions."""
     return F.datediff(date, start).cast("double") / F.lit(DAYS_PER_YEAR)
 
 
 def elapsed_time(calendar: DataFrame, start: str = "start_date") -> DataFrame:
+    """Add ``days_elapsed`` (0 on the start date) and ``years_elapsed``."""
     days = F.datediff(F.col("date"), F.col(start))
     return calendar.withColumns({"days_elapsed": days, "years_elapsed": days.cast("double") / F.lit(DAYS_PER_YEAR)})
 

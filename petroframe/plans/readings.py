@@ -9,10 +9,12 @@ from petroframe.sources import tables
 
 
 def clamp_readings_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw readings held within physical ranges."""
     return derive.clamp_measures(tables.field_readings(spark, data_dir))
 
 
 def derate_for_downtime_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each reading's potential rate reduced by the share of the day lost to downtime."""
     r = tables.field_readings(spark, data_dir).select("date", "field", "potential_gross_bopd", "downtime_hours")
     return derive.derate_for_downtime(r)
 

@@ -19,6 +19,7 @@ def distinct_volumes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def volume_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly field totals of the daily volumes (not stored)."""
     return monthly.volume_monthly_summary(tables.field_volumes(spark, data_dir))
 
 
@@ -29,6 +30,7 @@ def rolling_oil(volumes: DataFrame, n: int = 7) -> DataFrame:
 
 
 def rolling_oil_mean_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seven-row rolling mean of each field's daily oil volume."""
     v = distinct_volumes(spark, data_dir)
     return rolling_oil(v).select("field", "date", "oil_bbl", "oil_rolling")
 
@@ -41,24 +43,29 @@ def decline_chart_data_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def downtime_days_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Field-days flagged as down, with their oil volume."""
     v = distinct_volumes(spark, data_dir)
     return v.where(F.col("downtime")).select("field", "date", "oil_bbl")
 
 
 def period_findings_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First-versus-last-month findings per field, with percent changes and downtime share."""
     return trends.period_findings(volume_monthly(spark, data_dir))
 
 
 def opex_baseline_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected opex per barrel from water cut, beside the reported cost."""
     return baselines.opex_baseline(tables.field_volumes(spark, data_dir))
 
 
 def cost_water_series_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Long monthly series of opex per barrel and water cut per field."""
     m = volume_monthly(spark, data_dir)
     return reports.long_series(m, ["avg_opex_per_bbl", "avg_water_cut"], ["field"], "month")
 
 
 def opex_vs_benchmark_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly opex per barrel per field beside the 20 USD per barrel benchmark."""
     return reports.cost_vs_benchmark(volume_monthly(spark, data_dir), "avg_opex_per_bbl", keys=["field"])
 
 
@@ -70,4 +77,5 @@ def first_days_per_field_job(spark: SparkSession, data_dir: str, n: int = 10) ->
 
 
 def opex_water_cut_fit_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Opex per barrel fitted as a straight line in water cut per field."""
     return fits.opex_water_cut_fit(tables.field_volumes(spark, data_dir))

@@ -27,6 +27,7 @@ from petroframe.sources import storage, tables
 
 
 def current_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current daily reports (newest version per well-day) read from ``data_dir``."""
     return cur.current_reports(tables.daily_reports(spark, data_dir))
 
 
@@ -79,77 +80,95 @@ def coverage_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monthly_production_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly mean rates, net barrels and water cut per well, rounded for reporting."""
     return reports.monthly_production(stored_monthly(spark, data_dir))
 
 
 def decline_analysis_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Month-over-month change of each well's mean net oil rate."""
     return trends.decline_analysis(stored_monthly(spark, data_dir))
 
 
 def lifting_costs_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly mean lifting cost and operating, capital and total cost per well."""
     return reports.lifting_costs(stored_monthly(spark, data_dir))
 
 
 def revenue_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each well's monthly net oil repriced at 75, 85 and 95 USD against its costs."""
     return reports.revenue_forecast(stored_monthly(spark, data_dir))
 
 
 def downtime_analysis_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly downtime events, hours, deferred barrels and their value at 85 USD per well."""
     return reports.downtime_analysis(stored_monthly(spark, data_dir))
 
 
 def well_kpis_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whole-period KPIs per well from its monthly rows, rounded for reporting."""
     return reports.well_kpis(stored_monthly(spark, data_dir))
 
 
 def headline_kpis_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The eight unrounded dashboard KPIs per well."""
     return reports.headline_kpis(stored_monthly(spark, data_dir))
 
 
 def dashboard_kpi_cards_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dashboard KPIs per well as eight formatted display cards."""
     return reports.kpi_cards(reports.headline_kpis(stored_monthly(spark, data_dir)))
 
 
 def metric_series_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Long monthly series per well behind the production, financial and downtime charts."""
     return reports.metric_series(stored_monthly(spark, data_dir))
 
 
 def revenue_scenario_series_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly revenue per well at each scenario price, in USD and millions of USD."""
     return reports.scenario_series(stored_monthly(spark, data_dir))
 
 
 def lifting_cost_vs_benchmark_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly lifting cost per well beside the 20 USD per barrel benchmark."""
     return reports.cost_vs_benchmark(stored_monthly(spark, data_dir), "avg_lifting_cost")
 
 
 def cumulative_production_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running cumulative net oil per well by month."""
     m = stored_monthly(spark, data_dir).select("field", "well", "month", "total_net_oil_bbls")
     return trends.running_total(m, "total_net_oil_bbls", ["well"], "month", "cum_net_oil_bbls")
 
 
 def attributed_downtime_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current well-days with downtime that carry a stated cause."""
     return downtime.attributed_downtime(current_rows(spark, data_dir)).select(
         "field", "well", "date", "downtime_hours", "downtime_cause"
     )
 
 
 def downtime_causes_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Downtime per field and exact cause text, largest total first."""
     return downtime.downtime_causes(current_rows(spark, data_dir))
 
 
 def downtime_cause_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Portfolio-wide downtime per cause, robust to case, edge spaces and accent forms."""
     return downtime.downtime_cause_summary(current_rows(spark, data_dir))
 
 
 def field_monthly_production_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly field totals across all wells."""
     return portfolio.field_monthly_production(current_rows(spark, data_dir))
 
 
 def operator_monthly_totals_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly totals per operating company, with net oil revenue at 85 USD."""
     return portfolio.operator_monthly_totals(current_rows(spark, data_dir))
 
 
 def capex_activity_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly capital-spend days, wells, spend and described days per field."""
     return portfolio.capex_activity(current_rows(spark, data_dir))
 
 
@@ -203,10 +222,12 @@ def top_lifting_cost_wells_job(spark: SparkSession, data_dir: str, k: int = 10)
 
 
 def decline_fit_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exponential decline fitted to each well's positive daily net oil rates."""
     return fits.decline_fit(current_rows(spark, data_dir))
 
 
 def decline_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Twelve 30-day forecast steps per well from its exponential decline fit."""
     return fits.decline_forecast(current_rows(spark, data_dir))
 
 
