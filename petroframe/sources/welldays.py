@@ -12,7 +12,8 @@ Layout under the store's root folder::
     well_days/date=.../        the current rows, partitioned by date
     wells/commit=.../          registry of known (field, well), one part per commit
     aggregates/<name>/         one table per declared aggregate
-    commits/<n>/stage/<table>  staged new contents of every touched partition
+    commits/<n>/stage/<table>/attempt-<id>/
+                               staged new contents of every touched partition
     commits/<n>/_done          marker written once commit n is fully published
 
 A commit first stages everything it will write, all computed from the state
@@ -26,6 +27,7 @@ and readable.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -76,8 +78,10 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def _touch(spark: SparkSession, path: str) -> None:
+    """Create an empty marker file; an existing marker is left as it is."""
     fs, p = _hadoop_path(spark, path)
-    fs.create(p, True).close()
+    if not fs.exists(p):
+        fs.create(p, False).close()
 
 
 def _children(spark: SparkSession, path: str) -> list[str]:
@@ -178,13 +182,26 @@ class WellDayStore:
         return exists(self.spark, self._commit(n, "_done"))
 
     # ---- committing --------------------------------------------------
+    def _complete_attempt(self, n: str, name: str) -> str | None:
+        """Folder of a finished staging attempt of ``name`` in commit ``n``, if any."""
+        base = self._commit(n, "stage", name)
+        for attempt in _children(self.spark, base):
+            if exists(self.spark, f"{base}/{attempt}/_SUCCESS"):
+                return f"{base}/{attempt}"
+        return None
+
     def _stage(self, n: str, name: str, build: Callable[[], DataFrame], partition: str | None = None) -> DataFrame:
-        """Write ``build()`` once under commit ``n``; later calls reuse it."""
-        path = self._commit(n, "stage", name)
+        """Write ``build()`` once under commit ``n``; later calls reuse it.
+
+        Every attempt writes into a fresh folder of its own, so an attempt cut
+        short by a stop is left as it is, never overwritten or removed.
+        """
+        path = self._complete_attempt(n, name)
         built = None
-        if not exists(self.spark, path + "/_SUCCESS"):
+        if path is None:
+            path = f"{self._commit(n, 'stage', name)}/attempt-{uuid.uuid4().hex}"
             built = build()
-            writer = built.write.mode("overwrite")
+            writer = built.write.mode("errorifexists")
             (writer.partitionBy(partition) if partition else writer).parquet(path)
         if not _has_data_files(self.spark, path):
             # Nothing to write: an empty stage has no files to read a schema from.
@@ -296,8 +313,8 @@ class WellDayStore:
     def publish_commit(self, n: str) -> None:
         """Phase two of commit ``n``: replace the touched partitions, then mark it done."""
         for name in _children(self.spark, self._commit(n, "stage")):
-            path = self._commit(n, "stage", name)
-            if _has_data_files(self.spark, path):
+            path = self._complete_attempt(n, name)
+            if path is not None and _has_data_files(self.spark, path):
                 target, partition = self._target(name)
                 self._publish(self.spark.read.parquet(path), target, partition)
         _touch(self.spark, self._commit(n, "_done"))

@@ -89,7 +89,7 @@ def test_restart_after_stop_in_either_phase(spark, scratch):
     # replaced, its aggregates and marker not.
     b4, n4 = batch(3)
     first.stage_commit(b4, n4)
-    first._publish(spark.read.parquet(first._commit(n4, "stage", "well_days")), *first._target("well_days"))
+    first._publish(spark.read.parquet(first._complete_attempt(n4, "well_days")), *first._target("well_days"))
     assert not first.done(n4)
 
     resumed = merge_in_batches(WellDayStore(spark, root, aggs), df, 1)
