@@ -245,11 +245,18 @@ def lifting_cost_quantiles_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_active_wells_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct reporting wells per field and month (HyperLogLog++)."""
+    """Distinct reporting wells per field and month, within the allowed error.
+
+    A field has few wells, so there are many (field, month) groups with small
+    counts. A HyperLogLog++ sketch at 1% error is about 16 KB per group,
+    larger than the rows it summarises, in memory and in the shuffle. Counting
+    exactly in two levels is cheaper here and has no error: distinct
+    (field, month, well) rows are combined map-side first (keyed by well, so
+    a large field is spread over many tasks), then counted per field-month.
+    """
     d = tables.daily_reports(spark, data_dir)
-    return d.groupBy("field", monthly.month_text().alias("month")).agg(
-        F.approx_count_distinct("well", rsd=0.01).alias("active_wells")
-    )
+    well_months = d.select("field", monthly.month_text().alias("month"), "well").distinct()
+    return well_months.groupBy("field", "month").agg(F.count(F.lit(1)).alias("active_wells"))
 
 
 def bi_dataset(current: DataFrame, prices=monthly.SUMMARY_PRICES) -> DataFrame:
