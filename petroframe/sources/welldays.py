@@ -11,7 +11,8 @@ Layout under the store's root folder::
 
     well_days/date=.../        the current rows, partitioned by date
     wells/commit=.../          registry of known (field, well), one part per commit
-    aggregates/<name>/         one table per declared aggregate
+    aggregates/<name>/         one table per declared aggregate; partitioned
+                               ones in place, small ones as v<time>/ versions
     commits/<n>/stage/<table>/attempt-<id>/
                                staged new contents of every touched partition
     commits/<n>/_done          marker written once commit n is fully published
@@ -27,6 +28,7 @@ and readable.
 
 from __future__ import annotations
 
+import time
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -156,9 +158,18 @@ class WellDayStore:
             return self.spark.createDataFrame([], "field string, well string")
         return self.spark.read.parquet(path).select("field", "well")
 
+    def _latest_version(self, agg: Aggregate) -> str | None:
+        """Newest complete version folder of an unpartitioned aggregate."""
+        base = self._path("aggregates", agg.name)
+        done = [v for v in _children(self.spark, base) if exists(self.spark, f"{base}/{v}/_SUCCESS")]
+        return f"{base}/{max(done)}" if done else None
+
     def _stored_aggregate(self, agg: Aggregate) -> DataFrame | None:
+        if agg.partition is None:
+            path = self._latest_version(agg)
+            return self.spark.read.parquet(path) if path and _has_data_files(self.spark, path) else None
         path = self._path("aggregates", agg.name)
-        return self.spark.read.parquet(path) if exists(self.spark, path) else None
+        return self.spark.read.parquet(path) if _has_data_files(self.spark, path) else None
 
     def aggregate(self, name: str) -> DataFrame:
         """The published columns of a maintained aggregate."""
@@ -209,6 +220,13 @@ class WellDayStore:
         return self.spark.read.parquet(path)
 
     def _publish(self, staged: DataFrame, target: str, partition: str | None) -> None:
+        if partition is None:
+            # A small unpartitioned table gets a new version folder per commit;
+            # readers take the newest complete one, so they never see it half
+            # written, even while a stream is running.
+            version = f"{target}/v{time.time_ns():020d}"
+            staged.write.mode("errorifexists").parquet(version)
+            return
         if partition:
             # Rebalance lets adaptive execution split a large partition value
             # over several files and merge small ones.
