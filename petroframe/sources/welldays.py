@@ -15,15 +15,17 @@ Layout under the store's root folder::
                                ones in place, small ones as v<time>/ versions
     commits/<n>/stage/<table>/attempt-<id>/
                                staged new contents of every touched partition
+    commits/<n>/_staged        marker written once every stage of commit n is complete
     commits/<n>/_done          marker written once commit n is fully published
 
 A commit first stages everything it will write, all computed from the state
 before the commit and the batch (the change set is deterministic in both),
 then publishes the stages by dynamic partition overwrite and finally writes
-its marker. A run that stops at any point is resumed by
-applying the same commit again: complete stages are reused, so nothing is
-applied twice and nothing is lost. Between commits every table is complete
-and readable.
+its marker. A run that stops while staging is resumed by staging the same
+commit again (complete stages are reused); a commit that was fully staged
+but not fully published is published again before any later commit. So
+nothing is applied twice and nothing is lost, and between commits every
+table is complete and readable.
 """
 
 from __future__ import annotations
