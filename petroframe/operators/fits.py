@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from petroframe.functions.numeric import xsum
+
 DAYS_PER_YEAR = 365.25
 
 
@@ -95,3 +97,52 @@ def opex_water_cut_fit(volumes: DataFrame, keys: Sequence[str] = ("field",)) ->
         F.col("slope").alias("slope_usd_bbl_per_pct"),
         "r_squared",
     )
+
+
+def field_decline_fit(current: DataFrame, fields: DataFrame) -> DataFrame:
+    """Exponential decline fitted to each field's daily gross production,
+    beside the decline its parameters state.
+
+    Wells are summed to field-days first (map-side, so a large field costs
+    one partial row per task and day); the fit then runs on positive daily
+    totals. The stated rate is moved to the first fitted day so that both
+    rates refer to the same date.
+    """
+    daily = current.groupBy("field", "date").agg(xsum("gross_production_bopd").alias("gross"))
+    positive = daily.where(F.col("gross") > 0)
+    points = positive.withColumn("first_date", F.min("date").over(Window.partitionBy("field")))
+    t = F.datediff("date", "first_date").cast("double") / F.lit(DAYS_PER_YEAR)
+    fit = line_fit(points, ["field", "first_date"], t, F.log(F.col("gross")))
+    stated = fields.select("field", "start_date", "initial_bopd", "annual_decline")
+    since_start = F.datediff("first_date", "start_date").cast("double") / F.lit(DAYS_PER_YEAR)
+    return fit.join(stated, "field", "left").select(
+        "field",
+        "n_points",
+        "first_date",
+        F.exp("intercept").alias("fitted_rate_bopd"),
+        (-F.col("slope") + F.lit(0.0)).alias("fitted_decline_per_year"),
+        "r_squared",
+        (F.col("initial_bopd") * F.exp(-F.col("annual_decline") * since_start)).alias("stated_rate_bopd"),
+        F.col("annual_decline").alias("stated_decline_per_year"),
+    )
+
+
+def water_cut_trend(current: DataFrame, fields: DataFrame) -> DataFrame:
+    """Linear rise of each well's water cut (points per year), beside the
+    rise its field's parameters state (fraction per year x 100)."""
+    points = current.where(F.col("water_cut_pct").isNotNull()).withColumn(
+        "first_date", F.min("date").over(Window.partitionBy("field", "well"))
+    )
+    t = F.datediff("date", "first_date").cast("double") / F.lit(DAYS_PER_YEAR)
+    fit = line_fit(points, ["field", "well", "first_date"], t, F.col("water_cut_pct"))
+    stated = fields.select("field", (F.col("water_cut_per_year") * F.lit(100.0)).alias("stated_pct_per_year"))
+    return fit.join(stated, "field", "left").select(
+        "field",
+        "well",
+        "n_points",
+        "first_date",
+        F.col("intercept").alias("fitted_start_pct"),
+        F.col("slope").alias("fitted_pct_per_year"),
+        "r_squared",
+        "stated_pct_per_year",
+    )

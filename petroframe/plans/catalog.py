@@ -72,6 +72,8 @@ JOBS: dict[str, Job] = {
     "lifting_cost_quantiles": wells.lifting_cost_quantiles_job,
     "approx_active_wells": wells.approx_active_wells_job,
     "readings_monthly_summary": readings.readings_monthly_summary_job,
+    "field_decline_fit": fields.field_decline_fit_job,
+    "well_water_cut_trend": fields.well_water_cut_trend_job,
     "merge_daily_corrections": incremental.merge_daily_corrections_job,
     "refresh_monthly_summary": incremental.refresh_monthly_summary_job,
 }

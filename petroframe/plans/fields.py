@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from petroframe.operators import baselines
+from petroframe.operators import baselines, fits
 from petroframe.operators.current import current_reports
 from petroframe.sources import tables
 
@@ -44,3 +44,15 @@ def production_vs_baseline_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reported gross production per field-day against its expected decline rate."""
     current = current_reports(tables.daily_reports(spark, data_dir))
     return baselines.production_vs_baseline(current, tables.oil_fields(spark, data_dir))
+
+
+def field_decline_fit_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each field's fitted decline on its summed daily gross rate, beside its stated decline."""
+    current = current_reports(tables.daily_reports(spark, data_dir))
+    return fits.field_decline_fit(current, tables.oil_fields(spark, data_dir))
+
+
+def well_water_cut_trend_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each well's fitted water-cut rise per year, beside its field's stated rise."""
+    current = current_reports(tables.daily_reports(spark, data_dir))
+    return fits.water_cut_trend(current, tables.oil_fields(spark, data_dir))
