@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from petroframe.functions.numeric import xsum
@@ -17,51 +17,70 @@ from petroframe.functions.numeric import xsum
 DAYS_PER_YEAR = 365.25
 
 
-def line_fit(df: DataFrame, keys: Sequence[str], x: Column, y: Column) -> DataFrame:
+def line_fit(df: DataFrame, keys: Sequence[str], x: Column, y: Column, intercept_at_first_x: bool = False,
+             extra: Sequence[Column] = ()) -> DataFrame:
     """Ordinary least squares y = intercept + slope * x per group.
 
-    Columns: keys, ``n_points``, ``intercept``, ``slope`` and ``r_squared``.
+    Columns: keys, ``n_points``, ``intercept``, ``slope``, ``r_squared`` and
+    any ``extra`` aggregates. The slope does not depend on where x starts, so
+    a group's own origin needs no window: with ``intercept_at_first_x`` the
+    intercept is the line's value at the group's smallest x instead of at 0.
     For a least-squares line, 1 - RSS / TSS equals cov(x, y)^2 / (var x var y).
     With fewer than two distinct x the fit is NULL; r_squared is also NULL
     when every y is equal.
     """
-    stats = df.select(*keys, x.alias("_x"), y.alias("_y")).groupBy(*keys).agg(
+    stats = df.select("*", x.alias("_x"), y.alias("_y")).groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n_points"),
         F.avg("_x").alias("_mx"),
         F.avg("_y").alias("_my"),
+        F.min("_x").alias("_x0"),
         F.var_pop("_x").alias("_vx"),
         F.var_pop("_y").alias("_vy"),
         F.covar_pop("_x", "_y").alias("_cxy"),
+        *extra,
     )
     fitted = F.col("_vx") > 0
     slope = F.when(fitted, F.col("_cxy") / F.col("_vx"))
-    intercept = F.col("_my") - slope * F.col("_mx")
+    origin = F.col("_x0") if intercept_at_first_x else F.lit(0.0)
+    intercept = F.col("_my") - slope * (F.col("_mx") - origin)
     r2 = F.when(fitted & (F.col("_vy") > 0), F.col("_cxy") * F.col("_cxy") / (F.col("_vx") * F.col("_vy")))
+    extra_names = [c for c in stats.columns if c not in {*keys, "n_points"} and not c.startswith("_")]
     return stats.select(
         *keys,
         "n_points",
+        *extra_names,
         intercept.alias("intercept"),
         slope.alias("slope"),
         r2.alias("r_squared"),
     )
 
 
+def day_number(date: str = "date") -> Column:
+    """Days since 1970-01-01 as a double; whole numbers, so every value is exact."""
+    return F.unix_date(F.col(date)).cast("double")
+
+
+def per_year(slope_per_day: Column) -> Column:
+    return slope_per_day * F.lit(DAYS_PER_YEAR)
+
+
 def decline_fit(current: DataFrame, keys: Sequence[str] = ("field", "well")) -> DataFrame:
     """Exponential decline q(t) = qi * exp(-D t) fitted to positive net rates.
 
-    t is years since the well's first positive day; ln q is fitted as a line,
-    so qi = exp(intercept) and D = -slope (positive when the rate falls).
+    t is years since the well's first positive day; ln q is fitted as a line
+    in whole day numbers (exact doubles), so qi = exp(intercept at the first
+    day) and D = -slope per day x 365.25 (positive when the rate falls). One aggregation per well, combined map-side: no window and
+    no second shuffle of daily rows.
     """
     positive = current.where(F.col("net_oil_bopd") > 0)
-    points = positive.withColumn("first_date", F.min("date").over(Window.partitionBy(*keys)))
-    t = F.datediff("date", "first_date").cast("double") / F.lit(DAYS_PER_YEAR)
-    fit = line_fit(points, [*keys, "first_date"], t, F.log(F.col("net_oil_bopd")))
+    fit = line_fit(positive, keys, day_number(), F.log(F.col("net_oil_bopd")), intercept_at_first_x=True,
+                   extra=[F.min("date").alias("first_date")])
     return fit.select(
         *keys,
         "n_points",
         "first_date",
         F.exp("intercept").alias("initial_rate_bopd"),
-        (-F.col("slope") + F.lit(0.0)).alias("decline_per_year"),
+        (-per_year(F.col("slope")) + F.lit(0.0)).alias("decline_per_year"),
         "r_squared",
     )
 
@@ -105,14 +124,13 @@ def field_decline_fit(current: DataFrame, fields: DataFrame) -> DataFrame:
 
     Wells are summed to field-days first (map-side, so a large field costs
     one partial row per task and day); the fit then runs on positive daily
-    totals. The stated rate is moved to the first fitted day so that both
-    rates refer to the same date.
+    totals as one more map-side-combined aggregation. The stated rate is
+    moved to the first fitted day so that both rates refer to the same date.
     """
     daily = current.groupBy("field", "date").agg(xsum("gross_production_bopd").alias("gross"))
     positive = daily.where(F.col("gross") > 0)
-    points = positive.withColumn("first_date", F.min("date").over(Window.partitionBy("field")))
-    t = F.datediff("date", "first_date").cast("double") / F.lit(DAYS_PER_YEAR)
-    fit = line_fit(points, ["field", "first_date"], t, F.log(F.col("gross")))
+    fit = line_fit(positive, ["field"], day_number(), F.log(F.col("gross")), intercept_at_first_x=True,
+                   extra=[F.min("date").alias("first_date")])
     stated = fields.select("field", "start_date", "initial_bopd", "annual_decline")
     since_start = F.datediff("first_date", "start_date").cast("double") / F.lit(DAYS_PER_YEAR)
     return fit.join(stated, "field", "left").select(
@@ -120,7 +138,7 @@ def field_decline_fit(current: DataFrame, fields: DataFrame) -> DataFrame:
         "n_points",
         "first_date",
         F.exp("intercept").alias("fitted_rate_bopd"),
-        (-F.col("slope") + F.lit(0.0)).alias("fitted_decline_per_year"),
+        (-per_year(F.col("slope")) + F.lit(0.0)).alias("fitted_decline_per_year"),
         "r_squared",
         (F.col("initial_bopd") * F.exp(-F.col("annual_decline") * since_start)).alias("stated_rate_bopd"),
         F.col("annual_decline").alias("stated_decline_per_year"),
@@ -130,11 +148,9 @@ def field_decline_fit(current: DataFrame, fields: DataFrame) -> DataFrame:
 def water_cut_trend(current: DataFrame, fields: DataFrame) -> DataFrame:
     """Linear rise of each well's water cut (points per year), beside the
     rise its field's parameters state (fraction per year x 100)."""
-    points = current.where(F.col("water_cut_pct").isNotNull()).withColumn(
-        "first_date", F.min("date").over(Window.partitionBy("field", "well"))
-    )
-    t = F.datediff("date", "first_date").cast("double") / F.lit(DAYS_PER_YEAR)
-    fit = line_fit(points, ["field", "well", "first_date"], t, F.col("water_cut_pct"))
+    points = current.where(F.col("water_cut_pct").isNotNull())
+    fit = line_fit(points, ["field", "well"], day_number(), F.col("water_cut_pct"), intercept_at_first_x=True,
+                   extra=[F.min("date").alias("first_date")])
     stated = fields.select("field", (F.col("water_cut_per_year") * F.lit(100.0)).alias("stated_pct_per_year"))
     return fit.join(stated, "field", "left").select(
         "field",
@@ -142,7 +158,7 @@ def water_cut_trend(current: DataFrame, fields: DataFrame) -> DataFrame:
         "n_points",
         "first_date",
         F.col("intercept").alias("fitted_start_pct"),
-        F.col("slope").alias("fitted_pct_per_year"),
+        per_year(F.col("slope")).alias("fitted_pct_per_year"),
         "r_squared",
         "stated_pct_per_year",
     )

@@ -44,6 +44,34 @@ def rows_of(df, digits: int):
     return sorted((tuple(norm(v, digits) for v in r) for r in df.collect()), key=repr)
 
 
+def _close(a, b, rel_tol: float) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=rel_tol, abs_tol=rel_tol)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y, rel_tol) for x, y in zip(a, b))
+    return a == b
+
+
+def compare_close(df, data_dir: str, sql: str, rel_tol: float = 1e-9) -> list[str]:
+    """Like :func:`compare`, but floats only need to agree within ``rel_tol``.
+
+    Rows are aligned by a coarse key (floats at 6 significant digits), then
+    compared value by value.
+    """
+    cols, expected = duck(data_dir, sql)
+    problems = []
+    if list(df.columns) != cols:
+        problems.append(f"columns {df.columns} != {cols}")
+    got = sorted((tuple(norm(v, 17) for v in r) for r in df.collect()), key=lambda r: repr(tuple(norm(v, 6) for v in r)))
+    want = sorted((tuple(norm(v, 17) for v in r) for r in expected), key=lambda r: repr(tuple(norm(v, 6) for v in r)))
+    if len(got) != len(want):
+        problems.append(f"row count {len(got)} != {len(want)}")
+    bad = [(g, w) for g, w in zip(got, want) if not _close(g, w, rel_tol)]
+    if bad:
+        problems.append(f"{len(bad)} rows differ, e.g. {bad[:2]}")
+    return problems
+
+
 def compare(df, data_dir: str, sql: str, digits: int = 12) -> list[str]:
     """Differences between the job's rows and the SQL's; empty when equal."""
     cols, expected = duck(data_dir, sql)

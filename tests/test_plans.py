@@ -16,7 +16,8 @@ def exchanges(df) -> list[str]:
 
 
 @pytest.mark.parametrize("job", [wells.decline_analysis_job, wells.monthly_production_job, wells.well_kpis_job,
-                                 wells.cumulative_production_job, wells.production_stats_job])
+                                 wells.cumulative_production_job, wells.production_stats_job,
+                                 wells.decline_fit_job])
 def test_only_the_first_shuffle_carries_rows_and_it_is_pre_limited(spark, small_dir, job):
     p = plan(job(spark, small_dir))
     # The exchange next to the scan is the well-day shuffle, with a per-task
