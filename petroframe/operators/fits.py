@@ -22,15 +22,23 @@ def line_fit(df: DataFrame, keys: Sequence[str], x: Column, y: Column, intercept
     """Ordinary least squares y = intercept + slope * x per group.
 
     Columns: keys, ``n_points``, ``intercept``, ``slope``, ``r_squared`` and
-    any ``extra`` aggregates. The slope does not depend on where x starts, so
+    any ``extra`` aggregates. Rows where x or y is NULL are not points, but
+    ``extra`` aggregates see them. The slope does not depend on where x starts, so
     a group's own origin needs no window: with ``intercept_at_first_x`` the
     intercept is the line's value at the group's smallest x instead of at 0.
     For a least-squares line, 1 - RSS / TSS equals cov(x, y)^2 / (var x var y).
     With fewer than two distinct x the fit is NULL; r_squared is also NULL
     when every y is equal.
     """
-    stats = df.select("*", x.alias("_x"), y.alias("_y")).groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("n_points"),
+    # A point counts only when both coordinates are present; the moment
+    # aggregates skip NULLs, so rows outside the fit can share the pass.
+    pair = df.select("*", x.alias("_x0_"), y.alias("_y0_")).select(
+        "*",
+        F.when(F.col("_y0_").isNotNull(), F.col("_x0_")).alias("_x"),
+        F.when(F.col("_x0_").isNotNull(), F.col("_y0_")).alias("_y"),
+    )
+    stats = pair.groupBy(*keys).agg(
+        F.count("_x").alias("n_points"),
         F.avg("_x").alias("_mx"),
         F.avg("_y").alias("_my"),
         F.min("_x").alias("_x0"),
@@ -87,12 +95,23 @@ def decline_fit(current: DataFrame, keys: Sequence[str] = ("field", "well")) ->
 
 def decline_forecast(current: DataFrame, steps: int = 12, step_days: int = 30,
                      keys: Sequence[str] = ("field", "well")) -> DataFrame:
-    """Rate and volume for each of ``steps`` periods of ``step_days`` past the last report."""
-    fit = decline_fit(current, keys).where(F.col("initial_rate_bopd").isNotNull())
-    last = current.groupBy(*keys).agg(F.max("date").alias("last_date"))
+    """Rate and volume for each of ``steps`` periods of ``step_days`` past the last report.
+
+    The fit over positive days and the last date over all days come from one
+    aggregation per well: no join and no second pass over daily rows.
+    """
+    positive = F.col("net_oil_bopd") > 0
+    fit = line_fit(
+        current,
+        keys,
+        F.when(positive, day_number()),
+        F.when(positive, F.log(F.col("net_oil_bopd"))),
+        intercept_at_first_x=True,
+        extra=[F.min(F.when(positive, F.col("date"))).alias("first_date"), F.max("date").alias("last_date")],
+    ).where(F.col("slope").isNotNull())
     step = F.explode(F.sequence(F.lit(1), F.lit(steps))).alias("step")
-    out = fit.join(last, list(keys)).select(*keys, "first_date", "last_date", "initial_rate_bopd",
-                                             "decline_per_year", step)
+    out = fit.select(*keys, "first_date", "last_date", F.exp("intercept").alias("initial_rate_bopd"),
+                     (-per_year(F.col("slope"))).alias("decline_per_year"), step)
     forecast_date = F.date_add("last_date", F.col("step") * F.lit(step_days))
     t = F.datediff(forecast_date, F.col("first_date")).cast("double") / F.lit(DAYS_PER_YEAR)
     rate = F.col("initial_rate_bopd") * F.exp(-F.col("decline_per_year") * t)
