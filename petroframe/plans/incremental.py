@@ -32,7 +32,7 @@ def commit_plan(reports: DataFrame, days_per_commit: int) -> list[tuple[str, int
     The id names the range of arrival days it covers, so commits of
     different groupings never share an id.
 
-    Only the distinct arrival days reach the driver; their number is bounded
+    Only the distinct arrival days reach the Spark driver; their number is bounded
     by the calendar, not by the data.
     """
     days = sorted(r[0] for r in reports.select(arrival_day().alias("d")).distinct().collect())
