@@ -115,3 +115,14 @@ def test_hot_group_of_copies(spark):
     got = rows(current_reports(df))
     assert got == rows(current_reports(base))
     assert len(got) == 8
+
+
+def test_summary_after_every_batch_equals_rebuild_so_far(spark, scratch):
+    df = reports_df(spark)
+    store = new_store(spark, scratch, [monthly_summary_aggregate()])
+    received = None
+    for n, lo, hi in commit_plan(df, 1):
+        batch = df.where(arrived_between(lo, hi))
+        store.apply(batch, n)
+        received = batch if received is None else received.unionByName(batch)
+        assert rows(store.aggregate("monthly_summary")) == rows(monthly.monthly_summary(current_reports(received)))
