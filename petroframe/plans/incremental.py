@@ -59,7 +59,9 @@ def merge_in_batches(store: WellDayStore, reports: DataFrame, days_per_commit: i
 
 
 # Daily batches grouped per commit by the registered jobs: a month of
-# arrival days, which keeps a full two-year backfill to a few dozen commits.
+# arrival days. Late reports touch old dates, and every touched date
+# partition is rewritten whole, so grouping arrival days amortises those
+# rewrites; it also keeps a two-year backfill to a few dozen commits.
 BACKFILL_DAYS_PER_COMMIT = 31
 
 
