@@ -27,10 +27,12 @@ def test_rolling_mean_counts_rows_not_days(spark):
 
 
 def test_rolling_mean_with_null_in_frame(spark):
-    rows = [("F", D(2024, 1, i + 1), None if i == 3 else i + 1) for i in range(9)]
+    rows = [("F", D(2024, 1, i + 1), None if i == 3 else i + 1) for i in range(11)]
     got = rolling(spark, rows)
     assert got[("F", D(2024, 1, 7))] is None and got[("F", D(2024, 1, 8))] is None
-    assert got[("F", D(2024, 1, 9))] is None
+    assert got[("F", D(2024, 1, 10))] is None
+    # Once the NULL of day 4 has left the frame, days 5 to 11 average to 8.
+    assert got[("F", D(2024, 1, 11))] == 8.0
 
 
 def test_windows_never_mix_fields(spark):
