@@ -104,7 +104,8 @@ def production_vs_baseline(current: DataFrame, fields: DataFrame) -> DataFrame:
     )
     params = fields.select("field", "start_date", "end_date", "initial_bopd", "annual_decline")
     joined = actual.join(params, "field").where(F.col("date").between(F.col("start_date"), F.col("end_date")))
-    expected = decline_rate(F.col("initial_bopd"), F.col("annual_decline"), years_since(F.col("date"), F.col("start_date")))
+    t = years_since(F.col("date"), F.col("start_date"))
+    expected = decline_rate(F.col("initial_bopd"), F.col("annual_decline"), t)
     out = joined.select("field", "date", "wells", "actual_gross_bopd", expected.alias("expected_gross_bopd"))
     variance = F.when(
         F.col("expected_gross_bopd") != 0,

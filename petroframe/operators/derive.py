@@ -36,7 +36,10 @@ def bounded(x: Column, lo: float | None, hi: float | None) -> Column:
     return F.when(x.isNotNull(), out)
 
 
-def clamp_measures(df: DataFrame, bounds: Mapping[str, tuple[float | None, float | None]] = READING_BOUNDS) -> DataFrame:
+Bounds = Mapping[str, tuple[float | None, float | None]]
+
+
+def clamp_measures(df: DataFrame, bounds: Bounds = READING_BOUNDS) -> DataFrame:
     """Hold each named column within its bounds; other columns pass through."""
     return df.withColumns({c: bounded(F.col(c), lo, hi) for c, (lo, hi) in bounds.items()})
 

@@ -77,8 +77,9 @@ def decline_fit(current: DataFrame, keys: Sequence[str] = ("field", "well")) ->
 
     t is years since the well's first positive day; ln q is fitted as a line
     in whole day numbers (exact doubles), so qi = exp(intercept at the first
-    day) and D = -slope per day x 365.25 (positive when the rate falls). One aggregation per well, combined map-side: no window and
-    no second shuffle of daily rows.
+    day) and D = -slope per day x 365.25 (positive when the rate falls).
+    One aggregation per well, combined map-side: no window and no second
+    shuffle of daily rows.
     """
     positive = current.where(F.col("net_oil_bopd") > 0)
     fit = line_fit(positive, keys, day_number(), F.log(F.col("net_oil_bopd")), intercept_at_first_x=True,
