@@ -192,7 +192,7 @@ def write_tokens(docs: DataFrame, tokenizer_file: str, end: int = END) -> DataFr
                 at, size = at + len(counts), size + len(ids[-1])
                 if size >= SHARD_IDS:
                     yield close()
-                    doc_ids, ids, lengths, size = [], [], [], 0
+                    doc_ids, ids, lengths, size, number = [], [], [], 0, number + 1
         if doc_ids:
             yield close()
 
