@@ -65,9 +65,7 @@ def _lines(page: str) -> list[str]:
         if line:
             lines.append(line)
 
-    for tag in _TAG.finditer(page):
-        if tag.start() < at:
-            continue
+    while tag := _TAG.search(page, at):
         name = (tag[2] or "").lower()
         if closing:
             if name == closing:

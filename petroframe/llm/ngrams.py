@@ -30,7 +30,7 @@ from petroframe.llm.tables import stored
 
 N = 5
 #: n-grams in a bucket of the shared-n-gram count, about.
-BUCKET_NGRAMS = 4_000_000
+BUCKET_NGRAMS = 2_000_000
 #: n-grams in one prefix tree, about.
 BLOCK_NGRAMS = 500_000
 
