@@ -77,7 +77,7 @@ def _lines(page: str) -> list[str]:
         at = tag.end()
         if not name:
             continue
-        if name not in INLINE:
+        if name not in INLINE and name not in RAW:
             end_line()
         elif name == "br":
             text.append(" ")
