@@ -71,8 +71,6 @@ def _monthly(name: str, finish) -> Aggregate:
         },
         sums={f"s_{c}": _value(c) for c in MONTHLY_INPUTS},
         finish=finish,
-        partition="month",
-        partition_of_date=lambda d: d.strftime("%Y-%m"),
     )
 
 
@@ -90,10 +88,12 @@ def field_totals_aggregate(name: str = "field_totals") -> Aggregate:
     """Running totals per field over current rows: wells, well-days, volumes, costs, downtime."""
 
     def finish(df: DataFrame) -> DataFrame:
-        return df.select(
+        totals = [c for c in df.columns if c not in ("field", "well")]
+        fields = df.groupBy("field").agg(F.count("*").alias("wells"), *[F.sum(c).alias(c) for c in totals])
+        return fields.select(
             "field",
-            F.col("wells"),
-            F.col("well_days"),
+            "wells",
+            "well_days",
             *[
                 _measure("sum", c).alias(out)
                 for out, c in (
@@ -109,10 +109,8 @@ def field_totals_aggregate(name: str = "field_totals") -> Aggregate:
 
     return Aggregate(
         name=name,
-        keys={"field": lambda r: r["field"]},
+        keys={"field": lambda r: r["field"], "well": lambda r: r["well"]},
         counts={"well_days": lambda r: F.lit(True), **{f"n_{c}": _present(c) for c in FIELD_INPUTS}},
         sums={f"s_{c}": _value(c) for c in FIELD_INPUTS},
         finish=finish,
-        partition=None,
-        count_new_wells=True,
     )

@@ -1,12 +1,10 @@
 """Batch-by-batch maintenance of the well-day table and the monthly summary.
 
-Daily reports arrive in batches, one per UTC calendar day of ``reported_at``.
-Batches are merged in arrival order into a :class:`WellDayStore`, which
-records each applied commit, so a stopped run resumes where it stopped and a
-replayed batch changes nothing. Consecutive daily batches may share one
-commit (``days_per_commit``); a batch is never split, and because the newest
-version of a well-day wins whatever the grouping, the tables after the last
-batch are the same for every grouping.
+Daily reports arrive in batches, one per UTC calendar day of ``reported_at``. Each
+day is merged and recorded as a batch of its own in a :class:`WellDayStore`. Many days
+can share one Spark job: the rows of a well-day are put in arrival order, so each
+batch replaces what the batches before it left. A day that has grown since it was
+merged is merged again, so reports that land late on the same day are not lost.
 """
 
 from __future__ import annotations
@@ -15,67 +13,42 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from petroframe.operators.maintained import monthly_summary_aggregate
+from petroframe.operators.quality import utc_day
 from petroframe.sources import storage, tables
 from petroframe.sources.welldays import WellDayStore
 
-SECONDS_PER_DAY = 86400
-
 
 def arrival_day(ts: str = "reported_at") -> Column:
-    """UTC calendar day of arrival as a day number (days since 1970-01-01)."""
-    return F.floor(F.unix_seconds(F.col(ts)) / F.lit(SECONDS_PER_DAY)).cast("long")
-
+    """UTC calendar day of arrival, which names a report's batch."""
+    return utc_day(ts).cast("string")
 
-def commit_plan(reports: DataFrame, days_per_commit: int) -> list[tuple[str, int, int]]:
-    """(commit id, first day, last day) per commit, in arrival order.
 
-    The id names the range of arrival days it covers, so commits of
-    different groupings never share an id.
+def pending_days(store: WellDayStore, reports: DataFrame) -> list[str]:
+    """Arrival days in ``reports`` that are not merged yet, or have more rows than when they were.
 
-    Only the distinct arrival days reach the Spark driver; their number is bounded
-    by the calendar, not by the data.
+    Only days reach the Spark driver; their number is bounded by the calendar.
     """
-    days = sorted(r[0] for r in reports.select(arrival_day().alias("d")).distinct().collect())
-    groups: dict[int, list[int]] = {}
-    for d in days:
-        groups.setdefault(d // days_per_commit, []).append(d)
-    return [(f"days-{min(ds)}-{max(ds)}", min(ds), max(ds)) for _, ds in sorted(groups.items())]
-
+    arrived = reports.groupBy(arrival_day().alias("batch")).agg(F.count("*").alias("rows"))
+    open_days = arrived.join(store.batches(), "batch", "left").where("received is null or rows > received")
+    return sorted(r[0] for r in open_days.select("batch").collect())
 
-def arrived_between(first_day: int, last_day: int, ts: str = "reported_at") -> Column:
-    """Rows that arrived on the UTC days first_day..last_day, as a range on the
-    timestamp itself so that the Parquet reader can skip row groups."""
-    lo = F.timestamp_seconds(F.lit(first_day * SECONDS_PER_DAY))
-    hi = F.timestamp_seconds(F.lit((last_day + 1) * SECONDS_PER_DAY))
-    return (F.col(ts) >= lo) & (F.col(ts) < hi)
 
-
-def merge_in_batches(store: WellDayStore, reports: DataFrame, days_per_commit: int = 1) -> WellDayStore:
-    """Merge ``reports`` into ``store`` batch by batch in arrival order."""
-    for commit, first_day, last_day in commit_plan(reports, days_per_commit):
-        if not store.done(commit):
-            store.apply(reports.where(arrived_between(first_day, last_day)), commit)
+def merge_in_batches(store: WellDayStore, reports: DataFrame, days_per_commit: int | None = None) -> WellDayStore:
+    """Merge the pending days of ``reports`` in arrival order, all in one commit or some days at a time."""
+    days = pending_days(store, reports)
+    step = days_per_commit or max(len(days), 1)
+    for at in range(0, len(days), step):
+        store.apply(reports.where(arrival_day().isin(days[at : at + step])), arrival_day())
     return store
 
 
-# Daily batches grouped per commit by the registered jobs: a month of
-# arrival days. Late reports touch old dates, and every touched date
-# partition is rewritten whole, so grouping arrival days amortises those
-# rewrites; it also keeps a two-year backfill to a few dozen commits.
-BACKFILL_DAYS_PER_COMMIT = 31
-
-
-def merge_daily_corrections_job(spark: SparkSession, data_dir: str,
-                                days_per_commit: int = BACKFILL_DAYS_PER_COMMIT) -> DataFrame:
-    """Upsert the daily reports into a new well-day table, batch by batch."""
+def merge_daily_corrections_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upsert the daily reports into a new well-day table, a batch per arrival day."""
     store = WellDayStore(spark, storage.run_dir(spark, "well_days"))
-    merge_in_batches(store, tables.daily_reports(spark, data_dir), days_per_commit)
-    return store.rows()
+    return merge_in_batches(store, tables.daily_reports(spark, data_dir)).rows()
 
 
-def refresh_monthly_summary_job(spark: SparkSession, data_dir: str,
-                                days_per_commit: int = BACKFILL_DAYS_PER_COMMIT) -> DataFrame:
+def refresh_monthly_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a stored monthly summary current as batches of reports arrive."""
     store = WellDayStore(spark, storage.run_dir(spark, "monthly_refresh"), [monthly_summary_aggregate("monthly")])
-    merge_in_batches(store, tables.daily_reports(spark, data_dir), days_per_commit)
-    return store.aggregate("monthly")
+    return merge_in_batches(store, tables.daily_reports(spark, data_dir)).aggregate("monthly")

@@ -1,61 +1,48 @@
 """A well-day table kept current by merging batches of daily reports.
 
-Each commit merges one batch: a report replaces the stored version of its
-(well, date) only when it is newer (later ``reported_at``, then greater
-``report_id``). Aggregates declared on the store (monthly measures per well,
-totals per field, ...) are kept up to date from the same commit's changes:
-each changed well-day adds its new values and subtracts the values of the
-version it replaced, in exact decimals, so no commit ever rescans history.
+A report replaces the stored version of its (well, date) only when it is newer: a
+later ``reported_at``, then a greater ``report_id``. The table is a log of changes.
+A commit adds the reports that it accepts, each with the version it replaced, and for
+every declared aggregate the differences they make. Nothing is ever rewritten, so a
+commit costs as much as it changes, not as much as the history it touches.
 
 Layout under the store's root folder::
 
-    well_days/date=.../        the current rows, partitioned by date
-    wells/commit=.../          registry of known (field, well), one part per commit
-    aggregates/<name>/         one table per declared aggregate; partitioned
-                               ones in place, small ones as v<time>/ versions
-    commits/<n>/stage/<table>/attempt-<id>/
-                               staged new contents of every touched partition
-    commits/<n>/_staged        marker written once every stage of commit n is complete
-    commits/<n>/_done          marker written once commit n is fully published
-
-A commit first stages everything it will write, all computed from the state
-before the commit and the batch (the change set is deterministic in both),
-then publishes the stages by dynamic partition overwrite and finally writes
-its marker. A run that stops while staging is resumed by staging the same
-commit again (complete stages are reused); a commit that was fully staged
-but not fully published is published again before any later commit. So
-nothing is applied twice and nothing is lost, and between commits every
-table is complete and readable.
+    changes/date=.../commit=.../      accepted reports, their batch and what they replaced
+    aggregates/<name>/commit=.../     differences per key and batch
+    commits/<commit>/                 the batches of a finished commit and how many rows each had
+
+Readers take the newest version per well-day, and sum the differences, over finished
+commits only. They see all of a commit or nothing, also while one is being written. A
+run that stops halfway leaves files that no reader looks at; the next run merges the
+same batches under a new name. ``fold_into`` starts a compact copy of a long log.
 """
 
 from __future__ import annotations
 
-import time
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType, StructType
+from pyspark.sql.types import DecimalType, LongType, StringType, StructType
 
-from petroframe.operators.current import current_reports
+from petroframe.operators.current import current_reports, newest_first
 from petroframe.sources.schemas import DAILY_REPORTS
 
-# Exact sums of 2-dp measures in deltas and running totals.
+# Exact sums of 2-dp measures in differences and totals.
 SUM_TYPE = DecimalType(28, 2)
 
 
 @dataclass(frozen=True)
 class Aggregate:
-    """An aggregate maintained from commit changes.
-
-    ``keys`` maps output key names to expressions over a report row (given as
-    a function of the struct column holding the row). ``counts`` and ``sums``
-    name additive components: a count is 1 when its condition holds, a sum is
-    the exact decimal value (NULL counts as 0). ``finish`` turns the stored
-    components into the published columns. ``partition`` names the key that
-    partitions the stored table; None keeps it in one piece.
+    """Totals maintained from the differences that commits make.
+
+    ``keys`` maps output key names to expressions over a report (a struct column).
+    ``counts`` and ``sums`` name additive components: a count is 1 when its condition
+    holds, a sum is the exact decimal value (NULL counts as 0). ``finish`` turns the
+    totals per key into the published columns.
     """
 
     name: str
@@ -63,16 +50,10 @@ class Aggregate:
     counts: dict[str, Callable[[Column], Column]]
     sums: dict[str, Callable[[Column], Column]]
     finish: Callable[[DataFrame], DataFrame]
-    partition: str | None = None
-    count_new_wells: bool = False
-    # Partition value of a report date, when the partition key follows from
-    # the date alone; lets a commit name the touched partitions without a job.
-    partition_of_date: Callable | None = None
 
 
 def _hadoop_path(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
@@ -81,281 +62,122 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def _touch(spark: SparkSession, path: str) -> None:
-    """Create an empty marker file; an existing marker is left as it is."""
-    fs, p = _hadoop_path(spark, path)
-    if not fs.exists(p):
-        fs.create(p, False).close()
-
-
-def _children(spark: SparkSession, path: str) -> list[str]:
-    """Names of the sub-folders of ``path`` in name order; none if it is missing."""
-    fs, p = _hadoop_path(spark, path)
-    if not fs.exists(p):
-        return []
-    return sorted(st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory())
-
-
-def _has_data_files(spark: SparkSession, path: str) -> bool:
-    """True when a written folder holds at least one Parquet part file."""
-    fs, p = _hadoop_path(spark, path)
-    if not fs.exists(p):
-        return False
-    files = fs.listFiles(p, True)
-    while files.hasNext():
-        if files.next().getPath().getName().endswith(".parquet"):
-            return True
-    return False
-
-
-def newer(new: Column, old: Column) -> Column:
-    """True when report ``new`` supersedes ``old`` (or there is no ``old``)."""
-    return old.isNull() | (new["reported_at"] > old["reported_at"]) | (
-        (new["reported_at"] == old["reported_at"]) & (new["report_id"] > old["report_id"])
-    )
-
-
 class WellDayStore:
     """Current well-day reports under ``root``, with maintained aggregates."""
 
-    def __init__(self, spark: SparkSession, root: str, aggregates: Sequence[Aggregate] = (),
-                 schema: StructType = DAILY_REPORTS):
+    def __init__(self, spark: SparkSession, root: str, aggregates: Sequence[Aggregate] = ()):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.aggregates = list(aggregates)
-        self.schema = schema
-        self.columns = schema.fieldNames()
-
-    # ---- paths -------------------------------------------------------
-    def _path(self, *parts: str) -> str:
-        return "/".join([self.root, *parts])
-
-    def _commit(self, n: str, *parts: str) -> str:
-        return self._path("commits", str(n), *parts)
+        self.aggregates = {a.name: a for a in aggregates}
+        self.columns = DAILY_REPORTS.fieldNames()
+        self._changes = (
+            StructType(list(DAILY_REPORTS.fields)).add("batch", StringType()).add("replaced", DAILY_REPORTS)
+            .add("commit", StringType())
+        )
 
     # ---- reading -----------------------------------------------------
+    def commits(self) -> list[str]:
+        """Names of the finished commits, in order."""
+        fs, p = _hadoop_path(self.spark, f"{self.root}/commits")
+        if not fs.exists(p):
+            return []
+        names = [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
+        return sorted(n for n in names if exists(self.spark, f"{self.root}/commits/{n}/_SUCCESS"))
+
+    def _read(self, folder: str, schema: StructType, only: str | None = None) -> DataFrame:
+        """Rows of finished commits, or of the commit ``only``."""
+        path = f"{self.root}/{folder}"
+        commits = [only] if only else self.commits()
+        if not commits or not exists(self.spark, path):
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(path).where(F.col("commit").isin(commits))
+
+    def changes(self) -> DataFrame:
+        """Every accepted report with its batch and the version it replaced, if any."""
+        return self._read("changes", self._changes).select(*self.columns, "batch", "replaced")
+
     def rows(self) -> DataFrame:
         """The current well-day rows, all report columns in their declared order."""
-        path = self._path("well_days")
-        if not exists(self.spark, path):
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(path).select(*self.columns)
-
-    def rows_on(self, dates) -> DataFrame:
-        """Stored rows of the given dates, reading only those partitions.
-
-        Naming the partition folders avoids listing the whole table, so a
-        commit's cost follows the days it touches, not the table's history.
-        """
-        base = self._path("well_days")
-        paths = [f"{base}/date={d.isoformat()}" for d in dates]
-        paths = [p for p in paths if exists(self.spark, p)]
-        if not paths:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).option("basePath", base).parquet(*paths).select(*self.columns)
-
-    def wells(self) -> DataFrame:
-        path = self._path("wells")
-        if not _has_data_files(self.spark, path):
-            return self.spark.createDataFrame([], "field string, well string")
-        return self.spark.read.parquet(path).select("field", "well")
-
-    def _latest_version(self, agg: Aggregate) -> str | None:
-        """Newest complete version folder of an unpartitioned aggregate."""
-        base = self._path("aggregates", agg.name)
-        done = [v for v in _children(self.spark, base) if exists(self.spark, f"{base}/{v}/_SUCCESS")]
-        return f"{base}/{max(done)}" if done else None
-
-    def _stored_aggregate(self, agg: Aggregate) -> DataFrame | None:
-        if agg.partition is None:
-            path = self._latest_version(agg)
-            return self.spark.read.parquet(path) if path and _has_data_files(self.spark, path) else None
-        path = self._path("aggregates", agg.name)
-        return self.spark.read.parquet(path) if _has_data_files(self.spark, path) else None
-
-    def aggregate(self, name: str) -> DataFrame:
-        """The published columns of a maintained aggregate."""
-        agg = next(a for a in self.aggregates if a.name == name)
-        stored = self._stored_aggregate(agg)
-        if stored is None:
-            return agg.finish(self._empty_components(agg))
-        return agg.finish(stored)
-
-    def _empty_components(self, agg: Aggregate) -> DataFrame:
-        base = self.spark.createDataFrame([], self.schema).select(F.struct(*self.columns).alias("r"))
-        return base.select(*[fn(F.col("r")).alias(k) for k, fn in agg.keys.items()],
-                           *[F.lit(0).cast("long").alias(c) for c in self._count_names(agg)],
-                           *[F.lit(0).cast(SUM_TYPE).alias(s) for s in agg.sums])
-
-    @staticmethod
-    def _count_names(agg: Aggregate) -> list[str]:
-        return [*agg.counts, *(["wells"] if agg.count_new_wells else [])]
-
-    def done(self, n: str) -> bool:
-        return exists(self.spark, self._commit(n, "_done"))
-
-    # ---- committing --------------------------------------------------
-    def _complete_attempt(self, n: str, name: str) -> str | None:
-        """Folder of a finished staging attempt of ``name`` in commit ``n``, if any."""
-        base = self._commit(n, "stage", name)
-        for attempt in _children(self.spark, base):
-            if exists(self.spark, f"{base}/{attempt}/_SUCCESS"):
-                return f"{base}/{attempt}"
-        return None
-
-    def _stage(self, n: str, name: str, build: Callable[[], DataFrame], partition: str | None = None) -> DataFrame:
-        """Write ``build()`` once under commit ``n``; later calls reuse it.
-
-        Every attempt writes into a fresh folder of its own, so an attempt cut
-        short by a stop is left as it is, never overwritten or removed.
-        """
-        path = self._complete_attempt(n, name)
-        built = None
-        if path is None:
-            path = f"{self._commit(n, 'stage', name)}/attempt-{uuid.uuid4().hex}"
-            built = build()
-            writer = built.write.mode("errorifexists")
-            (writer.partitionBy(partition) if partition else writer).parquet(path)
-        if not _has_data_files(self.spark, path):
-            # Nothing to write: an empty stage has no files to read a schema from.
-            return self.spark.createDataFrame([], (built if built is not None else build()).schema)
-        return self.spark.read.parquet(path)
-
-    def _publish(self, staged: DataFrame, target: str, partition: str | None) -> None:
-        if partition is None:
-            # A small unpartitioned table gets a new version folder per commit;
-            # readers take the newest complete one, so they never see it half
-            # written, even while a stream is running.
-            version = f"{target}/v{time.time_ns():020d}"
-            staged.write.mode("errorifexists").parquet(version)
-            return
-        if partition:
-            # Rebalance lets adaptive execution split a large partition value
-            # over several files and merge small ones.
-            staged = staged.hint("rebalance", partition)
-        writer = staged.write.mode("overwrite")
-        if partition:
-            writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(partition)
-        writer.parquet(target)
-
-    def _changes(self, winners: DataFrame, stored: DataFrame) -> DataFrame:
-        """Changed well-days: the new row, the row it replaces, and whether the
-        row is the first ever seen of its well."""
-        new = winners.select("well", "date", F.struct(*self.columns).alias("new"))
-        old = stored.select("well", "date", F.struct(*self.columns).alias("old"))
-        joined = new.join(old, ["well", "date"], "left").where(newer(F.col("new"), F.col("old")))
-        if not any(a.count_new_wells for a in self.aggregates):
-            return joined.select("new", "old", F.lit(False).alias("new_well"))
-        known = self.wells().select("well", F.lit(True).alias("_known"))
-        first = joined.groupBy("well").agg(F.min("date").alias("_first"))
-        flagged = joined.join(first, "well").join(known, "well", "left")
-        return flagged.select(
-            "new", "old", (F.col("_known").isNull() & (F.col("date") == F.col("_first"))).alias("new_well")
-        )
-
-    def _deltas(self, agg: Aggregate, changes: DataFrame) -> DataFrame:
-        new, old = F.col("new"), F.col("old")
-        has_old = old.isNotNull()
-        cols = [fn(new).alias(k) for k, fn in agg.keys.items()]
-        for name, cond in agg.counts.items():
-            d = F.when(cond(new), 1).otherwise(0) - F.when(has_old & cond(old), 1).otherwise(0)
-            cols.append(d.cast("long").alias(name))
-        if agg.count_new_wells:
-            cols.append(F.when(F.col("new_well"), 1).otherwise(0).cast("long").alias("wells"))
-        for name, value in agg.sums.items():
-            d = F.coalesce(value(new).cast(SUM_TYPE), F.lit(0).cast(SUM_TYPE)) - F.when(
-                has_old, F.coalesce(value(old).cast(SUM_TYPE), F.lit(0).cast(SUM_TYPE))
-            ).otherwise(F.lit(0).cast(SUM_TYPE))
-            cols.append(d.alias(name))
-        per_change = changes.select(*cols)
-        names = [*self._count_names(agg), *agg.sums]
-        return per_change.groupBy(*agg.keys).agg(*[F.sum(c).alias(c) for c in names])
-
-    def _merged_aggregate(self, agg: Aggregate, changes: DataFrame, dates=()) -> DataFrame:
-        deltas = self._deltas(agg, changes)
-        names = [*self._count_names(agg), *agg.sums]
-        keys = list(agg.keys)
-        stored = self._stored_aggregate(agg)
-        if stored is None:
-            return deltas.select(*keys, *[F.col(c).cast(SUM_TYPE if c in agg.sums else "long").alias(c) for c in names])
-        if agg.partition:
-            if agg.partition_of_date is not None:
-                parts = sorted({agg.partition_of_date(d) for d in dates})
-            else:
-                parts = [r[0] for r in deltas.select(agg.partition).distinct().collect()]
-            stored = stored.where(F.col(agg.partition).isin(parts))
-        d = deltas.select(*keys, *[F.col(c).alias(f"_d_{c}") for c in names])
-        joined = stored.select(*keys, *names).join(d, keys, "full_outer")
-        out = [
-            (F.coalesce(F.col(c), F.lit(0)) + F.coalesce(F.col(f"_d_{c}"), F.lit(0)))
-            .cast(SUM_TYPE if c in agg.sums else "long")
-            .alias(c)
-            for c in names
-        ]
-        return joined.select(*keys, *out)
-
-    def _target(self, stage_name: str) -> tuple[str, str | None]:
-        """Table folder and partition column that a stage publishes to."""
-        if stage_name in ("well_days", "wells"):
-            return self._path(stage_name), {"well_days": "date", "wells": "commit"}[stage_name]
-        agg = next(a for a in self.aggregates if f"agg_{a.name}" == stage_name)
-        return self._path("aggregates", agg.name), agg.partition
-
-    def stage_commit(self, batch: DataFrame, n: str) -> None:
-        """Phase one of commit ``n``: stage every table it changes.
-
-        All stages are computed from the state before the commit (nothing is
-        published yet) and the batch; a stage that is already complete is
-        reused. The ``_staged`` marker is written once all stages are complete.
+        return current_reports(self.changes().select(*self.columns))
+
+    def batches(self) -> DataFrame:
+        """Merged batches and the number of rows each had when it was last merged."""
+        schema = StructType().add("batch", StringType()).add("received", LongType())
+        paths = [f"{self.root}/commits/{n}" for n in self.commits()]
+        found = self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
+        return found.groupBy("batch").agg(F.max("received").alias("received"))
+
+    def _difference_schema(self, agg: Aggregate) -> StructType:
+        out = StructType()
+        for key in agg.keys:
+            out = out.add(key, StringType())
+        for name in agg.counts:
+            out = out.add(name, LongType())
+        for name in agg.sums:
+            out = out.add(name, SUM_TYPE)
+        return out.add("batch", StringType()).add("commit", StringType())
+
+    def aggregate(self, name: str, up_to: str | None = None) -> DataFrame:
+        """The published columns of a maintained aggregate, now or as they were after the batch ``up_to``."""
+        agg = self.aggregates[name]
+        differences = self._read(f"aggregates/{name}", self._difference_schema(agg))
+        if up_to is not None:
+            differences = differences.where(F.col("batch") <= up_to)
+        totals = differences.groupBy(*agg.keys).agg(
+            *[F.sum(c).alias(c) for c in agg.counts], *[F.sum(c).cast(SUM_TYPE).alias(c) for c in agg.sums])
+        return agg.finish(totals.where(F.col(next(iter(agg.counts))) > 0))
+
+    # ---- merging -----------------------------------------------------
+    def _accepted(self, reports: DataFrame) -> DataFrame:
+        """Reports that are newer than all before them, each with the version it replaces.
+
+        Batches count in the order of their names, after what is stored. Each batch first
+        keeps one report per well-day, before rows are shuffled, so copies never pile up.
         """
-        if exists(self.spark, self._commit(n, "_staged")):
-            return
-        winners = current_reports(batch.select(*self.columns)).persist()
-        # The distinct report dates of one batch are bounded by the calendar;
-        # listing them lets every read of stored rows skip other partitions.
-        dates = [r[0] for r in winners.select("date").distinct().collect()]
-        stored = self.rows_on(dates)
-        # Newest version per well-day among stored and incoming rows.
-        self._stage(n, "well_days", lambda: current_reports(stored.unionByName(winners)))
-        if self.aggregates:
-            changes = self._changes(winners, stored).persist()
-            if any(a.count_new_wells for a in self.aggregates):
-                self._stage(n, "wells", lambda: changes.where("new_well").select(
-                    F.col("new.field").alias("field"), F.col("new.well").alias("well"),
-                    F.lit(str(n)).alias("commit")))
-            for agg in self.aggregates:
-                self._stage(n, f"agg_{agg.name}", lambda a=agg: self._merged_aggregate(a, changes, dates),
-                            agg.partition)
-            changes.unpersist()
-        winners.unpersist()
-        _touch(self.spark, self._commit(n, "_staged"))
-
-    def publish_commit(self, n: str) -> None:
-        """Phase two of commit ``n``: replace the touched partitions, then mark it done."""
-        for name in _children(self.spark, self._commit(n, "stage")):
-            path = self._complete_attempt(n, name)
-            if path is not None and _has_data_files(self.spark, path):
-                target, partition = self._target(name)
-                self._publish(self.spark.read.parquet(path), target, partition)
-        _touch(self.spark, self._commit(n, "_done"))
-
-    def recover(self) -> None:
-        """Finish every commit that was fully staged but not fully published."""
-        for n in _children(self.spark, self._path("commits")):
-            if exists(self.spark, self._commit(n, "_staged")) and not self.done(n):
-                self.publish_commit(n)
-        self._recovered = True
-
-    def apply(self, batch: DataFrame, n: str) -> None:
-        """Merge ``batch`` as commit ``n``; a no-op when ``n`` is already done.
-
-        A stop while staging leaves the tables untouched, and the same commit
-        stages again from the same state. A stop while publishing leaves every
-        stage complete; the next commit on this store first publishes them.
+        newest = Window.partitionBy("well", "date", "batch").orderBy(*newest_first())
+        offered = reports.withColumn("_n", F.row_number().over(newest)).where("_n = 1").drop("_n")
+        # Distinct report dates are bounded by the calendar; naming them skips all other dates.
+        dates = [r[0] for r in reports.select("date").distinct().collect()]
+        stored = current_reports(self.changes().where(F.col("date").isin(dates)).select(*self.columns))
+        version = F.struct("reported_at", "report_id", F.struct(*self.columns).alias("row"))
+        before = Window.partitionBy("well", "date").orderBy(F.col("batch").asc_nulls_first())
+        both = stored.withColumn("batch", F.lit(None).cast("string")).unionByName(offered)
+        both = both.withColumn("_before", F.max(version).over(before.rowsBetween(Window.unboundedPreceding, -1)))
+        newer = F.struct("reported_at", "report_id") > F.struct("_before.reported_at", "_before.report_id")
+        return both.where(F.col("batch").isNotNull() & (F.col("_before").isNull() | newer)).select(
+            *self.columns, "batch", F.col("_before.row").alias("replaced"))
+
+    def _differences(self, agg: Aggregate, changes: DataFrame) -> DataFrame:
+        new, old = F.struct(*self.columns), F.col("replaced")
+
+        def side(row: Column, sign: int) -> list[Column]:
+            counts = [F.when(cond(row), sign).otherwise(0).cast("long").alias(c) for c, cond in agg.counts.items()]
+            sums = [(F.coalesce(value(row).cast(SUM_TYPE), F.lit(0)) * sign).cast(SUM_TYPE).alias(c) for c, value in agg.sums.items()]
+            return [*[key(row).alias(k) for k, key in agg.keys.items()], *counts, *sums, F.col("batch")]
+
+        both = changes.select(*side(new, 1)).union(changes.where(old.isNotNull()).select(*side(old, -1)))
+        return both.groupBy(*agg.keys, "batch").agg(
+            *[F.sum(c).alias(c) for c in agg.counts], *[F.sum(c).cast(SUM_TYPE).alias(c) for c in agg.sums])
+
+    def apply(self, reports: DataFrame, batch: Column | str) -> None:
+        """Merge reports as one commit. ``batch`` names the batch that each row belongs to.
+
+        Merging rows again changes nothing, because equal versions are not accepted.
         """
-        if not getattr(self, "_recovered", False):
-            self.recover()
-        if self.done(n):
-            return
-        self.stage_commit(batch, n)
-        self.publish_commit(n)
+        commit = f"{len(self.commits()):09d}-{uuid.uuid4().hex}"
+        reports = reports.select(*self.columns, (F.lit(batch) if isinstance(batch, str) else batch).alias("batch"))
+        accepted = self._accepted(reports).withColumn("commit", F.lit(commit))
+        # Rebalancing gives each date few files and splits large ones.
+        accepted.hint("rebalance", "date").write.mode("append").partitionBy("date", "commit").parquet(f"{self.root}/changes")
+        changes = self._read("changes", self._changes, commit)
+        for name, agg in self.aggregates.items():
+            self._differences(agg, changes).write.parquet(f"{self.root}/aggregates/{name}/commit={commit}")
+        received = reports.groupBy("batch").agg(F.count("*").alias("received"))
+        received.write.parquet(f"{self.root}/commits/{commit}")  # from here on readers see the commit
+
+    def fold_into(self, root: str) -> WellDayStore:
+        """Start a new store at ``root`` with the current rows and the merged batches; this one stays as it is."""
+        other = WellDayStore(self.spark, root, list(self.aggregates.values()))
+        other.apply(self.rows(), "")
+        self.batches().write.parquet(f"{root}/commits/{len(other.commits()):09d}-{uuid.uuid4().hex}")
+        return other

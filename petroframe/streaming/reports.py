@@ -28,9 +28,13 @@ from petroframe.sources.welldays import WellDayStore, exists
 EVENT_COLUMNS = ("report_id", "field", "well", "date", "downtime_hours", "downtime_cause", "reported_at")
 
 
-def report_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
-    """Daily reports landing in ``landing`` as a stream, ``files_per_batch`` files a micro-batch."""
-    return spark.readStream.schema(DAILY_REPORTS).option("maxFilesPerTrigger", files_per_batch).parquet(landing)
+def report_stream(spark: SparkSession, landing: str, files_per_batch: int | None = None) -> DataFrame:
+    """Daily reports landing in ``landing`` as a stream.
+
+    A micro-batch holds ``files_per_batch`` files, or all that have landed since the last one.
+    """
+    reader = spark.readStream.schema(DAILY_REPORTS)
+    return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(landing)
 
 
 def _run(stream: DataFrame, apply, checkpoint: str, available_now: bool = True):
@@ -43,7 +47,7 @@ def _run(stream: DataFrame, apply, checkpoint: str, available_now: bool = True):
 
 
 def ingest_latest(stream: DataFrame, store: WellDayStore, checkpoint: str, available_now: bool = True):
-    """Merge each micro-batch into ``store`` as the commit numbered by its batch id."""
+    """Merge each micro-batch into ``store`` as a batch named by its id; repeating one changes nothing."""
     return _run(stream, lambda batch, batch_id: store.apply(batch, f"batch-{batch_id:012d}"), checkpoint,
                 available_now)
 
@@ -64,7 +68,8 @@ class DowntimeEventLog:
     def events(self) -> DataFrame:
         if not exists(self.spark, self.root):
             return self.spark.createDataFrame([], DAILY_REPORTS).select(*EVENT_COLUMNS)
-        return self.spark.read.parquet(self.root).select(*EVENT_COLUMNS)
+        # Declared, not inferred: the folder has no files to look at while no report qualifies.
+        return self.spark.read.schema(DAILY_REPORTS).parquet(self.root).select(*EVENT_COLUMNS)
 
     def _stored_on(self, days, batch_id: int) -> DataFrame | None:
         paths = [f"{self.root}/arrival_day={d.isoformat()}" for d in days]

@@ -3,13 +3,13 @@
 import os
 import uuid
 
+import pytest
 from pyspark.sql import functions as F
 
-
 from petroframe.operators import monthly
 from petroframe.operators.current import current_reports
 from petroframe.operators.maintained import field_totals_aggregate, monthly_rollup_aggregate, monthly_summary_aggregate
-from petroframe.plans.incremental import arrived_between, commit_plan, merge_in_batches
+from petroframe.plans.incremental import arrival_day, merge_in_batches, pending_days
 from petroframe.sources.welldays import WellDayStore
 from reports_data import reports_df
 
@@ -62,40 +62,64 @@ def test_grouping_of_batches_does_not_change_result(spark, scratch):
 
 def test_replayed_batch_changes_nothing(spark, scratch):
     df = reports_df(spark)
-    store = merge_in_batches(new_store(spark, scratch, [field_totals_aggregate(), monthly_rollup_aggregate()]), df, 1)
+    store = merge_in_batches(new_store(spark, scratch, [field_totals_aggregate(), monthly_rollup_aggregate()]), df)
     before = (rows(store.rows()), rows(store.aggregate("field_totals")), rows(store.aggregate("monthly_rollup")))
-    # Every batch again, under new commit numbers.
-    for i, (_, lo, hi) in enumerate(commit_plan(df, 1)):
-        store.apply(df.where(arrived_between(lo, hi)), f"replay-{i}")
+    assert pending_days(store, df) == []
+    changes = store.changes().count()
+    store.apply(df, arrival_day())
     after = (rows(store.rows()), rows(store.aggregate("field_totals")), rows(store.aggregate("monthly_rollup")))
     assert before == after
+    assert store.changes().count() == changes
+
+
+def test_reports_that_land_later_on_a_merged_day_are_kept(spark, scratch):
+    df = reports_df(spark)
+    noon = df.where("report_id % 2 = 0")
+    store = merge_in_batches(new_store(spark, scratch, [monthly_rollup_aggregate()]), noon)
+    merge_in_batches(store, df)
+    assert rows(store.rows()) == rows(current_reports(df))
+    assert rows(store.aggregate("monthly_rollup")) == rows(monthly.monthly_rollup(current_reports(df)))
 
 
-def test_restart_after_stop_in_either_phase(spark, scratch):
+def test_stopped_commit_is_invisible_and_merged_again(spark, scratch, monkeypatch):
     df = reports_df(spark)
     aggs = [field_totals_aggregate(), monthly_rollup_aggregate()]
-    reference = merge_in_batches(new_store(spark, scratch, aggs), df, 1)
-    plan = commit_plan(df, 1)
-
-    def batch(i):
-        n, lo, hi = plan[i]
-        return df.where(arrived_between(lo, hi)), n
-
-    root = os.path.join(scratch, f"store-{uuid.uuid4().hex}")
-    first = WellDayStore(spark, root, aggs)
-    for i in range(3):
-        first.apply(*batch(i))
-    # Stop while publishing the fourth commit: all stages written, its rows
-    # replaced, its aggregates and marker not.
-    b4, n4 = batch(3)
-    first.stage_commit(b4, n4)
-    first._publish(spark.read.parquet(first._complete_attempt(n4, "well_days")), *first._target("well_days"))
-    assert not first.done(n4)
-
-    resumed = merge_in_batches(WellDayStore(spark, root, aggs), df, 1)
-    assert rows(resumed.rows()) == rows(reference.rows())
-    assert rows(resumed.aggregate("field_totals")) == rows(reference.aggregate("field_totals"))
-    assert rows(resumed.aggregate("monthly_rollup")) == rows(reference.aggregate("monthly_rollup"))
+    store = new_store(spark, scratch, aggs)
+    first, *rest = pending_days(store, df)
+    store.apply(df.where(arrival_day() == first), arrival_day())
+    before = rows(store.rows())
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patch:  # changes are written, differences and the commit are not
+        patch.setattr(WellDayStore, "_differences", stop)
+        with pytest.raises(RuntimeError):
+            merge_in_batches(store, df)
+    assert rows(store.rows()) == before
+    resumed = merge_in_batches(WellDayStore(spark, store.root, aggs), df)
+    current = current_reports(df)
+    assert rows(resumed.rows()) == rows(current)
+    assert rows(resumed.aggregate("monthly_rollup")) == rows(monthly.monthly_rollup(current))
+
+
+def test_every_arrival_day_is_a_batch_of_its_own(spark, scratch):
+    df = reports_df(spark)
+    store = merge_in_batches(new_store(spark, scratch), df)
+    days = df.groupBy(arrival_day().alias("batch")).count()
+    assert len(store.commits()) == 1
+    assert rows(store.batches()) == rows(days)
+
+
+def test_folded_store_goes_on(spark, scratch):
+    df = reports_df(spark)
+    aggs = [monthly_rollup_aggregate()]
+    early = df.where("reported_at < timestamp'2024-01-10 00:00:00'")
+    folded = merge_in_batches(new_store(spark, scratch, aggs), early).fold_into(os.path.join(scratch, uuid.uuid4().hex))
+    assert pending_days(folded, early) == []
+    merge_in_batches(folded, df)
+    assert rows(folded.rows()) == rows(current_reports(df))
+    assert rows(folded.aggregate("monthly_rollup")) == rows(monthly.monthly_rollup(current_reports(df)))
 
 
 def test_empty_store_reads_empty(spark, scratch):
@@ -119,10 +143,7 @@ def test_hot_group_of_copies(spark):
 
 def test_summary_after_every_batch_equals_rebuild_so_far(spark, scratch):
     df = reports_df(spark)
-    store = new_store(spark, scratch, [monthly_summary_aggregate()])
-    received = None
-    for n, lo, hi in commit_plan(df, 1):
-        batch = df.where(arrived_between(lo, hi))
-        store.apply(batch, n)
-        received = batch if received is None else received.unionByName(batch)
-        assert rows(store.aggregate("monthly_summary")) == rows(monthly.monthly_summary(current_reports(received)))
+    store = merge_in_batches(new_store(spark, scratch, [monthly_summary_aggregate()]), df)
+    for (day,) in store.batches().select("batch").collect():
+        received = df.where(arrival_day() <= day)
+        assert rows(store.aggregate("monthly_summary", up_to=day)) == rows(monthly.monthly_summary(current_reports(received)))

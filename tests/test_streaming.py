@@ -54,3 +54,11 @@ def test_downtime_events_once_each(spark, scratch):
     # Replaying a micro-batch id rewrites only its own partitions.
     log.append(df, 0)
     assert rows(log.events()) == rows(expected)
+
+
+def test_no_downtime_events(spark, scratch):
+    root = os.path.join(scratch, f"events-{uuid.uuid4().hex}")
+    land(reports_df(spark).where("downtime_hours = 0"), os.path.join(root, "landing"), 2)
+    log = streams.DowntimeEventLog(spark, os.path.join(root, "events"))
+    streams.downtime_events(streams.report_stream(spark, os.path.join(root, "landing")), log, os.path.join(root, "checkpoint"))
+    assert log.events().count() == 0
