@@ -3,12 +3,14 @@
     python -m petroframe <job> <data_dir> <output> [--format parquet|csv]
     python -m petroframe --list
 
-The output folder must not exist yet; nothing is overwritten.
+The output folder must not exist yet; nothing is overwritten. Jobs that store tables
+of their own, such as the BI export in date order, write them there as they are.
 """
 
 from __future__ import annotations
 
 import argparse
+import inspect
 import sys
 
 from pyspark.sql import SparkSession
@@ -31,7 +33,11 @@ def main(argv: list[str] | None = None) -> int:
     if not (args.job and args.data_dir and args.output):
         parser.error("job, data_dir and output are required")
     spark = SparkSession.builder.appName(f"petroframe-{args.job}").getOrCreate()
-    result = JOBS[args.job](spark, args.data_dir)
+    job = JOBS[args.job]
+    if "out" in inspect.signature(job).parameters:
+        job(spark, args.data_dir, args.output)
+        return 0
+    result = job(spark, args.data_dir)
     if args.format == "csv":
         write_csv(result, args.output)
     else:

@@ -12,6 +12,8 @@ from pyspark.sql.types import StringType
 
 # Leading or trailing white space, including the no-break space (U+00A0).
 _EDGE_SPACE = r"(?U)^[\s\u00A0]+|[\s\u00A0]+$"
+# Any other character; the search stops at the first one.
+_NOT_SPACE = r"(?U)[^\s\u00A0]"
 
 
 def _col(x: Column | str) -> Column:
@@ -33,7 +35,7 @@ def has_text(x: Column | str) -> Column:
 def is_blank(x: Column | str) -> Column:
     """True when the value is NULL, empty or only white space."""
     c = _col(x)
-    return c.isNull() | (F.regexp_replace(c, _EDGE_SPACE, "") == "")
+    return c.isNull() | ~c.rlike(_NOT_SPACE)
 
 
 @pandas_udf(StringType())

@@ -27,7 +27,9 @@ def field_calendar(fields: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     table is spread over the shuffle partitions by field first, so the
     expansion, which can be thousands of days per field, runs in parallel.
     """
-    live = fields.where(F.col("start_date") <= F.col("end_date")).repartition("field")
+    # With a number of its own, adaptive execution leaves the tiny input spread out.
+    parts = int(fields.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    live = fields.where(F.col("start_date") <= F.col("end_date")).repartition(parts, "field")
     day = F.explode(F.sequence(F.col("start_date"), F.col("end_date"))).alias("date")
     return live.select("field", *keep, day)
 

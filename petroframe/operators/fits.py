@@ -42,16 +42,19 @@ def line_fit(df: DataFrame, keys: Sequence[str], x: Column, y: Column, intercept
         F.avg("_x").alias("_mx"),
         F.avg("_y").alias("_my"),
         F.min("_x").alias("_x0"),
+        # Merged moments of equal values can leave a tiny variance; only the range tells.
+        (F.min("_x") < F.max("_x")).alias("_x_varies"),
+        (F.min("_y") < F.max("_y")).alias("_y_varies"),
         F.var_pop("_x").alias("_vx"),
         F.var_pop("_y").alias("_vy"),
         F.covar_pop("_x", "_y").alias("_cxy"),
         *extra,
     )
-    fitted = F.col("_vx") > 0
+    fitted = F.col("_x_varies")
     slope = F.when(fitted, F.col("_cxy") / F.col("_vx"))
     origin = F.col("_x0") if intercept_at_first_x else F.lit(0.0)
     intercept = F.col("_my") - slope * (F.col("_mx") - origin)
-    r2 = F.when(fitted & (F.col("_vy") > 0), F.col("_cxy") * F.col("_cxy") / (F.col("_vx") * F.col("_vy")))
+    r2 = F.when(fitted & F.col("_y_varies"), F.col("_cxy") * F.col("_cxy") / (F.col("_vx") * F.col("_vy")))
     extra_names = [c for c in stats.columns if c not in {*keys, "n_points"} and not c.startswith("_")]
     return stats.select(
         *keys,

@@ -58,12 +58,14 @@ def field_monthly_production(current: DataFrame) -> DataFrame:
 
 def operator_monthly_totals(current: DataFrame, price: int = 85) -> DataFrame:
     """Totals per operating company and month, with net oil revenue at ``price``."""
-    out = current.groupBy("operator", month_text().alias("month")).agg(
+    # Distinct counts multiply the rows that they see, so daily rows become well-months first.
+    totals = {"net_oil_bopd": "total_net_oil_bbls", "opex_usd": "total_opex_usd", "capex_usd": "total_capex_usd"}
+    well_months = current.groupBy("operator", month_text().alias("month"), "field", "well").agg(
+        *[F.sum(F.col(c).cast("decimal(18,2)")).alias(c) for c in totals])
+    out = well_months.groupBy("operator", "month").agg(
         F.count_distinct("field").alias("n_fields"),
         F.count_distinct("well").alias("wells"),
-        xsum("net_oil_bopd").alias("total_net_oil_bbls"),
-        xsum("opex_usd").alias("total_opex_usd"),
-        xsum("capex_usd").alias("total_capex_usd"),
+        *[F.sum(c).cast("double").alias(name) for c, name in totals.items()],
     )
     return out.withColumn(f"revenue_usd_{price}bbl", F.col("total_net_oil_bbls") * F.lit(float(price)))
 

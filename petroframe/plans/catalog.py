@@ -12,6 +12,7 @@ Job = Callable[[SparkSession, str], DataFrame]
 
 JOBS: dict[str, Job] = {
     "load_daily_reports": exports.load_daily_reports_job,
+    "production_analytics": exports.production_analytics_job,
     "daily_current": wells.daily_current_job,
     "validate_daily_reports": exports.validate_daily_reports_job,
     "derive_daily_production": exports.derive_daily_production_job,

@@ -238,7 +238,7 @@ def lifting_cost_quantiles_job(spark: SparkSession, data_dir: str) -> DataFrame:
     a large share of all rows is summarised map-side like any other.
     """
     c = current_rows(spark, data_dir).where(F.col("lifting_cost_usd_bbl").isNotNull())
-    q = F.percentile_approx("lifting_cost_usd_bbl", [0.5, 0.9], 10000)
+    q = F.percentile_approx("lifting_cost_usd_bbl", [0.5, 0.9], 1000)
     out = c.groupBy("field").agg(F.count(F.lit(1)).alias("n_values"), q.alias("_q"))
     return out.select("field", "n_values", F.col("_q")[0].alias("p50_lifting_cost"),
                       F.col("_q")[1].alias("p90_lifting_cost"))

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import re
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -45,6 +47,29 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return df
 
 
+def check_files(spark: SparkSession, path: str, declared: StructType) -> None:
+    """Fail unless every Parquet file under ``path`` has the declared columns.
+
+    Spark reads a folder with the schema of one file and fills what others lack with
+    NULL. Footers are read side by side; only kinds that differ are looked at closely.
+    """
+    jvm, conf = spark._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+
+    def columns(file: str) -> str:
+        source = jvm.org.apache.parquet.hadoop.util.HadoopInputFile.fromPath(jvm.org.apache.hadoop.fs.Path(file), conf)
+        reader = jvm.org.apache.parquet.hadoop.ParquetFileReader.open(source)
+        try:
+            return re.sub(r"\b(required|optional) ", "", reader.getFooter().getFileMetaData().getSchema().toString())
+        finally:
+            reader.close()
+
+    files = spark.read.parquet(path).inputFiles()
+    with ThreadPoolExecutor(16) as pool:
+        kinds = dict(zip(pool.map(columns, files), files, strict=True))
+    for file in kinds.values():
+        check_schema(spark.read.parquet(file).schema, declared, file)
+
+
 def daily_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "daily_production")
 
