@@ -104,24 +104,35 @@ def _cut(text: str, spans: list[tuple[int, int]]) -> tuple[str, int]:
 
 
 def _runs(docs: DataFrame) -> DataFrame:
-    """Runs of matched fingerprints: where they begin and end, and where the same words came first."""
+    """Runs of matched fingerprints whose spans overlap: where they begin and end.
+
+    Both ends know where their own words came first (`row` and how far it is `shift`ed),
+    since the parts of a run may come from different places.
+    """
     marks = stored(docs.mapInArrow(_mark, _MARKS), "passage-marks")
     occurrence = F.struct("doc_id", "row", "at")
     first = marks.groupBy("mark").agg(F.min(occurrence).alias("origin"), F.max(occurrence).alias("last")).where("origin != last")
     later = marks.join(first.select("mark", "origin"), "mark").where(occurrence != F.col("origin"))
     later = later.select("row", "at", F.col("origin.row").alias("from_row"), (F.col("at") - F.col("origin.at")).alias("shift"))
-    line = Window.partitionBy("row", "from_row", "shift").orderBy("at")
-    breaks = F.coalesce(F.col("at") - F.lag("at").over(line) > SPAN, F.lit(True)).cast("int")
+    line = Window.partitionBy("row").orderBy("at")
+    breaks = F.coalesce(F.col("at") - F.lag("at").over(line) >= SPAN, F.lit(True)).cast("int")
     runs = later.withColumn("new", breaks).withColumn("run", F.sum("new").over(line))
-    return runs.groupBy("row", "from_row", "shift", "run").agg(F.min("at").alias("begin"), (F.max("at") + SPAN).alias("end")).drop("run")
+    match = F.struct("at", F.col("from_row").alias("row"), "shift")
+    ends = runs.groupBy("row", "run").agg(F.min(match).alias("first"), F.max(match).alias("last"))
+    return ends.select("row", F.col("first.at").alias("begin"), (F.col("last.at") + SPAN).alias("end"),
+                       F.col("first").alias("from_begin"), F.col("last").alias("from_end"))
 
 
 def _extended(runs: DataFrame, docs: DataFrame) -> DataFrame:
     """Spans of words (row, begin, end) after growing runs while both texts agree."""
     runs = stored(runs, "passage-runs")
-    origin = [F.col("from_row").alias("row"), (F.col("begin") - F.col("shift")).alias("begin"), (F.col("end") - F.col("shift")).alias("end")]
-    ends = F.explode(F.array(F.struct(F.col("begin").alias("at"), F.lit(-1).alias("step")), F.struct(F.col("end").alias("at"), F.lit(1).alias("step"))))
-    places = runs.select("row", "begin", "end").union(runs.select(*origin)).select("row", ends.alias("place")).distinct()
+
+    def place(row: str, edge: str, step: int, shift: str | None = None) -> DataFrame:
+        at = F.col(edge) - F.col(shift) if shift else F.col(edge)
+        return runs.select(F.col(row).alias("row"), F.struct(at.cast("int").alias("at"), F.lit(step).alias("step")).alias("place"))
+
+    places = place("row", "begin", -1).union(place("row", "end", 1)).union(
+        place("from_begin.row", "begin", -1, "from_begin.shift")).union(place("from_end.row", "end", 1, "from_end.shift")).distinct()
     asked = stored(places.groupBy("row").agg(F.collect_list("place").alias("places")), "passage-places")
     texts = docs.select("row", "text").join(asked, "row")
     around = stored(texts.mapInArrow(_look_around, _AROUND).distinct(), "passage-context")
@@ -130,9 +141,11 @@ def _extended(runs: DataFrame, docs: DataFrame) -> DataFrame:
         """Add how many words beyond an edge are the same here and at the origin."""
         here = around.where(F.col("step") == step).select("row", F.col("at").alias(edge), F.col("around").alias("here"))
         there = around.where(F.col("step") == step).select(F.col("row").alias("from_row"), F.col("at").alias("there_at"), F.col("around").alias("there"))
-        both = runs.join(here, ["row", edge]).withColumn("there_at", F.col(edge) - F.col("shift")).join(there, ["from_row", "there_at"])
+        origin = F.col(f"from_{edge}")
+        both = runs.join(here, ["row", edge]).withColumns({"from_row": origin["row"], "there_at": F.col(edge) - origin["shift"]})
+        both = both.join(there, ["from_row", "there_at"])
         differs = F.array_position(F.zip_with("here", "there", lambda a, b: a.eqNullSafe(b)), False)
-        return both.withColumn(f"more_{edge}", F.when(differs > 0, differs - 1).otherwise(F.size("here"))).drop("here", "there", "there_at")
+        return both.withColumn(f"more_{edge}", F.when(differs > 0, differs - 1).otherwise(F.size("here"))).drop("here", "there", "from_row", "there_at")
 
     grown = agree(agree(runs, "begin", -1), "end", 1)
     return grown.select("row", (F.col("begin") - F.col("more_begin")).alias("begin"), (F.col("end") + F.col("more_end")).alias("end"))
