@@ -8,7 +8,6 @@ same way, so the cosine with each language's prototype tells the language.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -22,15 +21,15 @@ from petroframe.llm.labelled import fit_sample, held_out
 SIZE = 1024
 #: Kinds of letters told apart: a to z, and the rest of Unicode dealt over the others. 0 is no letter.
 KINDS = 128
-#: Characters read at a time.
+#: Characters read at a time, and triples bundled at a time.
 CHUNK = 1 << 20
+TRIPLES = 1 << 14
 UNKNOWN = "und"
 #: How sharply scores separate the best language from the others.
 SHARPNESS = 12.0
 
 _LETTERS = np.random.default_rng(7).choice(np.array([-1, 1], np.int8), (KINDS, SIZE))
 _PLACES = [np.roll(_LETTERS, place, 1) for place in range(3)]
-_HAS_LETTER = re.compile(r"[^\W\d_]")
 
 
 def _kinds() -> np.ndarray:
@@ -63,9 +62,14 @@ def _bundles(texts: list[str]) -> np.ndarray:
     used = np.flatnonzero(present)
     number = np.zeros(KINDS**3, np.int32)
     number[used] = np.arange(len(used))
-    bound = _PLACES[0][used // KINDS**2] * _PLACES[1][used // KINDS % KINDS] * _PLACES[2][used % KINDS]
-    counts = np.bincount(text * len(used) + number[triple], minlength=len(texts) * len(used))
-    sums = np.sqrt(counts.reshape(len(texts), len(used)).astype(np.float32)) @ bound.astype(np.float32)
+    which = number[triple]
+    sums = np.zeros((len(texts), SIZE), np.float32)
+    for at in range(0, len(used), TRIPLES):  # scripts with many letters have many triples
+        part = used[at : at + TRIPLES]
+        bound = _PLACES[0][part // KINDS**2] * _PLACES[1][part // KINDS % KINDS] * _PLACES[2][part % KINDS]
+        own = slice(None) if len(part) == len(used) else (which >= at) & (which < at + len(part))
+        counts = np.bincount(text[own] * len(part) + which[own] - at, minlength=len(texts) * len(part))
+        sums += np.sqrt(counts.reshape(len(texts), len(part)).astype(np.float32)) @ bound.astype(np.float32)
     return sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1e-9)
 
 
@@ -93,7 +97,7 @@ class Profiles:
         """Best language and its score for each text; `UNKNOWN` with score 0 without letters."""
         names, scores = [], []
         for batch in _batches(texts):
-            known = np.array([_HAS_LETTER.search(t) is not None for t in batch])
+            known = np.array([any(map(str.isalpha, t)) for t in batch])
             if not self.names:
                 names += [UNKNOWN] * len(batch)
                 scores.append(np.zeros(len(batch)))

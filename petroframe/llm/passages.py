@@ -112,7 +112,9 @@ def _runs(docs: DataFrame) -> DataFrame:
     marks = stored(docs.mapInArrow(_mark, _MARKS), "passage-marks")
     occurrence = F.struct("doc_id", "row", "at")
     first = marks.groupBy("mark").agg(F.min(occurrence).alias("origin"), F.max(occurrence).alias("last")).where("origin != last")
-    later = marks.join(first.select("mark", "origin"), "mark").where(occurrence != F.col("origin"))
+    # Written first, so that Spark can split the join where one passage is very common.
+    first = stored(first.select("mark", "origin"), "passage-origins")
+    later = marks.join(first, "mark").where(occurrence != F.col("origin"))
     later = later.select("row", "at", F.col("origin.row").alias("from_row"), (F.col("at") - F.col("origin.at")).alias("shift"))
     line = Window.partitionBy("row").orderBy("at")
     breaks = F.coalesce(F.col("at") - F.lag("at").over(line) >= SPAN, F.lit(True)).cast("int")

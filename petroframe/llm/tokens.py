@@ -43,6 +43,8 @@ END = 2
 SHARD_IDS = 4_000_000
 _HEAD = struct.Struct("<4sB3xQ")
 _SAMPLED = 256
+#: First bytes of white space beyond ASCII in UTF-8.
+_WIDE_BLANKS = np.array([0xC2, 0xE1, 0xE2, 0xE3], np.uint8)
 _SHARD = "shard long, doc_ids array<long>, n_tokens long, data binary"
 
 
@@ -117,10 +119,12 @@ def _pieces(data: np.ndarray, ends: np.ndarray) -> np.ndarray:
 
     Byte-level vocabularies are applied to words that own the one space in front of
     them, so a single space between two other characters always starts a new word.
+    White space beyond ASCII may lie on both sides of one; such places are not cut.
     """
     blank = (data == 0x20) | ((data >= 0x09) & (data <= 0x0D))
     cut = np.zeros(len(data) + 1, bool)
-    cut[1:-2] = (data[1:-1] == 0x20) & ~blank[:-2] & ~blank[2:]
+    sure = (data[:-2] < 0x80) | ~np.isin(data[2:], _WIDE_BLANKS)
+    cut[1:-2] = (data[1:-1] == 0x20) & ~blank[:-2] & ~blank[2:] & sure
     cut[ends] = True
     return np.flatnonzero(cut)
 

@@ -10,6 +10,7 @@ about 1 in 2**64.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -84,9 +85,14 @@ class Chunk:
         finishes[:-1] &= ~word[1:] | split[1:-1]
         self.starts, self.lasts = np.flatnonzero(begins), np.flatnonzero(finishes)
         self.first = np.searchsorted(self.starts, self.ends)
-        up, self._down = _Powers.of(n)
-        self._sums = np.zeros(n + 1, np.uint64)
-        np.cumsum(_LETTERS[self.data] * up, out=self._sums[1:])
+
+    @cached_property
+    def _rolling(self) -> tuple[np.ndarray, np.ndarray]:
+        """Running sum of the weighted bytes, and what undoes the weights. Made once hashes are asked for."""
+        up, down = _Powers.of(len(self.data))
+        sums = np.zeros(len(self.data) + 1, np.uint64)
+        np.cumsum(_LETTERS[self.data] * up, out=sums[1:])
+        return sums, down
 
     @property
     def counts(self) -> np.ndarray:
@@ -103,7 +109,8 @@ class Chunk:
         return self._between(np.minimum(self.lasts + 1, self.starts + size))
 
     def _between(self, stops: np.ndarray) -> np.ndarray:
-        return mix((self._sums[stops] - self._sums[self.starts]) * self._down[self.starts])
+        sums, down = self._rolling
+        return mix((sums[stops] - sums[self.starts]) * down[self.starts])
 
     def per_text(self, flags: np.ndarray) -> np.ndarray:
         """How many bytes of each text are flagged."""
