@@ -111,7 +111,7 @@ def _runs(docs: DataFrame) -> DataFrame:
     """
     marks = stored(docs.mapInArrow(_mark, _MARKS), "passage-marks")
     occurrence = F.struct("doc_id", "row", "at")
-    first = marks.groupBy("mark").agg(F.min(occurrence).alias("origin"), F.max(occurrence).alias("last")).where("origin != last")
+    first = marks.groupBy("mark").agg(F.min(occurrence).alias("origin"), F.count("*").alias("times")).where("times > 1")
     # Written first, so that Spark can split the join where one passage is very common.
     first = stored(first.select("mark", "origin"), "passage-origins")
     later = marks.join(first, "mark").where(occurrence != F.col("origin"))
