@@ -27,9 +27,11 @@ import struct
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -43,6 +45,12 @@ END = 2
 SHARD_IDS = 4_000_000
 _HEAD = struct.Struct("<4sB3xQ")
 _SAMPLED = 256
+#: How byte-level vocabularies write a space.
+_SPACE = "\u0120"
+#: A piece that is one space and no other white space.
+_WORD = r"^ [^\s\v\pZ\x{85}]+$"
+#: Words encoded as one text.
+JOINED_WORDS = 256
 #: First bytes of white space beyond ASCII in UTF-8.
 _WIDE_BLANKS = np.array([0xC2, 0xE1, 0xE2, 0xE3], np.uint8)
 _SHARD = "shard long, doc_ids array<long>, n_tokens long, data binary"
@@ -109,9 +117,14 @@ def read_shard(raw: bytes | memoryview) -> tuple[np.ndarray, Boundaries]:
 
 
 @lru_cache(1)
-def _tokenizer(spec: str) -> Tokenizer:
+def _tokenizer(spec: str) -> tuple[Tokenizer, np.ndarray]:
+    """The tokenizer, and which of its ids start with a space."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks already use all cores
-    return Tokenizer.from_str(spec)
+    tokenizer = Tokenizer.from_str(spec)
+    vocabulary = tokenizer.get_vocab()
+    spaced = np.zeros(max(vocabulary.values(), default=0) + 1, bool)
+    spaced[[i for token, i in vocabulary.items() if token.startswith(_SPACE)]] = True
+    return tokenizer, spaced
 
 
 def _pieces(data: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -129,25 +142,53 @@ def _pieces(data: np.ndarray, ends: np.ndarray) -> np.ndarray:
     return np.flatnonzero(cut)
 
 
+def _encode_all(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Ids of all texts in a row, and the number of ids of each."""
+    flat, sizes = [np.zeros(0, np.uint32)], [np.zeros(0, np.int64)]
+    for at in range(0, len(texts), 8192):
+        found = [e.ids for e in tokenizer.encode_batch_fast(texts.slice(at, 8192).to_pylist(), add_special_tokens=False)]
+        sizes.append(np.fromiter(map(len, found), np.int64, len(found)))
+        flat.append(np.fromiter(chain.from_iterable(found), np.uint32, sizes[-1].sum()))
+    return np.concatenate(flat), np.concatenate(sizes)
+
+
+def _encode_words(spec: str, words: pa.LargeStringArray) -> tuple[np.ndarray, np.ndarray]:
+    """The same for words that have one space in front and none inside.
+
+    Many are encoded as one text, which spares most of the cost of a call. An id that
+    starts with a space then begins a word; should the ids not add up to the words (a
+    special token may take the space), every word is encoded alone.
+    """
+    tokenizer, spaced = _tokenizer(spec)
+    data, ends = text_bytes(words)
+    cuts = np.append(ends[:-1:JOINED_WORDS], ends[-1:])
+    joined = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts.astype(np.int64)), pa.py_buffer(data))
+    ids, _ = _encode_all(tokenizer, joined)
+    begins = np.flatnonzero(spaced[ids])
+    if len(begins) != len(words) or (len(words) and begins[0] != 0):
+        return _encode_all(tokenizer, words)
+    return ids, np.diff(np.append(begins, len(ids)))
+
+
 def encode(texts: pa.Array, spec: str) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Token ids of whole texts and the number of ids of each, some texts at a time.
 
     Every distinct piece of the column is encoded once, which is many times faster
     than encoding running text and gives the same ids.
     """
-    tokenizer = _tokenizer(spec)
     data, ends = text_bytes(texts)
     data, ends = data[ends[0] : ends[-1]], ends - ends[0]
     cuts = _pieces(data, ends)
     column = pa.LargeStringArray.from_buffers(max(len(cuts) - 1, 0), pa.py_buffer(cuts.astype(np.int64)), pa.py_buffer(data))
     coded = column.dictionary_encode()
     which, distinct = coded.indices.to_numpy(), coded.dictionary
-    flat, sizes = [np.zeros(0, np.uint32)], [np.zeros(0, np.int64)]
-    for at in range(0, len(distinct), 8192):
-        found = [e.ids for e in tokenizer.encode_batch_fast(distinct.slice(at, 8192).to_pylist(), add_special_tokens=False)]
-        sizes.append(np.fromiter(map(len, found), np.int64, len(found)))
-        flat.append(np.fromiter((i for ids in found for i in ids), np.uint32, sizes[-1].sum()))
-    flat, sizes = np.concatenate(flat), np.concatenate(sizes)
+    is_word = pc.match_substring_regex(distinct, _WORD).to_numpy(zero_copy_only=False)
+    words, others = _encode_words(spec, distinct.filter(pa.array(is_word))), _encode_all(_tokenizer(spec)[0], distinct.filter(pa.array(~is_word)))
+    flat = np.concatenate([words[0], others[0]])
+    sizes = np.concatenate([words[1], others[1]])
+    place = np.empty(len(distinct), np.int64)  # words first, then the other pieces
+    place[np.concatenate([np.flatnonzero(is_word), np.flatnonzero(~is_word)])] = np.arange(len(distinct))
+    which = place[which]
     begins = np.cumsum(sizes) - sizes
     owners = np.searchsorted(cuts, ends)
     text = 0
