@@ -113,9 +113,9 @@ def _runs(docs: DataFrame) -> DataFrame:
     occurrence = F.struct("doc_id", "row", "at")
     first = marks.groupBy("mark").agg(F.min(occurrence).alias("origin"), F.count("*").alias("times")).where("times > 1")
     # Written first, so that Spark can split the join where one passage is very common.
-    first = stored(first.select("mark", "origin"), "passage-origins")
-    later = marks.join(first, "mark").where(occurrence != F.col("origin"))
-    later = later.select("row", "at", F.col("origin.row").alias("from_row"), (F.col("at") - F.col("origin.at")).alias("shift"))
+    first = stored(first.select("mark", F.col("origin.row").alias("from_row"), F.col("origin.at").alias("from_at")), "passage-origins")
+    later = marks.drop("doc_id").join(first, "mark").where("row != from_row or at != from_at")
+    later = later.select("row", "at", "from_row", (F.col("at") - F.col("from_at")).alias("shift"))
     line = Window.partitionBy("row").orderBy("at")
     breaks = F.coalesce(F.col("at") - F.lag("at").over(line) >= SPAN, F.lit(True)).cast("int")
     runs = later.withColumn("new", breaks).withColumn("run", F.sum("new").over(line))
