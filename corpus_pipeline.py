@@ -53,8 +53,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Write the token shards and return where each document lies in them."""
-    return tokens.token_index(tokens.write_tokens(docs, tokenizer_file()))
+    """Write the token shards in training order and return where each document lies in them."""
+    return tokens.token_index(tokens.write_tokens(docs, tokenizer_file(), order=mixing.TRAINING_ORDER))
 
 
 STAGES = [

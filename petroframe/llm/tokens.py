@@ -1,6 +1,6 @@
 """Token ids of a corpus in binary shards with compact document boundaries.
 
-Documents are ordered by id and cut into shards. A shard is one binary value:
+Documents are put in order, by id unless asked otherwise, and cut into shards. A shard is one binary value:
 
 | bytes | content |
 | --- | --- |
@@ -25,7 +25,7 @@ from __future__ import annotations
 import os
 import struct
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
 from itertools import chain
 
@@ -204,11 +204,11 @@ def encode(texts: pa.Array, spec: str) -> Iterator[tuple[np.ndarray, np.ndarray]
         text = to
 
 
-def write_tokens(docs: DataFrame, tokenizer_file: str, end: int = END) -> DataFrame:
-    """Encode doc_id and text into shards in ascending order of doc_id, and read the table back.
+def write_tokens(docs: DataFrame, tokenizer_file: str, end: int = END, order: Sequence[str] = ("doc_id",)) -> DataFrame:
+    """Encode doc_id and text into shards in ascending order of the columns `order`, and read the table back.
 
-    Null texts are empty; each document ends with the id `end`. Null ids come first
-    and repeated rows stay. Returns shard, doc_ids, n_tokens and data, one
+    Null texts are empty; each document ends with the id `end`. Nulls come first in the
+    order and repeated rows stay. Returns shard, doc_ids, n_tokens and data, one
     row per shard; shard numbers follow the order of the documents.
     """
     with open(tokenizer_file, encoding="utf-8") as file:
@@ -219,7 +219,7 @@ def write_tokens(docs: DataFrame, tokenizer_file: str, end: int = END) -> DataFr
     def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         doc_ids: list[int | None] = []
         ids, lengths, size = [], [], 0
-        number = TaskContext.get().partitionId() << 32  # ranges of doc_id are numbered in ascending order
+        number = TaskContext.get().partitionId() << 32  # ranges of the order are numbered upwards
 
         def close() -> pa.RecordBatch:
             bounds = np.concatenate([[0], np.cumsum(np.concatenate(lengths))]).astype(np.int64)
@@ -241,8 +241,8 @@ def write_tokens(docs: DataFrame, tokenizer_file: str, end: int = END) -> DataFr
         if doc_ids:
             yield close()
 
-    ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-    return stored(ordered.mapInArrow(shards, _SHARD), "tokens")
+    ordered = docs.select(*dict.fromkeys(["doc_id", "text", *order])).repartitionByRange(*order).sortWithinPartitions(*order)
+    return stored(ordered.select("doc_id", "text").mapInArrow(shards, _SHARD), "tokens")
 
 
 def _read_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

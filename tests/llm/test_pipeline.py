@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from petroframe.llm.tables import stored
 from tests.llm.corpus import DOCS, edited, odd_texts, prose
 
 PASSAGE = prose(77, 40)
@@ -39,6 +40,15 @@ def test_stages(spark, folder):
     assert everything - kept("benchmark decontamination") == {102}
 
 
+def test_tokens_follow_the_training_order(spark, folder):
+    docs = spark.read.parquet(f"{folder}/documents.parquet").where("doc_id >= 20")
+    stages = dict(corpus_pipeline.STAGES)
+    mixed = stored(stages["source mixing"](spark, docs, folder), "mixed")
+    planned = [r["doc_id"] for r in mixed.orderBy("position", "doc_id").collect()]
+    written = [r["doc_id"] for r in stages["token output"](spark, mixed, folder).orderBy("start").collect()]
+    assert written == planned != sorted(planned)
+
+
 def test_run(spark, folder):
     found = corpus_pipeline.run(spark, folder)
     assert found.columns == ["doc_id", "start", "n_tokens", "ids_crc32"]
