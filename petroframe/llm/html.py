@@ -57,7 +57,6 @@ def _lines(page: str) -> list[str]:
     """The page's blocks in order. What is dropped leaves `WINDOW` empty lines, except inside an article."""
     lines, text, at = [], [], 0
     closing, depth, article = "", 0, 0
-    lowered = page.lower()
 
     def end_line() -> None:
         line = " ".join(html.unescape("".join(text)).split())
@@ -85,11 +84,11 @@ def _lines(page: str) -> list[str]:
             article = max(0, article + (-1 if tag[1] else 1))
         if tag[1] or name in _VOID or not _dropped(name, tag[3]):
             continue
-        end = lowered.find(f"</{name}", at)
-        if end < 0:  # never closed: only its tag goes
+        end = re.compile(rf"</{name}(?![\w:-])", re.I | re.A).search(page, at)
+        if not end:  # never closed: only its tag goes
             continue
         if name in RAW:  # tags in there are not markup, and the text around goes on
-            at = end
+            at = end.start()
         else:
             end_line()
             lines += [""] * (0 if article else WINDOW)
