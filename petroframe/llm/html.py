@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import html
 import re
+from collections import defaultdict
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -22,41 +24,72 @@ LEAST_SHARE = 0.5
 
 _TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][\w:-]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""", re.S)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
-_PARTS = re.compile(r"[a-z]+")
 
 #: Elements whose content is not text of the page.
 RAW = frozenset("script style noscript template svg math head title iframe object canvas textarea select".split())
 #: Elements that hold menus, headers, footers, sidebars or forms.
 AROUND = frozenset("nav header footer aside form menu dialog button".split())
-#: Words in a class, id or role that mark such a part.
+#: Whole class names, ids and roles that mark such a part.
 MARKS = frozenset(
     "ad ads advert advertisement adverts advertising banner breadcrumb breadcrumbs comment comments complementary "
     "consent contentinfo cookie cookies disqus footer header login masthead menu modal nav navbar navigation "
     "newsletter notice notices pagination popup promo promotion related replies search share sharing sidebar signup "
-    "social sponsor sponsored subscribe toolbar widget".split()
+    "social sponsor sponsored subscribe toolbar widget "
+    "ad-banner ad-container ad-slot ad-wrapper comment-list comments-area cookie-banner cookie-consent cookie-notice "
+    "main-menu main-nav nav-bar nav-menu related-posts share-buttons site-footer site-header social-links social-share".split()
 )
 #: Elements that can carry such a mark.
-BOXES = frozenset("div section ul ol dl table p span article main figure details center fieldset".split())
+BOXES = frozenset("div section ul ol dl table p span figure details center fieldset".split())
+#: Elements that hold the article. A mark on a box around them speaks of the page's layout.
+ARTICLE = frozenset(("article", "main"))
 #: Elements inside a line of text. Any other element starts a new block.
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp "
     "small span strike strong sub sup time tt u var wbr".split()
 )
-_VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
 
-def _dropped(name: str, attributes: str) -> bool:
-    if name in RAW or name in AROUND:
+def _dropped(name: str, attributes: str, holds_article: bool) -> bool:
+    if name in RAW or (name in AROUND and name != "form"):
         return True
-    if name not in BOXES or "=" not in attributes:
+    if holds_article:  # some sites wrap whole pages in a form
         return False
-    return any(MARKS.intersection(_PARTS.findall(v.lower())) for m in _NAMES.finditer(attributes) for v in m.groups() if v)
+    return name == "form" or name in BOXES and any(MARKS.intersection(v.lower().split()) for m in _NAMES.finditer(attributes) for v in m.groups() if v)
+
+
+def _tags(page: str) -> list[re.Match[str]]:
+    """The page's tags and comments in order, without what only looks like tags in scripts and the like."""
+    tags, at, unclosed = [], 0, set()
+    while tag := _TAG.search(page, at):
+        tags.append(tag)
+        at, name = tag.end(), (tag[2] or "").lower()
+        if name in RAW and not tag[1] and name not in unclosed:
+            end = re.compile(rf"</{name}(?![\w:-])", re.I | re.A).search(page, at)
+            if end:
+                at = end.start()
+            else:
+                unclosed.add(name)
+    return tags
+
+
+def _closing(names: list[str], tags: list[re.Match[str]]) -> list[int]:
+    """For each tag the number of the one that closes it, or 0."""
+    out, opened = [0] * len(tags), defaultdict(list)
+    for i, (name, tag) in enumerate(zip(names, tags, strict=True)):
+        if not tag[1]:
+            opened[name].append(i)
+        elif opened[name]:
+            out[opened[name].pop()] = i
+    return out
 
 
 def _lines(page: str) -> list[str]:
     """The page's blocks in order. What is dropped leaves `WINDOW` empty lines, except inside an article."""
-    lines, text, at = [], [], 0
-    closing, depth, article = "", 0, 0
+    tags = _tags(page)
+    names = [(tag[2] or "").lower() for tag in tags]
+    closing = _closing(names, tags)
+    articles = [0, *accumulate(name in ARTICLE and not tag[1] for name, tag in zip(names, tags, strict=True))]
+    lines, text, at, article, i = [], [], 0, 0, 0
 
     def end_line() -> None:
         line = " ".join(html.unescape("".join(text)).split())
@@ -64,36 +97,24 @@ def _lines(page: str) -> list[str]:
         if line:
             lines.append(line)
 
-    while tag := _TAG.search(page, at):
-        name = (tag[2] or "").lower()
-        if closing:
-            if name == closing:
-                depth += -1 if tag[1] else 1
-                closing = closing if depth else ""
-            at = tag.end()
-            continue
+    while i < len(tags):
+        name, tag, end = names[i], tags[i], closing[i]
         text.append(page[at : tag.start()])
         at = tag.end()
-        if not name:
-            continue
-        if name not in INLINE and name not in RAW:
+        if name and name not in INLINE and name not in RAW:
             end_line()
         elif name == "br":
             text.append(" ")
-        if name in ("article", "main"):
+        if name in ARTICLE:
             article = max(0, article + (-1 if tag[1] else 1))
-        if tag[1] or name in _VOID or not _dropped(name, tag[3]):
-            continue
-        end = re.compile(rf"</{name}(?![\w:-])", re.I | re.A).search(page, at)
-        if not end:  # never closed: only its tag goes
-            continue
-        if name in RAW:  # tags in there are not markup, and the text around goes on
-            at = end.start()
-        else:
-            end_line()
-            lines += [""] * (0 if article else WINDOW)
-        closing, depth = name, 1
-    text.append(page[at:] if not closing else "")
+        # What is never closed loses only its tag.
+        if end and _dropped(name, tag[3], articles[end] > articles[i]):
+            if name not in RAW:  # the text around those goes on
+                end_line()
+                lines += [""] * (0 if article else WINDOW)
+            i, at = end, tags[end].end()
+        i += 1
+    text.append(page[at:])
     end_line()
     return lines
 
