@@ -1,9 +1,11 @@
 """Main text of web pages by the distribution of text over lines.
 
 Markup is stripped so that every block of a page becomes one line, and elements
-that never hold the article become empty lines. Text lengths are summed over a
-sliding window of lines. The article begins where the sum surges from zero and
-ends where it dives back to zero; everything between the two is kept.
+that never hold the article are left out. A line weighs as much as it has text
+outside links, less the text in links, and weights are summed over a sliding window
+of lines. The article begins where the sum first surges above zero and ends where it
+last dives below; everything between the two is kept. Menus around the article are
+mostly links, so they lie outside.
 """
 
 from __future__ import annotations
@@ -17,12 +19,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Lines summed at a time. A gap of so many empty lines separates parts of a page.
+#: Lines summed at a time.
 WINDOW = 3
-#: A part is kept if it has this share of the text of the longest part.
-LEAST_SHARE = 0.5
 
 _TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][\w:-]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""", re.S)
+_TARGET = re.compile(r"\bhref\s*=", re.I)
+_COPYRIGHT = re.compile(r"©|copyright\s+(?:©|\d{4})|(?:copyright\s+)?\(c\)\s*\d{4}", re.I)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 
 #: Elements whose content is not text of the page.
@@ -83,35 +85,46 @@ def _closing(names: list[str], tags: list[re.Match[str]]) -> list[int]:
     return out
 
 
-def _lines(page: str) -> list[str]:
-    """The page's blocks in order. What is dropped leaves `WINDOW` empty lines, except inside an article."""
+def _joined(parts: list[str]) -> str:
+    return " ".join(html.unescape("".join(parts)).split())
+
+
+def _lines(page: str) -> list[tuple[str, int]]:
+    """The page's blocks in order, without what is dropped, and the weight of each.
+
+    Links in an article or main element weigh like other text. Copyright lines outside weigh nothing.
+    """
     tags = _tags(page)
     names = [(tag[2] or "").lower() for tag in tags]
     closing = _closing(names, tags)
     articles = [0, *accumulate(name in ARTICLE and not tag[1] for name, tag in zip(names, tags, strict=True))]
-    lines, text, at, article, i = [], [], 0, 0, 0
+    lines, text, links = [], [], []
+    at, i, article_end, link_end = 0, 0, 0, 0
 
     def end_line() -> None:
-        line = " ".join(html.unescape("".join(text)).split())
+        if line := _joined(text):
+            lines.append((line, 0 if i > article_end and _COPYRIGHT.match(line) else len(line) - 2 * len(_joined(links))))
         text.clear()
-        if line:
-            lines.append(line)
+        links.clear()
 
     while i < len(tags):
         name, tag, end = names[i], tags[i], closing[i]
         text.append(page[at : tag.start()])
+        if article_end < i <= link_end:
+            links.append(text[-1])
         at = tag.end()
         if name and name not in INLINE and name not in RAW:
             end_line()
         elif name == "br":
             text.append(" ")
-        if name in ARTICLE:
-            article = max(0, article + (-1 if tag[1] else 1))
+        if name in ARTICLE and not tag[1]:
+            article_end = max(article_end, end or len(tags))
+        elif name == "a" and _TARGET.search(tag[3]):
+            link_end = max(link_end, end)
         # What is never closed loses only its tag.
         if end and _dropped(name, tag[3], articles[end] > articles[i]):
             if name not in RAW:  # the text around those goes on
                 end_line()
-                lines += [""] * (0 if article else WINDOW)
             i, at = end, tags[end].end()
         i += 1
     text.append(page[at:])
@@ -120,20 +133,18 @@ def _lines(page: str) -> list[str]:
 
 
 def main_text(page: str | None) -> str:
-    """The article of a page: its blocks, joined by empty lines. Null and empty pages have none."""
+    """The article of a page: its blocks, joined by empty lines. Null and empty pages have none.
+
+    A page of nothing but links has no surge and is kept whole.
+    """
     lines = _lines(page or "")
-    sizes = [len(line) for line in lines]
-    sums = [sum(sizes[i : i + WINDOW]) for i in range(len(sizes))]
-    parts, begin = [], None
-    for i, total in enumerate([*sums, 0]):
-        if total and begin is None:
-            begin = i  # surge
-        elif not total and begin is not None:
-            parts.append((begin, i))  # dive
-            begin = None
-    weights = [sum(sizes[a:b]) for a, b in parts]
-    kept = [part for part, weight in zip(parts, weights, strict=True) if weight >= LEAST_SHARE * max(weights)]
-    return "\n\n".join(line for a, b in kept for line in lines[a:b] if line)
+    weights = [weight for _, weight in lines]
+    inside = [
+        k for i in range(max(1, len(lines) - WINDOW + 1)) if sum(weights[i : i + WINDOW]) > 0
+        for k in range(i, min(i + WINDOW, len(lines))) if weights[k] > 0
+    ]
+    kept = lines[inside[0] : max(inside) + 1] if inside else lines
+    return "\n\n".join(line for line, _ in kept)
 
 
 def extract(pages: Column) -> Column:
