@@ -3,9 +3,9 @@
 Copied passages rarely start or end with a line, so running text is compared: every
 stretch of `SPAN` words is hashed, and of every `WINDOW` neighbouring hashes the lowest
 is a fingerprint. Two texts that share `SPAN + WINDOW - 1` words in a row are therefore
-sure to share a fingerprint. Fingerprints are matched with their first occurrence,
-joined to runs, and extended word by word in both directions. A run that is long
-enough is deleted; its first occurrence stays.
+sure to share a fingerprint. Around fingerprints that occur more than once, every
+passage of that length is hashed and compared with all others. Each one that an
+earlier place has is deleted, so longer repeats go as a whole; first occurrences stay.
 """
 
 from __future__ import annotations
@@ -14,20 +14,19 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from petroframe.llm import words
 from petroframe.llm.tables import stored
 
 SPAN = 26
-#: Neighbouring fingerprints are closer than a span, so matched ones leave no gap.
 WINDOW = 25
 #: Words in a row that must repeat before they are deleted.
 LEAST_WORDS = SPAN + WINDOW - 1
 
-_MARKS = "doc_id long, row long, at int, mark long"
-_AROUND = "row long, at int, step int, around array<long>"
+_MARKS = "row long, at int, mark long"
+_PASSAGES = "doc_id long, row long, at int, passage long"
 
 
 def _sliding(values: np.ndarray, width: int, best: np.ufunc) -> np.ndarray:
@@ -65,36 +64,36 @@ def _mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             text, place, mark = fingerprints(chunk)
             who = pa.array(at + text)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").cast(pa.int64()).take(who), batch.column("row").take(who),
-                 pa.array(place.astype(np.int32)), pa.array(mark.view(np.int64))], ["doc_id", "row", "at", "mark"])
+                [batch.column("row").take(who), pa.array(place.astype(np.int32)), pa.array(mark.view(np.int64))], ["row", "at", "mark"])
 
 
-def _look_around(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The words before (step -1) or from (step 1) each place asked for, nearest first."""
+def _hash_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Place and hash of all passages of `LEAST_WORDS` words that hold a fingerprint listed in `places`."""
     for batch in batches:
-        rows, places = batch.column("row").to_pylist(), batch.column("places").to_pylist()
+        places = batch.column("places")
         for first, chunk in words.chunks(batch.column("text"), words.SPACED):
-            hashes, out = chunk.hashes.view(np.int64), []
+            hashes = words.runs(chunk.hashes, LEAST_WORDS)
+            wanted = np.zeros(len(hashes), bool)
             for k, (a, b) in enumerate(zip(chunk.first[:-1], chunk.first[1:], strict=True)):
-                own = hashes[a:b]
-                for p in places[first + k]:
-                    at, step = p["at"], p["step"]
-                    near = own[at : at + WINDOW] if step > 0 else own[max(0, at - WINDOW) : at][::-1]
-                    out.append((rows[first + k], at, step, near.tolist()))
-            columns = list(zip(*out, strict=True)) or [[]] * 4
-            kinds = pa.int64(), pa.int32(), pa.int32(), pa.list_(pa.int64())
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds, strict=True)], ["row", "at", "step", "around"])
-
-
-def _cut(text: str, spans: list[tuple[int, int]]) -> tuple[str, int]:
-    """A text without the words in `spans`, as far as these are long enough once overlapping ones are merged."""
+                begins = (a + places[first + k].values.to_numpy()[:, None] - np.arange(WINDOW)).ravel()
+                wanted[begins[(begins >= a) & (begins <= b - LEAST_WORDS)]] = True
+            found = np.flatnonzero(wanted)
+            text = np.searchsorted(chunk.first, found, "right") - 1
+            who = pa.array(first + text)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id").cast(pa.int64()).take(who), batch.column("row").take(who),
+                 pa.array((found - chunk.first[text]).astype(np.int32)), pa.array(hashes[found].view(np.int64))],
+                ["doc_id", "row", "at", "passage"])
+
+
+def _cut(text: str, begins: list[int]) -> tuple[str, int]:
+    """A text without the passages of `LEAST_WORDS` words that begin at the words `begins`."""
     merged: list[list[int]] = []
-    for begin, end in sorted(spans):
-        if merged and begin < merged[-1][1]:
-            merged[-1][1] = max(merged[-1][1], end)
+    for begin in sorted(begins):
+        if merged and begin <= merged[-1][1]:
+            merged[-1][1] = begin + LEAST_WORDS
         else:
-            merged.append([begin, end])
-    merged = [span for span in merged if span[1] - span[0] >= LEAST_WORDS]
+            merged.append([begin, begin + LEAST_WORDS])
     (_, chunk), = words.chunks(pa.array([text]), words.SPACED)
     raw, kept, at = text.encode(), [], 0
     for begin, end in merged:
@@ -103,54 +102,19 @@ def _cut(text: str, spans: list[tuple[int, int]]) -> tuple[str, int]:
     return b"".join([*kept, raw[at:]]).decode(), sum(end - begin for begin, end in merged)
 
 
-def _runs(docs: DataFrame) -> DataFrame:
-    """Runs of matched fingerprints whose spans overlap: where they begin and end.
-
-    Both ends know where their own words came first (`row` and how far it is `shift`ed),
-    since the parts of a run may come from different places.
-    """
-    marks = stored(docs.mapInArrow(_mark, _MARKS), "passage-marks")
-    occurrence = F.struct("doc_id", "row", "at")
-    first = marks.groupBy("mark").agg(F.min(occurrence).alias("origin"), F.count("*").alias("times")).where("times > 1")
+def _repeats(docs: DataFrame) -> DataFrame:
+    """For each row with repeated passages, the words where these begin."""
+    marks = stored(docs.select("row", "text").mapInArrow(_mark, _MARKS), "passage-marks")
+    common = stored(marks.groupBy("mark").count().where("count > 1").select("mark"), "passage-common")
+    places = marks.join(common, "mark", "left_semi").groupBy("row").agg(F.collect_set("at").alias("places"))
+    texts = docs.join(stored(places, "passage-places"), "row").select("doc_id", "row", "text", "places")
+    passages = stored(texts.mapInArrow(_hash_passages, _PASSAGES), "passages")
+    origin = F.min(F.struct("doc_id", "row", "at")).alias("origin")
+    first = passages.groupBy("passage").agg(origin, F.count("*").alias("times")).where("times > 1")
     # Written first, so that Spark can split the join where one passage is very common.
-    first = stored(first.select("mark", F.col("origin.row").alias("from_row"), F.col("origin.at").alias("from_at")), "passage-origins")
-    later = marks.drop("doc_id").join(first, "mark").where("row != from_row or at != from_at")
-    later = later.select("row", "at", "from_row", (F.col("at") - F.col("from_at")).alias("shift"))
-    line = Window.partitionBy("row").orderBy("at")
-    breaks = F.coalesce(F.col("at") - F.lag("at").over(line) >= SPAN, F.lit(True)).cast("int")
-    runs = later.withColumn("new", breaks).withColumn("run", F.sum("new").over(line))
-    match = F.struct("at", F.col("from_row").alias("row"), "shift")
-    ends = runs.groupBy("row", "run").agg(F.min(match).alias("first"), F.max(match).alias("last"))
-    return ends.select("row", F.col("first.at").alias("begin"), (F.col("last.at") + SPAN).alias("end"),
-                       F.col("first").alias("from_begin"), F.col("last").alias("from_end"))
-
-
-def _extended(runs: DataFrame, docs: DataFrame) -> DataFrame:
-    """Spans of words (row, begin, end) after growing runs while both texts agree."""
-    runs = stored(runs, "passage-runs")
-
-    def place(row: str, edge: str, step: int, shift: str | None = None) -> DataFrame:
-        at = F.col(edge) - F.col(shift) if shift else F.col(edge)
-        return runs.select(F.col(row).alias("row"), F.struct(at.cast("int").alias("at"), F.lit(step).alias("step")).alias("place"))
-
-    places = place("row", "begin", -1).union(place("row", "end", 1)).union(
-        place("from_begin.row", "begin", -1, "from_begin.shift")).union(place("from_end.row", "end", 1, "from_end.shift")).distinct()
-    asked = stored(places.groupBy("row").agg(F.collect_list("place").alias("places")), "passage-places")
-    texts = docs.select("row", "text").join(asked, "row")
-    around = stored(texts.mapInArrow(_look_around, _AROUND).distinct(), "passage-context")
-
-    def agree(runs: DataFrame, edge: str, step: int) -> DataFrame:
-        """Add how many words beyond an edge are the same here and at the origin."""
-        here = around.where(F.col("step") == step).select("row", F.col("at").alias(edge), F.col("around").alias("here"))
-        there = around.where(F.col("step") == step).select(F.col("row").alias("from_row"), F.col("at").alias("there_at"), F.col("around").alias("there"))
-        origin = F.col(f"from_{edge}")
-        both = runs.join(here, ["row", edge]).withColumns({"from_row": origin["row"], "there_at": F.col(edge) - origin["shift"]})
-        both = both.join(there, ["from_row", "there_at"])
-        differs = F.array_position(F.zip_with("here", "there", lambda a, b: a.eqNullSafe(b)), False)
-        return both.withColumn(f"more_{edge}", F.when(differs > 0, differs - 1).otherwise(F.size("here"))).drop("here", "there", "from_row", "there_at")
-
-    grown = agree(agree(runs, "begin", -1), "end", 1)
-    return grown.select("row", (F.col("begin") - F.col("more_begin")).alias("begin"), (F.col("end") + F.col("more_end")).alias("end"))
+    first = stored(first.select("passage", F.col("origin.row").alias("from_row"), F.col("origin.at").alias("from_at")), "passage-origins")
+    later = passages.drop("doc_id").join(first, "passage").where("row != from_row or at != from_at")
+    return stored(later.groupBy("row").agg(F.collect_set("at").alias("begins")), "passage-repeats")
 
 
 def delete_repeats(docs: DataFrame) -> DataFrame:
@@ -162,18 +126,16 @@ def delete_repeats(docs: DataFrame) -> DataFrame:
     one document, so they keep or lose the same passages.
     """
     docs = docs.select("doc_id", "text").withColumn("row", F.xxhash64("doc_id", "text"))
-    spans = _extended(_runs(docs), docs).groupBy("row").agg(F.collect_set(F.struct("begin", "end")).alias("spans"))
-    spans = stored(spans, "passage-spans")
 
     @F.arrow_udf("text string, n_words long, n_removed long")
-    def left_over(texts: pa.Array, spans: pa.Array) -> pa.Array:
+    def left_over(texts: pa.Array, begins: pa.Array) -> pa.Array:
         counts = [chunk.counts for _, chunk in words.chunks(texts, words.SPACED)]
         out, removed = texts.to_pylist(), np.zeros(len(texts), np.int64)
-        for k, own in enumerate(spans.to_pylist()):
+        for k, own in enumerate(begins.to_pylist()):
             if own:
-                out[k], removed[k] = _cut(out[k], [(s["begin"], s["end"]) for s in own])
+                out[k], removed[k] = _cut(out[k], own)
         fields = [pa.array(out, pa.string()), pa.array(np.concatenate([np.zeros(0, np.int64), *counts])), pa.array(removed)]
         return pa.StructArray.from_arrays(fields, ["text", "n_words", "n_removed"])
 
-    joined = docs.join(spans, "row", "left").select("doc_id", left_over("text", "spans").alias("left"))
+    joined = docs.join(_repeats(docs), "row", "left").select("doc_id", left_over("text", "begins").alias("left"))
     return joined.select("doc_id", "left.text", "left.n_words", "left.n_removed")
