@@ -17,6 +17,7 @@ or pairs whose documents are already linked through others.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -94,7 +95,7 @@ def _deal_ngrams(buckets: int):
     """
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in chain.from_iterable(map(words.slices, batches)):
             parts = [(ngrams, sizes, _fingerprints(ngrams, sizes, 1)) for _, ngrams, sizes in _sets(batch.column("text"))]
             if not parts:
                 continue
@@ -111,27 +112,22 @@ def _deal_ngrams(buckets: int):
             again = ~new
             again[:-1] |= ~new[1:]
             bucket = ((ngrams >> np.uint64(20)) * np.uint64(buckets) >> np.uint64(31)).astype(np.int64)
-            edges = np.searchsorted(bucket, np.arange(buckets + 1))
-            rows = []
-            for k in np.flatnonzero(np.diff(edges)):
-                part = slice(edges[k], edges[k + 1])
-                who, shared, tokens = owner[part], again[part], ngrams[part]
-                witness = tokens[shared & new[part]]
-                single = np.argsort(who[~shared], kind="stable")
-                holders, counts = np.unique(who[~shared], return_counts=True)
-                known, n_known = np.unique(who[shared], return_counts=True)
-                everyone = np.union1d(holders, known)
-                n, m = (np.zeros(len(everyone) + 1, np.uint32) for _ in range(2))
-                n[np.searchsorted(everyone, holders)] = counts
-                m[np.searchsorted(everyone, known)] = n_known
-                n[-1] = len(witness)  # the last entry is no class
-                tokens = np.concatenate([tokens[~shared][single], witness])
-                rows.append((int(k), np.append(classes[everyone], np.uint64(0)).tobytes(), n.tobytes(), m.tobytes(),
-                             tokens.view(np.uint8).reshape(-1, 8)[:, :_SENT].tobytes()))
-            columns = list(zip(*rows, strict=True)) or [[]] * 5
-            kinds = [pa.int32(), *[pa.binary()] * 4]
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)],
-                                             ["bucket", "classes", "sizes", "known", "ngrams"])
+            nobody = len(classes)  # holds what several classes of these documents share
+            holder = bucket * (nobody + 1) + owner
+            shared, witness = holder[again], bucket[again & new] * (nobody + 1) + nobody
+            single = np.concatenate([holder[~again], witness])
+            order = np.argsort(single, kind="stable")
+            tokens = np.concatenate([ngrams[~again], ngrams[again & new]])[order]
+            pairs = np.unique(np.concatenate([single, shared]))
+            sizes, known = (np.bincount(np.searchsorted(pairs, x), minlength=len(pairs)).astype(np.uint32) for x in (single, shared))
+            of, first_pair = np.unique(pairs // (nobody + 1), return_index=True)
+            ends = np.append(first_pair, len(pairs))
+            sent = np.concatenate([[0], np.cumsum(sizes)])[ends]
+            names = np.append(classes, np.uint64(0))[pairs % (nobody + 1)]
+            packed = np.ascontiguousarray(tokens.view(np.uint8).reshape(-1, 8)[:, :_SENT])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(of.astype(np.int32)), *[words.packed(values, at) for values, at in ((names, ends), (sizes, ends), (known, ends), (packed, sent))]],
+                ["bucket", "classes", "sizes", "known", "ngrams"])
 
     return deal
 

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from petroframe.sources.storage import run_dir
 
@@ -21,3 +22,9 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = run_dir(spark, name)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def stored_order() -> list[Column]:
+    """Columns that sort the rows of a table read from `stored` as they were written."""
+    part = F.regexp_extract("_metadata.file_name", r"part-(\d+)", 1).cast("long")
+    return [part.alias("stored_part"), F.col("_metadata.row_index").alias("stored_row")]

@@ -33,12 +33,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from petroframe.llm.tables import stored
-from petroframe.llm.words import CHUNK_BYTES, text_bytes
+from petroframe.llm.words import CHUNK_BYTES, slices, text_bytes
 
 END = 2
 #: A shard is closed once it has so many ids.
@@ -204,8 +204,8 @@ def encode(texts: pa.Array, spec: str) -> Iterator[tuple[np.ndarray, np.ndarray]
         text = to
 
 
-def write_tokens(docs: DataFrame, tokenizer_file: str, end: int = END, order: Sequence[str] = ("doc_id",)) -> DataFrame:
-    """Encode doc_id and text into shards in ascending order of the columns `order`, and read the table back.
+def write_tokens(docs: DataFrame, tokenizer_file: str, end: int = END, order: Sequence[Column] = ()) -> DataFrame:
+    """Encode doc_id and text into shards in ascending order of `order`, or else of doc_id, and read the table back.
 
     Null texts are empty; each document ends with the id `end`. Nulls come first in the
     order and repeated rows stay. Returns shard, doc_ids, n_tokens and data, one
@@ -227,7 +227,7 @@ def write_tokens(docs: DataFrame, tokenizer_file: str, end: int = END, order: Se
             row = [pa.array([number]), pa.array([doc_ids], pa.list_(pa.int64())), pa.array([size]), pa.array([data])]
             return pa.RecordBatch.from_arrays(row, ["shard", "doc_ids", "n_tokens", "data"])
 
-        for batch in batches:
+        for batch in chain.from_iterable(map(slices, batches)):
             at, keys = 0, batch.column("doc_id").to_pylist()
             for found, counts in encode(batch.column("text"), shared.value):
                 stops = np.cumsum(counts)
@@ -241,7 +241,8 @@ def write_tokens(docs: DataFrame, tokenizer_file: str, end: int = END, order: Se
         if doc_ids:
             yield close()
 
-    ordered = docs.select(*dict.fromkeys(["doc_id", "text", *order])).repartitionByRange(*order).sortWithinPartitions(*order)
+    keyed = docs.select("doc_id", "text", F.struct(*(order or [F.col("doc_id")])).alias("place"))
+    ordered = keyed.repartitionByRange("place").sortWithinPartitions("place")
     return stored(ordered.select("doc_id", "text").mapInArrow(shards, _SHARD), "tokens")
 
 

@@ -109,6 +109,8 @@ class Chunk:
         return self._between(np.minimum(self.lasts + 1, self.starts + size))
 
     def _between(self, stops: np.ndarray) -> np.ndarray:
+        if len(self.data) > CHUNK_BYTES:
+            return mix(_in_pieces(self.data, self.starts, stops))
         sums, down = self._rolling
         return mix((sums[stops] - sums[self.starts]) * down[self.starts])
 
@@ -121,7 +123,31 @@ class Chunk:
         return _between_bounds(values, self.first)
 
 
+def _in_pieces(data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """Weighted byte sums of the words of a long text, a piece of it at a time.
+
+    What a piece needs takes 16 times its size, so that is never held for a whole text.
+    A word that begins in one piece and ends in another is summed up over both.
+    """
+    out = np.zeros(len(starts), np.uint64)
+    up, down = _Powers.of(CHUNK_BYTES)
+    for at in range(0, len(data), CHUNK_BYTES):
+        part = data[at : at + CHUNK_BYTES]
+        sums = np.zeros(len(part) + 1, np.uint64)
+        np.cumsum(_LETTERS[part] * up[: len(part)], out=sums[1:])
+        a, b = np.searchsorted(stops, at, "right"), np.searchsorted(starts, at + len(part))
+        begin, end = starts[a:b] - at, np.minimum(stops[a:b] - at, len(part))
+        inside = np.maximum(begin, 0)
+        found = (sums[end] - sums[inside]) * down[inside]
+        if b > a and begin[0] < 0:
+            found[:1] *= np.uint64(pow(int(_STEP), -int(begin[0]), 1 << 64))
+        out[a:b] += found
+    return out
+
+
 def _between_bounds(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    if len(bounds) == 2:  # one text, perhaps a long one
+        return np.array([values[bounds[0] : bounds[1]].sum()])
     sums = np.zeros(len(values) + 1, np.float64 if values.dtype.kind == "f" else np.int64)
     np.cumsum(values, out=sums[1:])
     return np.diff(sums[bounds])
@@ -137,6 +163,26 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return (np.frombuffer(data, np.uint8) if data else np.zeros(0, np.uint8)), ends
 
 
+def packed(values: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """The raw bytes of `values` between neighbouring `ends`, as one binary value each."""
+    return pa.Array.from_buffers(pa.binary(), len(ends) - 1, [
+        None, pa.py_buffer((ends * (values.nbytes // max(len(values), 1))).astype(np.int32)), pa.py_buffer(np.ascontiguousarray(values))])
+
+
+def slices(batch: pa.RecordBatch, column: str = "text", size: int = 4 * CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
+    """The rows of a batch, some at a time: as many as have `size` bytes of text, at least one.
+
+    What is computed for a text can take many times its size, so steps that need several
+    texts together work on slices and not on whole batches.
+    """
+    ends = text_bytes(batch.column(column))[1]
+    at = 0
+    while at < len(batch):
+        to = max(int(np.searchsorted(ends, ends[at] + size, "right")) - 1, at + 1)
+        yield batch.slice(at, to - at)
+        at = to
+
+
 def chunks(texts: pa.Array, inside: np.ndarray) -> Iterator[tuple[int, Chunk]]:
     """A column's texts, some at a time, with the number of the first one."""
     data, ends = text_bytes(texts)

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from petroframe.llm import mixing
 from petroframe.llm.tables import stored
 from tests.llm.corpus import DOCS, edited, odd_texts, prose
 
@@ -41,10 +42,12 @@ def test_stages(spark, folder):
 
 
 def test_tokens_follow_the_training_order(spark, folder):
-    docs = spark.read.parquet(f"{folder}/documents.parquet").where("doc_id >= 20")
+    docs = spark.read.parquet(f"{folder}/documents.parquet").where("doc_id > 20").withColumn("position", F.lit("x"))
     stages = dict(corpus_pipeline.STAGES)
     mixed = stored(stages["source mixing"](spark, docs, folder), "mixed")
-    planned = [r["doc_id"] for r in mixed.orderBy("position", "doc_id").collect()]
+    assert mixed.columns == docs.columns
+    copies = mixing.curriculum(docs).select("doc_id", "size", F.explode("copies").alias("c")).where("2 * c.words >= size")
+    planned = [r["doc_id"] for r in copies.orderBy("c.position", "doc_id").collect()]
     written = [r["doc_id"] for r in stages["token output"](spark, mixed, folder).orderBy("start").collect()]
     assert written == planned != sorted(planned)
 
