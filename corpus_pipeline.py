@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from petroframe.llm import contamination, mixing, ngrams, tokens, toxicity
 from petroframe.llm.labelled import held_out
 from petroframe.llm.queries import tokenizer_file
-from petroframe.llm.tables import stored, table
+from petroframe.llm.tables import stored, stored_order, table
 
 
 def _without(docs: DataFrame, ids: DataFrame, name: str) -> DataFrame:
@@ -24,37 +24,43 @@ def _without(docs: DataFrame, ids: DataFrame, name: str) -> DataFrame:
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep documents that score below the toxicity threshold."""
+    """Keep documents that score below the toxicity threshold. Null and empty texts are scored too."""
     model = toxicity.fit(docs, table(spark, data_dir, "labels"), ~held_out(F.col("doc_id"), 3, 1))
     return docs.where(toxicity.scorer(model)(docs["text"]) < toxicity.TOXIC)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies, once."""
+    """Keep the document with the smallest id of each group of near copies, once.
+
+    Texts without words have no copies. Of rows that share a doc_id, one with a text stays.
+    """
     groups = stored(ngrams.similar_documents(docs), "near-copies")
     kept = _without(docs, groups.where("component_id != doc_id"), "copies")
     repeated = stored(groups.groupBy("doc_id").count().where("count > 1 and doc_id is not null").select("doc_id"), "repeated-ids")
     if repeated.isEmpty():
         return kept
-    first = F.row_number().over(Window.partitionBy("doc_id").orderBy("text"))
+    first = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc_nulls_last("text")))
     again = kept.join(repeated, "doc_id", "left_semi").select("*", first.alias("_turn")).where("_turn = 1")
     return _without(kept, repeated, "repeated").unionByName(again.drop("_turn"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep documents that hold no more than a trace of benchmark passages."""
+    """Keep documents that hold no more than a trace of benchmark passages. Null texts and ids stay."""
     found = contamination.find_contamination(docs, table(spark, data_dir, "benchmark"))
     return _without(docs, found.where("contaminated"), "contaminated")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Repeat, leave out and order documents as the curriculum asks."""
+    """Repeat, leave out and order documents as the curriculum asks. A null source is one of its own."""
     return mixing.training_order(docs)
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Write the token shards in training order and return where each document lies in them."""
-    return tokens.token_index(tokens.write_tokens(docs, tokenizer_file(), order=mixing.TRAINING_ORDER))
+    """Write the token shards in the order in which `docs` is stored, and return where each document lies in them.
+
+    Null texts are empty documents.
+    """
+    return tokens.token_index(tokens.write_tokens(docs, tokenizer_file(), order=stored_order()))
 
 
 STAGES = [
