@@ -5,8 +5,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from petroframe.llm import contamination, html, language, mixing, ngrams, passages, quality, tokens, toxicity, vectors
+from petroframe.llm import contamination, html, language, mixing, ngrams, passages, quality, substrings, tokens, toxicity, vectors
 from petroframe.llm.tables import table
 
 #: Tokenizer in the folder that the environment variable TOKENIZER_DIR names.
@@ -65,3 +66,10 @@ def page_text_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without passages that repeat earlier ones."""
     return passages.delete_repeats(table(spark, data_dir, "documents"))
+
+
+def repeated_text_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without text that earlier documents have, as a checksum of its words."""
+    left = substrings.delete_repeated_text(table(spark, data_dir, "documents"))
+    kept = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+", " "))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2(kept.cast("binary"), 256).alias("kept_sha256"))

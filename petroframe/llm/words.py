@@ -39,7 +39,8 @@ ALPHANUMERIC = _byte_class([*range(0x30, 0x3A), *range(0x61, 0x7B), *range(0x80,
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[0x41:0x5B] += 32
-_LETTERS = np.random.default_rng(_LETTER_SEED).integers(0, 1 << 64, 256, np.uint64, endpoint=False)[_LOWER]
+_AS_WRITTEN = np.random.default_rng(_LETTER_SEED).integers(0, 1 << 64, 256, np.uint64, endpoint=False)
+_LETTERS = _AS_WRITTEN[_LOWER]
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -71,10 +72,12 @@ class Chunk:
 
     `data` holds the texts' bytes and `ends` where each text begins and ends in
     them. `starts` and `lasts` are the first and last byte of every word, and
-    text `i` owns the words from `first[i]` up to `first[i + 1]`.
+    text `i` owns the words from `first[i]` up to `first[i + 1]`. Hashes take A-Z as
+    lower case unless `fold` is off.
     """
 
-    def __init__(self, data: np.ndarray, ends: np.ndarray, inside: np.ndarray):
+    def __init__(self, data: np.ndarray, ends: np.ndarray, inside: np.ndarray, fold: bool = True):
+        self._letters = _LETTERS if fold else _AS_WRITTEN
         self.data, self.ends = data[ends[0] : ends[-1]], ends - ends[0]
         n = len(self.data)
         word = inside[_LOWER[self.data]]
@@ -91,7 +94,7 @@ class Chunk:
         """Running sum of the weighted bytes, and what undoes the weights. Made once hashes are asked for."""
         up, down = _Powers.of(len(self.data))
         sums = np.zeros(len(self.data) + 1, np.uint64)
-        np.cumsum(_LETTERS[self.data] * up, out=sums[1:])
+        np.cumsum(self._letters[self.data] * up, out=sums[1:])
         return sums, down
 
     @property
@@ -101,7 +104,7 @@ class Chunk:
 
     @property
     def hashes(self) -> np.ndarray:
-        """A hash of each word, A-Z in lower case."""
+        """A hash of each word."""
         return self._between(self.lasts + 1)
 
     def stems(self, size: int) -> np.ndarray:
@@ -110,7 +113,7 @@ class Chunk:
 
     def _between(self, stops: np.ndarray) -> np.ndarray:
         if len(self.data) > CHUNK_BYTES:
-            return mix(_in_pieces(self.data, self.starts, stops))
+            return mix(_in_pieces(self._letters, self.data, self.starts, stops))
         sums, down = self._rolling
         return mix((sums[stops] - sums[self.starts]) * down[self.starts])
 
@@ -123,7 +126,7 @@ class Chunk:
         return _between_bounds(values, self.first)
 
 
-def _in_pieces(data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+def _in_pieces(letters: np.ndarray, data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
     """Weighted byte sums of the words of a long text, a piece of it at a time.
 
     What a piece needs takes 16 times its size, so that is never held for a whole text.
@@ -134,7 +137,7 @@ def _in_pieces(data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.nd
     for at in range(0, len(data), CHUNK_BYTES):
         part = data[at : at + CHUNK_BYTES]
         sums = np.zeros(len(part) + 1, np.uint64)
-        np.cumsum(_LETTERS[part] * up[: len(part)], out=sums[1:])
+        np.cumsum(letters[part] * up[: len(part)], out=sums[1:])
         a, b = np.searchsorted(stops, at, "right"), np.searchsorted(starts, at + len(part))
         begin, end = starts[a:b] - at, np.minimum(stops[a:b] - at, len(part))
         inside = np.maximum(begin, 0)
@@ -183,14 +186,14 @@ def slices(batch: pa.RecordBatch, column: str = "text", size: int = 4 * CHUNK_BY
         at = to
 
 
-def chunks(texts: pa.Array, inside: np.ndarray) -> Iterator[tuple[int, Chunk]]:
+def chunks(texts: pa.Array, inside: np.ndarray, fold: bool = True) -> Iterator[tuple[int, Chunk]]:
     """A column's texts, some at a time, with the number of the first one."""
     data, ends = text_bytes(texts)
     at = 0
     while at < len(texts):
         to = int(np.searchsorted(ends, ends[at] + CHUNK_BYTES, "right")) - 1
         to = min(max(to, at + 1), at + CHUNK_TEXTS, len(texts))
-        yield at, Chunk(data, ends[at : to + 1], inside)
+        yield at, Chunk(data, ends[at : to + 1], inside, fold)
         at = to
 
 
