@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from petroframe.llm import contamination, html, language, mixing, ngrams, passages, quality, substrings, tokens, toxicity, vectors
+from petroframe.llm import contamination, html, language, mixing, ngrams, passages, quality, resampling, substrings, tokens, toxicity, vectors
 from petroframe.llm.tables import table
 
 #: Tokenizer in the folder that the environment variable TOKENIZER_DIR names.
@@ -73,3 +73,8 @@ def repeated_text_job(spark: SparkSession, data_dir: str) -> DataFrame:
     left = substrings.delete_repeated_text(table(spark, data_dir, "documents"))
     kept = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+", " "))
     return left.select("doc_id", "n_words", "n_removed", F.sha2(kept.cast("binary"), 256).alias("kept_sha256"))
+
+
+def resampling_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much every document reads like the benchmark's texts, and a tenth of them drawn by it."""
+    return resampling.resample(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
