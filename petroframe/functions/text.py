@@ -8,7 +8,7 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
-from pyspark.sql.types import StringType
+from pyspark.sql.types import ArrayType, StringType
 
 # Leading or trailing white space, including the no-break space (U+00A0).
 _EDGE_SPACE = r"(?U)^[\s\u00A0]+|[\s\u00A0]+$"
@@ -51,4 +51,19 @@ def canonical_cause(x: Column | str) -> Column:
     Arrow-batched pandas function; callers apply it after reducing rows to
     distinct cause values. Trimming and lower-casing stay JVM-side.
     """
-    return F.lower(F.regexp_replace(nfc(_col(x)), _EDGE_SPACE, ""))
+    return _tidy(nfc(_col(x)))
+
+
+def _tidy(x: Column) -> Column:
+    return F.lower(F.regexp_replace(x, _EDGE_SPACE, ""))
+
+
+@pandas_udf(ArrayType(StringType()))
+def nfc_each(s: pd.Series) -> pd.Series:
+    """Unicode NFC form of every text of an array."""
+    return s.map(lambda texts: [unicodedata.normalize("NFC", t) for t in texts])
+
+
+def canonical_causes(x: Column | str) -> Column:
+    """The distinct causes of an array without NULLs, each as in `canonical_cause`, in code-point order."""
+    return F.array_sort(F.array_distinct(F.transform(nfc_each(_col(x)), _tidy)))

@@ -27,8 +27,8 @@ def line_fit(df: DataFrame, keys: Sequence[str], x: Column, y: Column, intercept
     a group's own origin needs no window: with ``intercept_at_first_x`` the
     intercept is the line's value at the group's smallest x instead of at 0.
     For a least-squares line, 1 - RSS / TSS equals cov(x, y)^2 / (var x var y).
-    With fewer than two distinct x the fit is NULL; r_squared is also NULL
-    when every y is equal.
+    With fewer than two distinct x the fit is NULL. When every y is equal, the
+    slope is exactly 0 and r_squared is NULL.
     """
     # A point counts only when both coordinates are present; the moment
     # aggregates skip NULLs, so rows outside the fit can share the pass.
@@ -51,7 +51,7 @@ def line_fit(df: DataFrame, keys: Sequence[str], x: Column, y: Column, intercept
         *extra,
     )
     fitted = F.col("_x_varies")
-    slope = F.when(fitted, F.col("_cxy") / F.col("_vx"))
+    slope = F.when(fitted, F.when(F.col("_y_varies"), F.col("_cxy") / F.col("_vx")).otherwise(0.0))
     origin = F.col("_x0") if intercept_at_first_x else F.lit(0.0)
     intercept = F.col("_my") - slope * (F.col("_mx") - origin)
     r2 = F.when(fitted & F.col("_y_varies"), F.col("_cxy") * F.col("_cxy") / (F.col("_vx") * F.col("_vy")))

@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from petroframe.plans import exports, fields, incremental, readings, volumes, wells
+from petroframe.plans import exports, fields, incremental, readings, reviews, volumes, wells
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -75,6 +75,17 @@ JOBS: dict[str, Job] = {
     "readings_monthly_summary": readings.readings_monthly_summary_job,
     "field_decline_fit": fields.field_decline_fit_job,
     "well_water_cut_trend": fields.well_water_cut_trend_job,
+    "restatement_history": reviews.restatement_history_job,
+    "outage_episodes": reviews.outage_episodes_job,
+    "allocate_field_production": reviews.allocate_field_production_job,
+    "workover_payback": reviews.workover_payback_job,
+    "economic_life": reviews.economic_life_job,
+    "well_payout": reviews.well_payout_job,
+    "fill_report_gaps": reviews.fill_report_gaps_job,
+    "decline_regimes": reviews.decline_regimes_job,
+    "hyperbolic_decline_fit": reviews.hyperbolic_decline_fit_job,
+    "outlying_readings": readings.outlying_readings_job,
+    "production_change_drivers": readings.production_change_drivers_job,
     "merge_daily_corrections": incremental.merge_daily_corrections_job,
     "refresh_monthly_summary": incremental.refresh_monthly_summary_job,
 }

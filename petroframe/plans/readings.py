@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from petroframe.operators import derive, monthly
+from petroframe.operators import derive, drivers, monthly, outliers
 from petroframe.sources import tables
 
 
@@ -28,3 +28,13 @@ def readings_monthly_summary_job(spark: SparkSession, data_dir: str) -> DataFram
     """
     readings = tables.field_readings(spark, data_dir).dropDuplicates()
     return monthly.monthly_summary(derive.derive_daily(readings), keys=("field",))
+
+
+def outlying_readings_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings far off the field's own readings of the two weeks around them."""
+    return outliers.outlying_readings(tables.field_readings(spark, data_dir))
+
+
+def production_change_drivers_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each field's monthly change in net oil, split into potential, downtime and water cut."""
+    return drivers.production_change_drivers(tables.field_readings(spark, data_dir))

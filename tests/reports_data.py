@@ -15,7 +15,7 @@ def report(rid, day, well, arrive, hour=6, field="F1", net=100.0, opex=2000.0, c
            gross=125.0, wc=20.0):
     gas = net * 0.5 if net is not None else None
     return (rid, day, field, well, "B1", "OP1", gross, wc, net, gas, 500.0, opex, capex,
-            (opex / net if net and net > 0 else 0.0), hours, cause, None, ts(arrive, hour))
+            (opex / net if opex and net and net > 0 else 0.0), hours, cause, None, ts(arrive, hour))
 
 
 def made_up_reports():
