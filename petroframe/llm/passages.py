@@ -4,8 +4,9 @@ Copied passages rarely start or end with a line, so running text is compared: ev
 stretch of `SPAN` words is hashed, and of every `WINDOW` neighbouring hashes the lowest
 is a fingerprint. Two texts that share `SPAN + WINDOW - 1` words in a row are therefore
 sure to share a fingerprint. Around fingerprints that occur more than once, every
-passage of that length is hashed and compared with all others. Each one that an
-earlier place has is deleted, so longer repeats go as a whole; first occurrences stay.
+passage of that length is hashed. Each one that an earlier document has is deleted, and so
+is one that starts after the end of the same passage in its own text. Longer repeats thus
+go as a whole, and first occurrences stay.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from petroframe.llm import words
+from petroframe.llm.row_filter import possible_partner
 from petroframe.llm.tables import stored
 
 SPAN = 26
@@ -26,7 +28,9 @@ WINDOW = 25
 LEAST_WORDS = SPAN + WINDOW - 1
 
 _MARKS = "row long, at int, mark long"
-_PASSAGES = "doc_id long, row long, at int, passage long"
+#: A passage begins at word `at` of one of the texts that share a doc_id, told apart by `copy`, whose lower half is 0.
+_PASSAGES = "doc long, copy long, at int, passage long, again boolean"
+_TEXT_BITS = -1 << 32
 
 
 def _sliding(values: np.ndarray, width: int, best: np.ufunc) -> np.ndarray:
@@ -68,22 +72,41 @@ def _mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _hash_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Place and hash of all passages of `LEAST_WORDS` words that hold a fingerprint listed in `places`."""
+    """Place and hash of all passages of `LEAST_WORDS` words that hold a fingerprint listed in `places`.
+
+    Fingerprints that no other text has are listed as -1 - place. Of passages with only
+    such ones, those that repeat their own text are enough.
+    """
     for batch in batches:
         places = batch.column("places")
         for first, chunk in words.chunks(batch.column("text"), words.SPACED):
             hashes = words.runs(chunk.hashes, LEAST_WORDS)
-            wanted = np.zeros(len(hashes), bool)
+            wanted, elsewhere = np.zeros(len(hashes), bool), np.zeros(len(hashes), bool)
             for k, (a, b) in enumerate(zip(chunk.first[:-1], chunk.first[1:], strict=True)):
-                begins = (a + places[first + k].values.to_numpy()[:, None] - np.arange(WINDOW)).ravel()
-                wanted[begins[(begins >= a) & (begins <= b - LEAST_WORDS)]] = True
+                listed = places[first + k].values.to_numpy()
+                for flags, at in ((wanted, np.where(listed < 0, -1 - listed, listed)), (elsewhere, listed[listed >= 0])):
+                    begins = (a + at[:, None] - np.arange(WINDOW)).ravel()
+                    flags[begins[(begins >= a) & (begins <= b - LEAST_WORDS)]] = True
             found = np.flatnonzero(wanted)
             text = np.searchsorted(chunk.first, found, "right") - 1
-            who = pa.array(first + text)
+            at, again = found - chunk.first[text], _own_repeats(text, hashes[found], found)
+            keep = again | elsewhere[found]
+            who = pa.array(first + text[keep])
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").cast(pa.int64()).take(who), batch.column("row").take(who),
-                 pa.array((found - chunk.first[text]).astype(np.int32)), pa.array(hashes[found].view(np.int64))],
-                ["doc_id", "row", "at", "passage"])
+                [batch.column("doc").take(who), batch.column("copy").take(who), pa.array(at[keep].astype(np.int32)),
+                 pa.array(hashes[found][keep].view(np.int64)), pa.array(again[keep])],
+                ["doc", "copy", "at", "passage", "again"])
+
+
+def _own_repeats(text: np.ndarray, passage: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Which passages start after the end of the first equal one in their text."""
+    order = np.lexsort((at, passage, text))
+    first = np.ones(len(order), bool)
+    first[1:] = (text[order[1:]] != text[order[:-1]]) | (passage[order[1:]] != passage[order[:-1]])
+    run = np.cumsum(first) - 1
+    out = np.zeros(len(order), bool)
+    out[order] = at[order] >= at[order[first]][run] + LEAST_WORDS
+    return out
 
 
 def _cut(text: str, begins: list[int]) -> tuple[str, int]:
@@ -103,29 +126,36 @@ def _cut(text: str, begins: list[int]) -> tuple[str, int]:
 
 
 def _repeats(docs: DataFrame) -> DataFrame:
-    """For each row with repeated passages, the words where these begin."""
+    """For each text with repeated passages, the words where these begin."""
     marks = stored(docs.select("row", "text").mapInArrow(_mark, _MARKS), "passage-marks")
-    common = stored(marks.groupBy("mark").count().where("count > 1").select("mark"), "passage-common")
-    places = marks.join(common, "mark", "left_semi").groupBy("row").agg(F.collect_set("at").alias("places"))
-    texts = docs.join(stored(places, "passage-places"), "row").select("doc_id", "row", "text", "places")
+    counts = marks.groupBy("mark").agg(F.count("*").alias("times"), (F.min("row") < F.max("row")).alias("elsewhere"))
+    common = stored(counts.where("times > 1").select("mark", "elsewhere"), "passage-common")
+    listed = F.when(F.col("elsewhere"), F.col("at")).otherwise(-1 - F.col("at"))
+    places = marks.join(common, "mark").groupBy("row").agg(F.collect_set(listed).alias("places"))
+    places = stored(places, "passage-places")
+    texts = docs.where(possible_partner(places, "row")(F.col("row"))).join(places, "row").select("doc", "copy", "text", "places")
     passages = stored(texts.mapInArrow(_hash_passages, _PASSAGES), "passages")
-    origin = F.min(F.struct("doc_id", "row", "at")).alias("origin")
-    first = passages.groupBy("passage").agg(origin, F.count("*").alias("times")).where("times > 1")
+    placed = passages.select("doc", F.col("copy").bitwiseOR(F.col("at")).alias("place"), "passage", "again")
+    own, compared = placed.where("again"), placed.where("not again").drop("again")
+    ends = compared.groupBy("passage").agg(F.min("doc").alias("first"), F.max("doc").alias("last"))
     # Written first, so that Spark can split the join where one passage is very common.
-    first = stored(first.select("passage", F.col("origin.row").alias("from_row"), F.col("origin.at").alias("from_at")), "passage-origins")
-    later = passages.drop("doc_id").join(first, "passage").where("row != from_row or at != from_at")
-    return stored(later.groupBy("row").agg(F.collect_set("at").alias("begins")), "passage-repeats")
+    shared = stored(ends.where("first < last").select("passage", "first"), "passage-origins")
+    later = compared.join(shared, "passage").where("doc > first").select("doc", "place")
+    begins = F.collect_set(F.col("place").bitwiseAND(~_TEXT_BITS).cast("int")).alias("begins")
+    both = later.union(own.select("doc", "place"))
+    return stored(both.groupBy("doc", F.col("place").bitwiseAND(_TEXT_BITS).alias("copy")).agg(begins), "passage-repeats")
 
 
 def delete_repeats(docs: DataFrame) -> DataFrame:
     """Delete passages of `LEAST_WORDS` words or more that an earlier place already has.
 
-    Takes doc_id and text; documents come in the order of their ids. Returns one row per
-    input row: doc_id, the text that is left, n_words of the original and n_removed.
-    Null texts stay null and null ids come first. Rows that are equal in both columns are
-    one document, so they keep or lose the same passages.
+    Takes doc_id and text; documents come in the order of their ids, null first. Returns one
+    row per input row: doc_id, the text that is left, n_words of the original and n_removed.
+    Null texts stay null. Rows that share a doc_id are no earlier documents to each other.
     """
-    docs = docs.select("doc_id", "text").withColumn("row", F.xxhash64("doc_id", "text"))
+    row = F.xxhash64("doc_id", "text")
+    docs = docs.select("doc_id", "text", row.alias("row"), row.bitwiseAND(_TEXT_BITS).alias("copy"),
+                       F.coalesce("doc_id", F.lit(-(1 << 63))).cast("long").alias("doc"))
 
     @F.arrow_udf("text string, n_words long, n_removed long")
     def left_over(texts: pa.Array, begins: pa.Array) -> pa.Array:
@@ -137,5 +167,10 @@ def delete_repeats(docs: DataFrame) -> DataFrame:
         fields = [pa.array(out, pa.string()), pa.array(np.concatenate([np.zeros(0, np.int64), *counts])), pa.array(removed)]
         return pa.StructArray.from_arrays(fields, ["text", "n_words", "n_removed"])
 
-    joined = docs.join(_repeats(docs), "row", "left").select("doc_id", left_over("text", "begins").alias("left"))
+    repeats = _repeats(docs)
+    known = docs.withColumn("known", possible_partner(repeats, "copy")(F.col("copy")))
+    # Only texts that may lose something are shuffled.
+    whole = known.where("not known").select("doc_id", "text", F.lit(None).cast("array<int>").alias("begins"))
+    joined = known.where("known").join(repeats, ["doc", "copy"], "left").select("doc_id", "text", "begins").union(whole)
+    joined = joined.select("doc_id", left_over("text", "begins").alias("left"))
     return joined.select("doc_id", "left.text", "left.n_words", "left.n_removed")
