@@ -3,9 +3,12 @@
 Markup is stripped so that every block of a page becomes one line, and elements
 that never hold the article are left out. A line weighs as much as it has text
 outside links, less the text in links, and weights are summed over a sliding window
-of lines. The article begins where the sum first surges above zero and ends where it
-last dives below; everything between the two is kept. Menus around the article are
-mostly links, so they lie outside.
+of lines. The text surges where such a sum first exceeds a share of the page's usual
+sum, and dives where one last does; everything between the two is kept. Menus are
+mostly links and notices are short, so both lie outside.
+
+Where the text that surges is inside an article element, that element tells exactly
+where it begins and ends.
 """
 
 from __future__ import annotations
@@ -14,6 +17,7 @@ import html
 import re
 from collections import defaultdict
 from itertools import accumulate
+from statistics import median
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -21,19 +25,25 @@ from pyspark.sql import functions as F
 
 #: Lines summed at a time.
 WINDOW = 3
-
-_TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][\w:-]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""", re.S)
+#: Part of the page's median sum from which text surges.
+SURGE = 0.25
+#: An article element is kept if it has this part of the text of the page's largest one.
+ALSO_ARTICLE = 0.25
+
+# Every quantifier is possessive and a tag may end with the page, so broken tags are read once.
+_TAG = re.compile(
+    r"""<!--(?:.*?-->|.*+)|<[!?][^>]*+(?:>|\Z)|<(/?)([a-zA-Z][\w:-]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+)(?:>|\Z)""", re.S)
 _TARGET = re.compile(r"\bhref\s*=", re.I)
 _COPYRIGHT = re.compile(r"©|copyright\s+(?:©|\d{4})|(?:copyright\s+)?\(c\)\s*\d{4}", re.I)
-_NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
+_NAMES = re.compile(r"""\b(?:class|id|role)\s*+=\s*+(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 
 #: Elements whose content is not text of the page.
-RAW = frozenset("script style noscript template svg math head title iframe object canvas textarea select".split())
+RAW = frozenset("script style noscript template svg head title iframe object canvas textarea select".split())
 #: Elements that hold menus, headers, footers, sidebars or forms.
 AROUND = frozenset("nav header footer aside form menu dialog button".split())
 #: Whole class names, ids and roles that mark such a part.
 MARKS = frozenset(
-    "ad ads advert advertisement adverts advertising banner breadcrumb breadcrumbs comment comments complementary "
+    "ad ads alert alerts advert advertisement adverts advertising banner breadcrumb breadcrumbs comment comments complementary "
     "consent contentinfo cookie cookies disqus footer header login masthead menu modal nav navbar navigation "
     "newsletter notice notices pagination popup promo promotion related replies search share sharing sidebar signup "
     "social sponsor sponsored subscribe toolbar widget "
@@ -46,16 +56,13 @@ BOXES = frozenset("div section ul ol dl table p span figure details center field
 ARTICLE = frozenset(("article", "main"))
 #: Elements inside a line of text. Any other element starts a new block.
 INLINE = frozenset(
-    "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp "
+    "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark math mi mn mo mrow msup msub mtext q rp rt ruby s samp "
     "small span strike strong sub sup time tt u var wbr".split()
 )
 
 
-def _dropped(name: str, attributes: str, holds_article: bool) -> bool:
-    if name in RAW or (name in AROUND and name != "form"):
-        return True
-    if holds_article:  # some sites wrap whole pages in a form
-        return False
+def _is_marked(name: str, attributes: str) -> bool:
+    """Whether an element is a form, or a box whose class, id or role says that it is no part of the article."""
     return name == "form" or name in BOXES and any(MARKS.intersection(v.lower().split()) for m in _NAMES.finditer(attributes) for v in m.groups() if v)
 
 
@@ -63,6 +70,8 @@ def _tags(page: str) -> list[re.Match[str]]:
     """The page's tags and comments in order, without what only looks like tags in scripts and the like."""
     tags, at, unclosed = [], 0, set()
     while tag := _TAG.search(page, at):
+        if tag[2] and not tag[0].endswith(">"):  # the page ends inside it, so it is text
+            break
         tags.append(tag)
         at, name = tag.end(), (tag[2] or "").lower()
         if name in RAW and not tag[1] and name not in unclosed:
@@ -89,21 +98,46 @@ def _joined(parts: list[str]) -> str:
     return " ".join(html.unescape("".join(parts)).split())
 
 
-def _lines(page: str) -> list[tuple[str, int]]:
-    """The page's blocks in order, without what is dropped, and the weight of each.
+def _dropped(names: list[str], tags: list[re.Match[str]], closing: list[int]) -> list[bool]:
+    """For each tag whether it opens an element that is left out with all it holds.
 
-    Links in an article or main element weigh like other text. Copyright lines outside weigh nothing.
+    What is never closed loses only its tag. Marks on a box around the page's only articles
+    speak of its layout, and a header inside an article has its title.
+    """
+    marked = [bool(end) and _is_marked(name, tag[3]) for name, tag, end in zip(names, tags, closing, strict=True)]
+    opens = [name in ARTICLE and not tag[1] for name, tag in zip(names, tags, strict=True)]
+    outside, marked_end = False, 0
+    for i, end in enumerate(closing):
+        outside |= opens[i] and i >= marked_end
+        marked_end = max(marked_end, end if marked[i] else 0)
+    articles, out, article_end = [0, *accumulate(opens)], [], 0
+    for i, (name, end) in enumerate(zip(names, closing, strict=True)):
+        if opens[i]:
+            article_end = max(article_end, end or len(tags))
+        holds_article = bool(end) and articles[end] > articles[i]
+        around = name in AROUND and name != "form" and not (name == "header" and i < article_end)
+        out.append(bool(end) and (name in RAW or around or marked[i] and (outside or not holds_article)))
+    return out
+
+
+def _lines(page: str) -> list[tuple[str, int, int]]:
+    """The page's blocks in order, without what is dropped: text, weight, and the article element it is in, or 0.
+
+    That is the outermost article or main element, as titles can stand between the two. Links
+    inside weigh like other text. Copyright lines outside weigh nothing.
     """
     tags = _tags(page)
     names = [(tag[2] or "").lower() for tag in tags]
     closing = _closing(names, tags)
-    articles = [0, *accumulate(name in ARTICLE and not tag[1] for name, tag in zip(names, tags, strict=True))]
+    dropped = _dropped(names, tags, closing)
     lines, text, links = [], [], []
-    at, i, article_end, link_end = 0, 0, 0, 0
+    at, i, link_end = 0, 0, 0
+    article, article_end = 0, -1
 
     def end_line() -> None:
         if line := _joined(text):
-            lines.append((line, 0 if i > article_end and _COPYRIGHT.match(line) else len(line) - 2 * len(_joined(links))))
+            within = article if i <= article_end else 0
+            lines.append((line, 0 if not within and _COPYRIGHT.match(line) else len(line) - 2 * len(_joined(links)), within))
         text.clear()
         links.clear()
 
@@ -117,12 +151,11 @@ def _lines(page: str) -> list[tuple[str, int]]:
             end_line()
         elif name == "br":
             text.append(" ")
-        if name in ARTICLE and not tag[1]:
-            article_end = max(article_end, end or len(tags))
+        if name in ARTICLE and not tag[1] and i > article_end:
+            article, article_end = i + 1, end or len(tags)
         elif name == "a" and _TARGET.search(tag[3]):
             link_end = max(link_end, end)
-        # What is never closed loses only its tag.
-        if end and _dropped(name, tag[3], articles[end] > articles[i]):
+        if dropped[i]:
             if name not in RAW:  # the text around those goes on
                 end_line()
             i, at = end, tags[end].end()
@@ -138,13 +171,22 @@ def main_text(page: str | None) -> str:
     A page of nothing but links has no surge and is kept whole.
     """
     lines = _lines(page or "")
-    weights = [weight for _, weight in lines]
+    weights = [weight for _, weight, _ in lines]
+    sums = [sum(weights[i : i + WINDOW]) for i in range(max(1, len(lines) - WINDOW + 1))]
+    surge = SURGE * median([s for s in sums if s > 0] or [0])
+    articles: dict[int, int] = defaultdict(int)
+    for _, weight, within in lines:
+        articles[within] += weight
+    articles.pop(0, None)
+    largest = max(articles.values(), default=0)
+    if largest > 0 and largest >= surge:
+        return "\n\n".join(line for line, _, within in lines if within and articles[within] >= ALSO_ARTICLE * largest)
     inside = [
-        k for i in range(max(1, len(lines) - WINDOW + 1)) if sum(weights[i : i + WINDOW]) > 0
+        k for i, total in enumerate(sums) if total > 0 and total >= surge
         for k in range(i, min(i + WINDOW, len(lines))) if weights[k] > 0
     ]
     kept = lines[inside[0] : max(inside) + 1] if inside else lines
-    return "\n\n".join(line for line, _ in kept)
+    return "\n\n".join(line for line, _, _ in kept)
 
 
 def extract(pages: Column) -> Column:
