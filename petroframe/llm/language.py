@@ -129,18 +129,18 @@ def _sum_bundles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def fit(docs: DataFrame, learn_from: Column) -> Profiles:
     """Bundle a bounded sample of texts with a known language into one prototype for each.
 
-    Batches send one vector per language to the driver.
+    Vectors are summed by Spark, number by number, and the driver gets one for each language.
     """
     known = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull() & learn_from).select("doc_id", "lang", "text")
-    totals: dict[str, np.ndarray] = {}
-    rows: dict[str, int] = {}
-    for r in fit_sample(known).mapInArrow(_sum_bundles, "lang string, n long, total array<double>").toLocalIterator():
-        totals[r["lang"]] = totals.get(r["lang"], 0) + np.array(r["total"])
-        rows[r["lang"]] = rows.get(r["lang"], 0) + r["n"]
-    names = sorted(totals)
+    bundled = fit_sample(known).mapInArrow(_sum_bundles, "lang string, n long, total array<double>")
+    numbers = bundled.select("lang", "n", F.posexplode("total").alias("place", "part")).groupBy("lang", "place").agg(
+        F.sum("n").alias("n"), F.sum("part").alias("part"))
+    means = F.transform(F.array_sort(F.collect_list(F.struct("place", (F.col("part") / F.col("n")).alias("mean")))), lambda x: x["mean"])
+    rows = numbers.groupBy("lang").agg(means.alias("means")).orderBy("lang").collect()
+    names = [row["lang"] for row in rows]
     if not names:
         return Profiles([], np.zeros(SIZE, np.float32), np.zeros((0, SIZE), np.float32))
-    means = np.array([totals[n] / rows[n] for n in names])
+    means = np.array([row["means"] for row in rows])
     centre = means.mean(0) if len(names) > 1 else np.zeros(SIZE)
     away = means - centre
     away /= np.maximum(np.linalg.norm(away, axis=1, keepdims=True), 1e-9)
@@ -159,7 +159,11 @@ def predictor(profiles: Profiles) -> Callable[[Column], Column]:
 
 
 def identify_documents(docs: DataFrame) -> DataFrame:
-    """Predict every document's language with profiles that never saw a fifth of them."""
+    """Predict every document's language with profiles that never saw a fifth of them.
+
+    Returns one row per input row: doc_id, held_out, lang_pred and score. Null texts and texts
+    without letters are `UNKNOWN` with score 0. Rows with a null lang are not learnt from.
+    """
     left_out = held_out(F.col("doc_id"), 5, 0)
     language = predictor(fit(docs, ~left_out))
     found = docs.select("doc_id", left_out.alias("held_out"), language(F.col("text")).alias("found"))
