@@ -1,21 +1,18 @@
 """Batch-by-batch maintenance of the well-day table and the monthly summary.
 
-Daily reports arrive in batches, one per UTC calendar day of ``reported_at``. Each
-day is merged and recorded as a batch of its own in a :class:`WellDayStore`. Many days
-can share one Spark job: the rows of a well-day are put in arrival order, so each
-batch replaces what the batches before it left. A day that has grown since it was
-merged is merged again, so reports that land late on the same day are not lost.
+Daily reports arrive in batches, one per UTC calendar day of ``reported_at``. Many days
+can share one Spark job and still count as batches of their own: the monthly table gets
+a version for each day that touches a well-month.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from petroframe.operators.maintained import monthly_summary_aggregate
+from petroframe.operators.month_sums import summary_from_sums
 from petroframe.operators.quality import utc_day
 from petroframe.sources import storage, tables
-from petroframe.sources.welldays import WellDayStore
+from petroframe.sources.welldays import WellDays
 
 
 def arrival_day(ts: str = "reported_at") -> Column:
@@ -23,32 +20,15 @@ def arrival_day(ts: str = "reported_at") -> Column:
     return utc_day(ts).cast("string")
 
 
-def pending_days(store: WellDayStore, reports: DataFrame) -> list[str]:
-    """Arrival days in ``reports`` that are not merged yet, or have more rows than when they were.
-
-    Only days reach the Spark driver; their number is bounded by the calendar.
-    """
-    arrived = reports.groupBy(arrival_day().alias("batch")).agg(F.count("*").alias("rows"))
-    open_days = arrived.join(store.batches(), "batch", "left").where("received is null or rows > received")
-    return sorted(r[0] for r in open_days.select("batch").collect())
-
-
-def merge_in_batches(store: WellDayStore, reports: DataFrame, days_per_commit: int | None = None) -> WellDayStore:
-    """Merge the pending days of ``reports`` in arrival order, all in one commit or some days at a time."""
-    days = pending_days(store, reports)
-    step = days_per_commit or max(len(days), 1)
-    for at in range(0, len(days), step):
-        store.apply(reports.where(arrival_day().isin(days[at : at + step])), arrival_day())
-    return store
-
-
 def merge_daily_corrections_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the daily reports into a new well-day table, a batch per arrival day."""
-    store = WellDayStore(spark, storage.run_dir(spark, "well_days"))
-    return merge_in_batches(store, tables.daily_reports(spark, data_dir)).rows()
+    table = WellDays(spark, storage.run_dir(spark, "well_days"))
+    table.add(tables.daily_reports(spark, data_dir), arrival_day())
+    return table.rows()
 
 
 def refresh_monthly_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a stored monthly summary current as batches of reports arrive."""
-    store = WellDayStore(spark, storage.run_dir(spark, "monthly_refresh"), [monthly_summary_aggregate("monthly")])
-    return merge_in_batches(store, tables.daily_reports(spark, data_dir)).aggregate("monthly")
+    table = WellDays(spark, storage.run_dir(spark, "monthly_refresh"), monthly=True)
+    table.add(tables.daily_reports(spark, data_dir), arrival_day())
+    return summary_from_sums(table.months())

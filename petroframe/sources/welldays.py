@@ -1,183 +1,78 @@
-"""A well-day table kept current by merging batches of daily reports.
+"""Daily reports as they arrive, and the monthly sums that follow them.
 
-A report replaces the stored version of its (well, date) only when it is newer: a
-later ``reported_at``, then a greater ``report_id``. The table is a log of changes.
-A commit adds the reports that it accepts, each with the version it replaced, and for
-every declared aggregate the differences they make. Nothing is ever rewritten, so a
-commit costs as much as it changes, not as much as the history it touches.
+Two plain Parquet tables under one folder, both partitioned by production month::
 
-Layout under the store's root folder::
+    reports/month=.../    every report received
+    months/month=.../     a version of a well-month's sums for each batch that touched it
 
-    changes/date=.../commit=.../      accepted reports, their batch and what they replaced
-    aggregates/<name>/commit=.../     differences per key and batch
-    commits/<commit>/                 the batches of a finished commit and how many rows each had
-
-Readers take the newest version per well-day, and sum the differences, over finished
-commits only. They see all of a commit or nothing, also while one is being written. A
-run that stops halfway leaves files that no reader looks at; the next run merges the
-same batches under a new name. ``fold_into`` starts a compact copy of a long log.
+Files are only ever added. Readers take the newest report of a well-day and the newest
+version of a well-month, so corrections replace what they correct and copies change
+nothing. The stored reports are also the record of what was merged: a run that stopped
+is simply repeated, and adds what is missing.
 """
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
-
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType, LongType, StringType, StructType
+from pyspark.sql.types import StringType, StructType
 
-from petroframe.operators.current import current_reports, newest_first
+from petroframe.operators.current import current_reports
+from petroframe.operators.month_sums import month_sums, newest_sums, sums_schema
+from petroframe.operators.monthly import month_text
 from petroframe.sources.schemas import DAILY_REPORTS
 
-# Exact sums of 2-dp measures in differences and totals.
-SUM_TYPE = DecimalType(28, 2)
-
-
-@dataclass(frozen=True)
-class Aggregate:
-    """Totals maintained from the differences that commits make.
-
-    ``keys`` maps output key names to expressions over a report (a struct column).
-    ``counts`` and ``sums`` name additive components: a count is 1 when its condition
-    holds, a sum is the exact decimal value (NULL counts as 0). ``finish`` turns the
-    totals per key into the published columns.
-    """
-
-    name: str
-    keys: dict[str, Callable[[Column], Column]]
-    counts: dict[str, Callable[[Column], Column]]
-    sums: dict[str, Callable[[Column], Column]]
-    finish: Callable[[DataFrame], DataFrame]
-
-
-def _hadoop_path(spark: SparkSession, path: str):
-    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
 
 def exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _hadoop_path(spark, path)
-    return bool(fs.exists(p))
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
 
 
-class WellDayStore:
-    """Current well-day reports under ``root``, with maintained aggregates."""
+class WellDays:
+    """Reports under ``root``. With ``monthly``, each batch also brings the monthly sums up to date."""
 
-    def __init__(self, spark: SparkSession, root: str, aggregates: Sequence[Aggregate] = ()):
+    def __init__(self, spark: SparkSession, root: str, monthly: bool = False):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.aggregates = {a.name: a for a in aggregates}
-        self.columns = DAILY_REPORTS.fieldNames()
-        self._changes = (
-            StructType(list(DAILY_REPORTS.fields)).add("batch", StringType()).add("replaced", DAILY_REPORTS)
-            .add("commit", StringType())
-        )
-
-    # ---- reading -----------------------------------------------------
-    def commits(self) -> list[str]:
-        """Names of the finished commits, in order."""
-        fs, p = _hadoop_path(self.spark, f"{self.root}/commits")
-        if not fs.exists(p):
-            return []
-        names = [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
-        return sorted(n for n in names if exists(self.spark, f"{self.root}/commits/{n}/_SUCCESS"))
-
-    def _read(self, folder: str, schema: StructType, only: str | None = None) -> DataFrame:
-        """Rows of finished commits, or of the commit ``only``."""
-        path = f"{self.root}/{folder}"
-        commits = [only] if only else self.commits()
-        if not commits or not exists(self.spark, path):
+        self.monthly = monthly
+
+    def _read(self, name: str, schema: StructType) -> DataFrame:
+        path = f"{self.root}/{name}"
+        if not exists(self.spark, path):
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(path).where(F.col("commit").isin(commits))
+        return self.spark.read.schema(schema).parquet(path)
 
-    def changes(self) -> DataFrame:
-        """Every accepted report with its batch and the version it replaced, if any."""
-        return self._read("changes", self._changes).select(*self.columns, "batch", "replaced")
+    def received(self) -> DataFrame:
+        """Every stored report and its production month."""
+        return self._read("reports", StructType(list(DAILY_REPORTS.fields)).add("month", StringType()))
 
     def rows(self) -> DataFrame:
-        """The current well-day rows, all report columns in their declared order."""
-        return current_reports(self.changes().select(*self.columns))
-
-    def batches(self) -> DataFrame:
-        """Merged batches and the number of rows each had when it was last merged."""
-        schema = StructType().add("batch", StringType()).add("received", LongType())
-        paths = [f"{self.root}/commits/{n}" for n in self.commits()]
-        found = self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
-        return found.groupBy("batch").agg(F.max("received").alias("received"))
-
-    def _difference_schema(self, agg: Aggregate) -> StructType:
-        out = StructType()
-        for key in agg.keys:
-            out = out.add(key, StringType())
-        for name in agg.counts:
-            out = out.add(name, LongType())
-        for name in agg.sums:
-            out = out.add(name, SUM_TYPE)
-        return out.add("batch", StringType()).add("commit", StringType())
-
-    def aggregate(self, name: str, up_to: str | None = None) -> DataFrame:
-        """The published columns of a maintained aggregate, now or as they were after the batch ``up_to``."""
-        agg = self.aggregates[name]
-        differences = self._read(f"aggregates/{name}", self._difference_schema(agg))
-        if up_to is not None:
-            differences = differences.where(F.col("batch") <= up_to)
-        totals = differences.groupBy(*agg.keys).agg(
-            *[F.sum(c).alias(c) for c in agg.counts], *[F.sum(c).cast(SUM_TYPE).alias(c) for c in agg.sums])
-        return agg.finish(totals.where(F.col(next(iter(agg.counts))) > 0))
-
-    # ---- merging -----------------------------------------------------
-    def _accepted(self, reports: DataFrame) -> DataFrame:
-        """Reports that are newer than all before them, each with the version it replaces.
-
-        Batches count in the order of their names, after what is stored. Each batch first
-        keeps one report per well-day, before rows are shuffled, so copies never pile up.
-        """
-        newest = Window.partitionBy("well", "date", "batch").orderBy(*newest_first())
-        offered = reports.withColumn("_n", F.row_number().over(newest)).where("_n = 1").drop("_n")
-        # Distinct report dates are bounded by the calendar; naming them skips all other dates.
-        dates = [r[0] for r in reports.select("date").distinct().collect()]
-        stored = current_reports(self.changes().where(F.col("date").isin(dates)).select(*self.columns))
-        version = F.struct("reported_at", "report_id", F.struct(*self.columns).alias("row"))
-        before = Window.partitionBy("well", "date").orderBy(F.col("batch").asc_nulls_first())
-        both = stored.withColumn("batch", F.lit(None).cast("string")).unionByName(offered)
-        both = both.withColumn("_before", F.max(version).over(before.rowsBetween(Window.unboundedPreceding, -1)))
-        newer = F.struct("reported_at", "report_id") > F.struct("_before.reported_at", "_before.report_id")
-        return both.where(F.col("batch").isNotNull() & (F.col("_before").isNull() | newer)).select(
-            *self.columns, "batch", F.col("_before.row").alias("replaced"))
-
-    def _differences(self, agg: Aggregate, changes: DataFrame) -> DataFrame:
-        new, old = F.struct(*self.columns), F.col("replaced")
-
-        def side(row: Column, sign: int) -> list[Column]:
-            counts = [F.when(cond(row), sign).otherwise(0).cast("long").alias(c) for c, cond in agg.counts.items()]
-            sums = [(F.coalesce(value(row).cast(SUM_TYPE), F.lit(0)) * sign).cast(SUM_TYPE).alias(c) for c, value in agg.sums.items()]
-            return [*[key(row).alias(k) for k, key in agg.keys.items()], *counts, *sums, F.col("batch")]
-
-        both = changes.select(*side(new, 1)).union(changes.where(old.isNotNull()).select(*side(old, -1)))
-        return both.groupBy(*agg.keys, "batch").agg(
-            *[F.sum(c).alias(c) for c in agg.counts], *[F.sum(c).cast(SUM_TYPE).alias(c) for c in agg.sums])
-
-    def apply(self, reports: DataFrame, batch: Column | str) -> None:
-        """Merge reports as one commit. ``batch`` names the batch that each row belongs to.
-
-        Merging rows again changes nothing, because equal versions are not accepted.
+        """The current report of each well-day."""
+        return current_reports(self.received().drop("month"))
+
+    def months(self, up_to: str | None = None) -> DataFrame:
+        """The sums of each well-month, now or as they were after the batch ``up_to``."""
+        sums = self._read("months", sums_schema())
+        return newest_sums(sums if up_to is None else sums.where(F.col("batch") <= up_to))
+
+    def add(self, reports: DataFrame, batch: Column | str) -> None:
+        """Store the reports that are not stored yet.
+
+        ``batch`` names the batch of each row; batches count in the order of their names.
+        Sums are written before the reports. A run that stops between the two finds its
+        reports missing next time and writes the same sums again.
         """
-        commit = f"{len(self.commits()):09d}-{uuid.uuid4().hex}"
-        reports = reports.select(*self.columns, (F.lit(batch) if isinstance(batch, str) else batch).alias("batch"))
-        accepted = self._accepted(reports).withColumn("commit", F.lit(commit))
-        # Rebalancing gives each date few files and splits large ones.
-        accepted.hint("rebalance", "date").write.mode("append").partitionBy("date", "commit").parquet(f"{self.root}/changes")
-        changes = self._read("changes", self._changes, commit)
-        for name, agg in self.aggregates.items():
-            self._differences(agg, changes).write.parquet(f"{self.root}/aggregates/{name}/commit={commit}")
-        received = reports.groupBy("batch").agg(F.count("*").alias("received"))
-        received.write.parquet(f"{self.root}/commits/{commit}")  # from here on readers see the commit
-
-    def fold_into(self, root: str) -> WellDayStore:
-        """Start a new store at ``root`` with the current rows and the merged batches; this one stays as it is."""
-        other = WellDayStore(self.spark, root, list(self.aggregates.values()))
-        other.apply(self.rows(), "")
-        self.batches().write.parquet(f"{root}/commits/{len(other.commits()):09d}-{uuid.uuid4().hex}")
-        return other
+        batch = F.lit(batch) if isinstance(batch, str) else batch
+        reports = reports.select(*DAILY_REPORTS.fieldNames(), month_text().alias("month"), batch.alias("batch"))
+        # Months are bounded by the calendar; naming them skips the files of all others.
+        months = [r[0] for r in reports.select("month").distinct().collect()]
+        stored = self.received().where(F.col("month").isin(months))
+        new = reports.join(stored.select("report_id"), "report_id", "left_anti").select(*reports.columns)
+        if self.monthly:
+            known = stored.join(new.select("well", "month").distinct(), ["well", "month"], "left_semi")
+            self._append(month_sums(known, new), "months")
+        self._append(new.drop("batch"), "reports")
+
+    def _append(self, rows: DataFrame, name: str) -> None:
+        # Rebalancing gives each month few files and splits large ones.
+        rows.hint("rebalance", "month").write.mode("append").partitionBy("month").parquet(f"{self.root}/{name}")

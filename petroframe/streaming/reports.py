@@ -8,8 +8,8 @@ so a restarted query neither loses nor double-counts a row. Late reports of
 any age are merged like any other; nothing is dropped by a watermark.
 
 * :func:`ingest_latest` keeps a well-day table at the newest version of each
-  report, optionally with maintained aggregates (monthly measures per well,
-  running field totals) updated from each micro-batch's changes.
+  report, optionally with monthly sums per well, from which monthly measures and
+  running field totals follow.
 * :func:`downtime_events` appends each attributed downtime report once.
 """
 
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from petroframe.operators.downtime import attributed_downtime
 from petroframe.operators.quality import utc_day
 from petroframe.sources.schemas import DAILY_REPORTS
-from petroframe.sources.welldays import WellDayStore, exists
+from petroframe.sources.welldays import WellDays, exists
 
 EVENT_COLUMNS = ("report_id", "field", "well", "date", "downtime_hours", "downtime_cause", "reported_at")
 
@@ -46,9 +46,9 @@ def _run(stream: DataFrame, apply, checkpoint: str, available_now: bool = True):
     return query
 
 
-def ingest_latest(stream: DataFrame, store: WellDayStore, checkpoint: str, available_now: bool = True):
-    """Merge each micro-batch into ``store`` as a batch named by its id; repeating one changes nothing."""
-    return _run(stream, lambda batch, batch_id: store.apply(batch, f"batch-{batch_id:012d}"), checkpoint,
+def ingest_latest(stream: DataFrame, table: WellDays, checkpoint: str, available_now: bool = True):
+    """Add each micro-batch to ``table`` as a batch named by its id; repeating one changes nothing."""
+    return _run(stream, lambda batch, batch_id: table.add(batch, f"batch-{batch_id:012d}"), checkpoint,
                 available_now)
 
 

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from petroframe.operators import monthly
 from petroframe.operators.current import current_reports
-from petroframe.operators.maintained import field_totals_aggregate, monthly_rollup_aggregate, monthly_summary_aggregate
-from petroframe.plans.incremental import arrival_day, merge_in_batches, pending_days
-from petroframe.sources.welldays import WellDayStore
+from petroframe.operators.month_sums import field_totals, rollup_from_sums, summary_from_sums
+from petroframe.plans.incremental import arrival_day
+from petroframe.sources.welldays import WellDays
 from reports_data import reports_df
 
 
@@ -18,8 +18,22 @@ def rows(df):
     return sorted(map(tuple, df.collect()), key=repr)
 
 
-def new_store(spark, scratch, aggs=()):
-    return WellDayStore(spark, os.path.join(scratch, f"store-{uuid.uuid4().hex}"), aggs)
+def new_table(spark, scratch):
+    return WellDays(spark, os.path.join(scratch, f"table-{uuid.uuid4().hex}"), monthly=True)
+
+
+def arrival_days(df):
+    return sorted(r[0] for r in df.select(arrival_day()).distinct().collect())
+
+
+def state(table):
+    sums = table.months()
+    return rows(table.rows()), rows(rollup_from_sums(sums)), rows(summary_from_sums(sums))
+
+
+def rebuilt(df):
+    current = current_reports(df)
+    return rows(current), rows(monthly.monthly_rollup(current)), rows(monthly.monthly_summary(current))
 
 
 def test_current_reports_rules(spark):
@@ -39,94 +53,96 @@ def test_current_reports_is_idempotent_and_partition_free(spark):
 
 def test_merge_by_day_equals_rebuild(spark, scratch):
     df = reports_df(spark)
-    aggs = [monthly_rollup_aggregate(), field_totals_aggregate(), monthly_summary_aggregate()]
-    store = merge_in_batches(new_store(spark, scratch, aggs), df, days_per_commit=1)
-    cur = current_reports(df)
-    assert rows(store.rows()) == rows(cur)
-    assert rows(store.aggregate("monthly_rollup")) == rows(monthly.monthly_rollup(cur))
-    assert rows(store.aggregate("monthly_summary")) == rows(monthly.monthly_summary(cur))
-    totals = {r.field: r for r in store.aggregate("field_totals").collect()}
+    table = new_table(spark, scratch)
+    for day in arrival_days(df):
+        table.add(df.where(arrival_day() == day), day)
+    assert state(table) == rebuilt(df)
+    totals = {r.field: r for r in field_totals(table.months()).collect()}
     assert totals["F1"].wells == 2 and totals["F1"].well_days == 6
     assert totals["F2"].wells == 1 and totals["F2"].well_days == 2
     assert totals["F1"].total_net_oil_bbls == 95.0 + 100.0 - 5.0 + 70.0
     assert totals["F2"].total_capex_usd == 0.0
 
 
-def test_grouping_of_batches_does_not_change_result(spark, scratch):
+def test_many_days_in_one_run_are_batches_of_their_own(spark, scratch):
     df = reports_df(spark)
-    a = merge_in_batches(new_store(spark, scratch, [monthly_rollup_aggregate()]), df, 1)
-    b = merge_in_batches(new_store(spark, scratch, [monthly_rollup_aggregate()]), df, 40)
-    assert rows(a.rows()) == rows(b.rows())
-    assert rows(a.aggregate("monthly_rollup")) == rows(b.aggregate("monthly_rollup"))
+    table = new_table(spark, scratch)
+    table.add(df, arrival_day())
+    assert state(table) == rebuilt(df)
+    for day in arrival_days(df):
+        received = df.where(arrival_day() <= day)
+        assert rows(summary_from_sums(table.months(up_to=day))) == rebuilt(received)[2]
 
 
 def test_replayed_batch_changes_nothing(spark, scratch):
     df = reports_df(spark)
-    store = merge_in_batches(new_store(spark, scratch, [field_totals_aggregate(), monthly_rollup_aggregate()]), df)
-    before = (rows(store.rows()), rows(store.aggregate("field_totals")), rows(store.aggregate("monthly_rollup")))
-    assert pending_days(store, df) == []
-    changes = store.changes().count()
-    store.apply(df, arrival_day())
-    after = (rows(store.rows()), rows(store.aggregate("field_totals")), rows(store.aggregate("monthly_rollup")))
-    assert before == after
-    assert store.changes().count() == changes
+    table = new_table(spark, scratch)
+    table.add(df, arrival_day())
+    before, stored = state(table), table.received().count()
+    table.add(df, arrival_day())
+    assert state(table) == before
+    assert table.received().count() == stored
 
 
 def test_reports_that_land_later_on_a_merged_day_are_kept(spark, scratch):
     df = reports_df(spark)
-    noon = df.where("report_id % 2 = 0")
-    store = merge_in_batches(new_store(spark, scratch, [monthly_rollup_aggregate()]), noon)
-    merge_in_batches(store, df)
-    assert rows(store.rows()) == rows(current_reports(df))
-    assert rows(store.aggregate("monthly_rollup")) == rows(monthly.monthly_rollup(current_reports(df)))
+    table = new_table(spark, scratch)
+    table.add(df.where("report_id % 2 = 0"), arrival_day())
+    table.add(df, arrival_day())
+    assert state(table) == rebuilt(df)
 
 
-def test_stopped_commit_is_invisible_and_merged_again(spark, scratch, monkeypatch):
+def test_older_version_that_arrives_last_replaces_nothing(spark, scratch):
     df = reports_df(spark)
-    aggs = [field_totals_aggregate(), monthly_rollup_aggregate()]
-    store = new_store(spark, scratch, aggs)
-    first, *rest = pending_days(store, df)
-    store.apply(df.where(arrival_day() == first), arrival_day())
-    before = rows(store.rows())
+    table = new_table(spark, scratch)
+    table.add(df.where("report_id != 2"), "1")
+    table.add(df.where("report_id = 2"), "2")
+    assert state(table) == rebuilt(df)
 
-    def stop(*_):
-        raise RuntimeError("stopped")
 
-    with monkeypatch.context() as patch:  # changes are written, differences and the commit are not
-        patch.setattr(WellDayStore, "_differences", stop)
-        with pytest.raises(RuntimeError):
-            merge_in_batches(store, df)
-    assert rows(store.rows()) == before
-    resumed = merge_in_batches(WellDayStore(spark, store.root, aggs), df)
-    current = current_reports(df)
-    assert rows(resumed.rows()) == rows(current)
-    assert rows(resumed.aggregate("monthly_rollup")) == rows(monthly.monthly_rollup(current))
-
-
-def test_every_arrival_day_is_a_batch_of_its_own(spark, scratch):
+@pytest.mark.parametrize("stop_at", ["months", "reports"])
+def test_stopped_run_is_repeated(spark, scratch, monkeypatch, stop_at):
     df = reports_df(spark)
-    store = merge_in_batches(new_store(spark, scratch), df)
-    days = df.groupBy(arrival_day().alias("batch")).count()
-    assert len(store.commits()) == 1
-    assert rows(store.batches()) == rows(days)
+    table = new_table(spark, scratch)
+    first, *_ = arrival_days(df)
+    table.add(df.where(arrival_day() == first), arrival_day())
+    before = rows(table.rows())
+    append = WellDays._append
+
+    def stop(self, new, name):
+        if name == stop_at:
+            raise RuntimeError("stopped")
+        append(self, new, name)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(WellDays, "_append", stop)
+        with pytest.raises(RuntimeError):
+            table.add(df, arrival_day())
+    assert rows(table.rows()) == before
+    again = WellDays(spark, table.root, monthly=True)
+    again.add(df, arrival_day())
+    assert state(again) == rebuilt(df)
 
 
-def test_folded_store_goes_on(spark, scratch):
+def test_half_written_reports_are_completed(spark, scratch):
     df = reports_df(spark)
-    aggs = [monthly_rollup_aggregate()]
-    early = df.where("reported_at < timestamp'2024-01-10 00:00:00'")
-    folded = merge_in_batches(new_store(spark, scratch, aggs), early).fold_into(os.path.join(scratch, uuid.uuid4().hex))
-    assert pending_days(folded, early) == []
-    merge_in_batches(folded, df)
-    assert rows(folded.rows()) == rows(current_reports(df))
-    assert rows(folded.aggregate("monthly_rollup")) == rows(monthly.monthly_rollup(current_reports(df)))
+    table = new_table(spark, scratch)
+    table.add(df, arrival_day())
+    # As if the run had ended while its reports were being written.
+    half = WellDays(spark, os.path.join(scratch, f"table-{uuid.uuid4().hex}"), monthly=True)
+    half._append(table._read("months", table.months().schema), "months")
+    half._append(table.received().where("report_id in (1, 3, 7)"), "reports")
+    half.add(df, arrival_day())
+    assert state(half) == rebuilt(df)
 
 
-def test_empty_store_reads_empty(spark, scratch):
-    store = new_store(spark, scratch, [monthly_rollup_aggregate()])
-    assert store.rows().count() == 0
-    assert store.aggregate("monthly_rollup").columns[:3] == ["field", "well", "month"]
-    assert store.aggregate("monthly_rollup").count() == 0
+def test_empty_table_reads_empty(spark, scratch):
+    table = new_table(spark, scratch)
+    assert table.rows().count() == 0
+    assert rollup_from_sums(table.months()).count() == 0
+    table.add(reports_df(spark).where("false"), arrival_day())
+    assert table.rows().count() == 0
+    assert summary_from_sums(table.months()).columns[:3] == ["field", "well", "month"]
 
 
 def test_hot_group_of_copies(spark):
@@ -139,11 +155,3 @@ def test_hot_group_of_copies(spark):
     got = rows(current_reports(df))
     assert got == rows(current_reports(base))
     assert len(got) == 8
-
-
-def test_summary_after_every_batch_equals_rebuild_so_far(spark, scratch):
-    df = reports_df(spark)
-    store = merge_in_batches(new_store(spark, scratch, [monthly_summary_aggregate()]), df)
-    for (day,) in store.batches().select("batch").collect():
-        received = df.where(arrival_day() <= day)
-        assert rows(store.aggregate("monthly_summary", up_to=day)) == rows(monthly.monthly_summary(current_reports(received)))

@@ -5,8 +5,8 @@ import uuid
 
 from petroframe.operators.current import current_reports
 from petroframe.operators.downtime import attributed_downtime
-from petroframe.operators.maintained import field_totals_aggregate
-from petroframe.sources.welldays import WellDayStore
+from petroframe.operators.month_sums import field_totals
+from petroframe.sources.welldays import WellDays
 from petroframe.streaming import reports as streams
 from reports_data import reports_df
 
@@ -26,16 +26,16 @@ def test_ingest_survives_restart(spark, scratch):
     df = reports_df(spark)
     early = df.where("reported_at < timestamp'2024-01-10 00:00:00'")
     late = df.where("reported_at >= timestamp'2024-01-10 00:00:00'")
-    store = WellDayStore(spark, os.path.join(root, "table"), [field_totals_aggregate()])
+    table = WellDays(spark, os.path.join(root, "table"), monthly=True)
     land(early, landing, 2)
-    streams.ingest_latest(streams.report_stream(spark, landing), store, checkpoint)
+    streams.ingest_latest(streams.report_stream(spark, landing), table, checkpoint)
     # The query stopped after the early files; more reports land, and a new
     # query resumes from the same checkpoint.
     land(late, landing, 3)
-    store = WellDayStore(spark, os.path.join(root, "table"), [field_totals_aggregate()])
-    streams.ingest_latest(streams.report_stream(spark, landing), store, checkpoint)
-    assert rows(store.rows()) == rows(current_reports(df))
-    totals = {r.field: (r.wells, r.well_days) for r in store.aggregate("field_totals").collect()}
+    table = WellDays(spark, os.path.join(root, "table"), monthly=True)
+    streams.ingest_latest(streams.report_stream(spark, landing), table, checkpoint)
+    assert rows(table.rows()) == rows(current_reports(df))
+    totals = {r.field: (r.wells, r.well_days) for r in field_totals(table.months()).collect()}
     assert totals == {"F1": (2, 6), "F2": (1, 2)}
 
 
