@@ -3,7 +3,7 @@
 Reports land as Parquet files in a folder; each job reads them with
 Structured Streaming and applies every micro-batch with ``foreachBatch``.
 Progress (which files each micro-batch holds) lives in the query's
-checkpoint, and every micro-batch is applied idempotently under its batch id,
+checkpoint, and applying a micro-batch again changes nothing,
 so a restarted query neither loses nor double-counts a row. Late reports of
 any age are merged like any other; nothing is dropped by a watermark.
 
@@ -18,7 +18,6 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from petroframe.operators.downtime import attributed_downtime
 from petroframe.operators.quality import utc_day
@@ -55,10 +54,10 @@ def ingest_latest(stream: DataFrame, table: WellDays, checkpoint: str, available
 class DowntimeEventLog:
     """Attributed downtime reports, each appended once.
 
-    Events are stored by UTC arrival day and micro-batch. Copies of a report
-    share its ``reported_at``, so a new event only has to be checked against
-    the stored events of its own arrival days; a replayed micro-batch
-    rewrites only its own partitions.
+    Events are stored by UTC arrival day. Copies of a report share its
+    ``reported_at``, so a new event only has to be checked against the stored
+    events of its own arrival days. A replayed micro-batch is checked like any
+    other and adds only what is missing.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -71,15 +70,14 @@ class DowntimeEventLog:
         # Declared, not inferred: the folder has no files to look at while no report qualifies.
         return self.spark.read.schema(DAILY_REPORTS).parquet(self.root).select(*EVENT_COLUMNS)
 
-    def _stored_on(self, days, batch_id: int) -> DataFrame | None:
+    def _stored_on(self, days) -> DataFrame | None:
         paths = [f"{self.root}/arrival_day={d.isoformat()}" for d in days]
         paths = [p for p in paths if exists(self.spark, p)]
         if not paths:
             return None
-        stored = self.spark.read.option("basePath", self.root).parquet(*paths)
-        return stored.where(F.col("batch") != batch_id).select("report_id")
+        return self.spark.read.option("basePath", self.root).parquet(*paths).select("report_id")
 
-    def append(self, batch: DataFrame, batch_id: int) -> None:
+    def append(self, batch: DataFrame) -> None:
         new = (
             attributed_downtime(batch)
             .select(*EVENT_COLUMNS)
@@ -88,24 +86,18 @@ class DowntimeEventLog:
             .persist()
         )
         days = [r[0] for r in new.select("arrival_day").distinct().collect()]
-        stored = self._stored_on(days, batch_id)
+        stored = self._stored_on(days)
         if stored is not None:
             new_only = new.join(stored, "report_id", "left_anti")
         else:
             new_only = new
-        (
-            new_only.withColumn("batch", F.lit(batch_id).cast("long"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("arrival_day", "batch")
-            .parquet(self.root)
-        )
+        new_only.write.mode("append").partitionBy("arrival_day").parquet(self.root)
         new.unpersist()
 
 
 def downtime_events(stream: DataFrame, log: DowntimeEventLog, checkpoint: str, available_now: bool = True):
     """Append each attributed downtime report of the stream to ``log`` once."""
-    return _run(stream, log.append, checkpoint, available_now)
+    return _run(stream, lambda batch, _: log.append(batch), checkpoint, available_now)
 
 
 def stream_folders(root: str) -> dict[str, str]:

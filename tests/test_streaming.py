@@ -51,8 +51,8 @@ def test_downtime_events_once_each(spark, scratch):
     streams.downtime_events(streams.report_stream(spark, landing), log, checkpoint)
     expected = attributed_downtime(df).dropDuplicates(["report_id"]).select(*streams.EVENT_COLUMNS)
     assert rows(log.events()) == rows(expected)
-    # Replaying a micro-batch id rewrites only its own partitions.
-    log.append(df, 0)
+    # Replaying a micro-batch adds nothing.
+    log.append(df)
     assert rows(log.events()) == rows(expected)
 
 
