@@ -8,11 +8,12 @@ Inside a source, documents queue up in a fixed pseudo-random order, again and
 again until its target is met. The words in front of a copy are the demand that
 has to build up before its turn comes; inverting the source's cumulative demand
 gives the copy's position in the run, between 0 and 1. Sorting the copies of all
-sources by position yields the training order.
+sources by position yields the training order, and with it the word of the run at
+which each copy starts.
 
 Everything is a DataFrame expression. Running word counts come in two levels,
-over ranges of the shuffled order and then inside each range, so that a source
-holding most of the corpus is still spread over many tasks.
+over ranges of the shuffled order or of the run and then inside each range, so that
+a source holding most of the corpus is still spread over many tasks.
 """
 
 from __future__ import annotations
@@ -28,7 +29,7 @@ from petroframe.llm.tables import stored
 WEIGHTS = ((1.5, 0.5), (2.0, 2.0), (2.5, 3.5))
 #: A document is used so many times at most.
 MAX_COPIES = 3
-#: Ranges of the shuffled order whose words are summed separately: 2 to this power.
+#: Ranges of the shuffled order, and of the run, whose words are summed separately: 2 to this power.
 RANGE_BITS = 12
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -75,12 +76,34 @@ def source_targets(sizes: DataFrame, weights: Sequence[tuple[float, float]] = WE
     )
 
 
+def _run_starts(copies: DataFrame) -> DataFrame:
+    """Sort the copies of all sources into one run and add `start`, the words in front of each.
+
+    Takes one row per copy: position, words, and what tells copies apart. Documents that
+    are not used have a null position and stay, spread by `range`.
+    """
+    copies = stored(
+        copies.withColumn("stretch", F.coalesce(F.floor(F.col("position") * 2**RANGE_BITS), -1 - F.col("range"))),
+        "mix-copies",
+    )
+    earlier = Window.orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
+    stretches = copies.groupBy("stretch").agg(F.sum("words").alias("stretch_words")).select(
+        "stretch", F.coalesce(F.sum("stretch_words").over(earlier), F.lit(0)).alias("stretch_start"))
+    inside = (
+        Window.partitionBy("stretch").orderBy("position", "doc_id", "source", "range", "turn", "copy")
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    before = F.coalesce(F.sum("words").over(inside), F.lit(0))
+    return copies.withColumn("before", before).join(stretches, "stretch").withColumn("start", F.col("stretch_start") + F.col("before"))
+
+
 def curriculum(docs: DataFrame, weights: Sequence[tuple[float, float]] = WEIGHTS) -> DataFrame:
     """Decide how often and when each document is used.
 
     Takes doc_id, source and text. Returns one row per input row: doc_id, source,
-    size, source_size, target and copies, an array of (words, position) with at
-    most `MAX_COPIES` entries. The last copy that a source supplies may be cut so
+    size, source_size, target and copies, an array of (copy, words, position, start)
+    with at most `MAX_COPIES` entries; start counts the words of all sources that the
+    run takes before the copy. The last copy that a source supplies may be cut so
     that its words add up to the target. A null source is a source of its own and
     comes last. A text without words gets one copy of no words. The order depends
     on doc_id and size alone, so reruns agree; repeated rows queue up one by one.
@@ -99,11 +122,9 @@ def curriculum(docs: DataFrame, weights: Sequence[tuple[float, float]] = WEIGHTS
     )
     targets = source_targets(sizes, weights)
     ranges = ranges.join(targets, ranges["source"].eqNullSafe(targets["source"])).drop(targets["source"])
-    inside = (
-        Window.partitionBy("source", "range").orderBy("order", "size", "doc_id")
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    queued = sizes.withColumn("before", F.coalesce(F.sum("size").over(inside), F.lit(0)))
+    queue = Window.partitionBy("source", "range").orderBy("order", "size", "doc_id")
+    ahead = F.sum("size").over(queue.rowsBetween(Window.unboundedPreceding, -1))
+    queued = sizes.withColumns({"before": F.coalesce(ahead, F.lit(0)), "turn": F.row_number().over(queue)})
     joined = queued.join(
         ranges, queued["source"].eqNullSafe(ranges["source"]) & (queued["range"] == ranges["range"])
     ).drop(ranges["source"], ranges["range"])
@@ -122,18 +143,24 @@ def curriculum(docs: DataFrame, weights: Sequence[tuple[float, float]] = WEIGHTS
         F.transform(F.sequence(F.lit(0), F.lit(MAX_COPIES - 1)), copy),
         lambda c: (c["words"] > 0) | ((F.col("size") == 0) & (c["copy"] == 0)),
     )
-    return joined.select("doc_id", "source", "size", "source_size", "target", copies.alias("copies"))
+    row = ["doc_id", "source", "size", "source_size", "target"]
+    placed = _run_starts(joined.select(*row, "range", "turn", F.inline_outer(copies)))
+    # Range and turn tell rows of a source apart, even where all their columns repeat.
+    used = F.when(F.col("copy").isNotNull(), F.struct("copy", "words", "position", "start"))
+    return placed.groupBy(*row, "range", "turn").agg(F.array_sort(F.collect_list(used)).alias("copies")).drop("range", "turn")
 
 
 def mixed_words(docs: DataFrame) -> DataFrame:
     """What the mix takes from each document, and when.
 
     Returns one row per input row: doc_id, size, source_size, target, taken (words, repeats
-    counted) and positions, where its copies stand in the training run (0 to 1). Null texts
-    have no words; a null source is a source of its own.
+    counted), positions, where its copies stand in the training run (0 to 1), and starts, the
+    words that the run takes before each of them. Null texts have no words; a null source is a
+    source of its own.
     """
     taken = F.aggregate("copies", F.lit(0).cast("long"), lambda total, c: total + c["words"])
-    return curriculum(docs).select("doc_id", "size", "source_size", "target", taken.alias("taken"), F.col("copies.position").alias("positions"))
+    return curriculum(docs).select("doc_id", "size", "source_size", "target", taken.alias("taken"),
+                                   F.col("copies.position").alias("positions"), F.col("copies.start").alias("starts"))
 
 
 def training_order(docs: DataFrame) -> DataFrame:

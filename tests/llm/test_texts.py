@@ -125,6 +125,19 @@ def test_mix_meets_targets(docs):
     assert sum({r["source_size"]: r["target"] for r in rows}.values()) == pytest.approx(sum(r["size"] for r in rows))
 
 
+def test_copies_of_all_sources_form_one_run(docs):
+    """Sorted by position, copies follow each other word by word, whatever source they come from."""
+    rows = mixing.curriculum(docs.unionByName(docs.limit(3))).collect()
+    run = sorted((c["start"], c["words"], c["position"], r["source"] or "") for r in rows for c in r["copies"] if c["words"])
+    next_start = 0
+    for start, words, _, _ in run:
+        assert start == next_start
+        next_start += words
+    assert [p for _, _, p, _ in run] == sorted(p for _, _, p, _ in run)
+    assert next_start == sum(c["words"] for r in rows for c in r["copies"])
+    assert len({source for *_, source in run[:len(run) // 2]}) > 1
+
+
 def test_small_sources_stop_at_three_copies(spark):
     sizes = spark.createDataFrame([("a", 1000), ("b", 10), ("c", 10), (None, 500)], "source string, size long")
     targets = {r["source"]: r["target"] for r in mixing.source_targets(sizes).collect()}
