@@ -7,10 +7,16 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from petroframe.operators import allocation, curves, economics, gaps, outages, restatements
+from petroframe.operators.tasks import deal
 from petroframe.plans.wells import current_rows
 from petroframe.sources import storage, tables
 
 
+def _current_by_well(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current reports, each well's in one task and few wells in each."""
+    return deal(current_rows(spark, data_dir), tables.daily_reports(spark, data_dir).count(), "well")
+
+
 def restatement_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each field's monthly net oil as it was known at the end of every month of arrival."""
     return restatements.restatement_history(tables.daily_reports(spark, data_dir))
@@ -52,7 +58,7 @@ def well_payout_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fill_report_gaps_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each well's complete daily series, with estimated rates marked."""
-    return gaps.fill_report_gaps(current_rows(spark, data_dir))
+    return gaps.fill_report_gaps(_current_by_well(spark, data_dir))
 
 
 def decline_regimes_job(spark: SparkSession, data_dir: str) -> DataFrame:
