@@ -15,6 +15,7 @@ from pyspark.sql.types import DecimalType, LongType, StringType, StructType
 
 from petroframe.operators.monthly import summary_from_rollup
 from petroframe.operators.ranking import top_k
+from petroframe.operators.tasks import deal
 
 MEASURES = ("gross_production_bopd", "net_oil_bopd", "water_cut_pct", "gas_production_mscf_d", "opex_usd", "capex_usd",
             "lifting_cost_usd_bbl", "downtime_hours")
@@ -47,16 +48,19 @@ def _parts(prefix: str = "") -> dict[str, Column]:
     return {name: F.coalesce(part, F.lit(0)) for name, part in parts.items()}
 
 
-def month_sums(known: DataFrame, new: DataFrame) -> DataFrame:
+def month_sums(known: DataFrame, new: DataFrame, n_new: int) -> DataFrame:
     """Sums of each well-month after every batch of ``new`` that touches it.
 
     ``known`` holds all earlier reports of these well-months. A report replaces the
     version before it only if it is newer, so it adds the difference between the two, and
     a running sum over batches gives every state without building any of them again.
+    Reports are dealt over tasks by well-month once, for about ``n_new`` new ones, and
+    every step happens in place.
     """
     columns = ["field", "well", "date", "month", "report_id", "reported_at", *MEASURES]
-    reports = new.select(*columns, "batch").union(known.select(*columns, F.lit(None).cast("string"))).distinct()
-    before = Window.partitionBy("well", "date").orderBy(F.col("batch").asc_nulls_first(), "reported_at", "report_id")
+    reports = new.select(*columns, "batch").union(known.select(*columns, F.lit(None).cast("string")))
+    reports = deal(reports, n_new, "well", "month").distinct()
+    before = Window.partitionBy("well", "month", "date").orderBy(F.col("batch").asc_nulls_first(), "reported_at", "report_id")
     newest = F.max(F.struct("reported_at", "report_id", *MEASURES)).over(before.rowsBetween(Window.unboundedPreceding, -1))
     replaces = F.col("_old").isNull() | (
         F.struct("reported_at", "report_id") > F.struct("_old.reported_at", "_old.report_id"))

@@ -65,12 +65,12 @@ class WellDays:
         batch = F.lit(batch) if isinstance(batch, str) else batch
         reports = reports.select(*DAILY_REPORTS.fieldNames(), month_text().alias("month"), batch.alias("batch"))
         # Months are bounded by the calendar; naming them skips the files of all others.
-        months = [r[0] for r in reports.select("month").distinct().collect()]
-        stored = self.received().where(F.col("month").isin(months))
+        months = {r["month"]: r["count"] for r in reports.groupBy("month").count().collect()}
+        stored = self.received().where(F.col("month").isin(list(months)))
         new = reports.join(stored.select("report_id"), "report_id", "left_anti").select(*reports.columns)
         if self.monthly:
             known = stored.join(new.select("well", "month").distinct(), ["well", "month"], "left_semi")
-            self._append(month_sums(known, new), "months")
+            self._append(month_sums(known, new, sum(months.values())), "months")
         self._append(new.drop("batch"), "reports")
 
     def _append(self, rows: DataFrame, name: str) -> None:

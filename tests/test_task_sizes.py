@@ -11,6 +11,7 @@ from petroframe.operators.month_sums import month_sums
 from petroframe.operators.monthly import month_text
 from petroframe.operators.quality import report_quality_audit
 from petroframe.plans import exports, reviews
+from petroframe.sources.welldays import WellDays
 from petroframe.streaming.reports import DowntimeEventLog
 from tests.reports_data import D, report, reports_df
 
@@ -31,3 +32,8 @@ def test_wells_are_dealt_by_number_of_reports(spark, small_dir, monkeypatch, job
     found = plan(job(spark, small_dir))
     assert f", {n}), REPARTITION_BY_NUM" in found
     assert found.count("Exchange ") == 2
+
+
+def test_monthly_sums_shuffle_reports_once(spark):
+    reports = reports_df(spark).withColumn("month", month_text())
+    assert plan(month_sums(reports, reports.withColumn("batch", F.lit("b")), 11)).count("Exchange ") == 1
