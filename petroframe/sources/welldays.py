@@ -39,7 +39,8 @@ class WellDays:
     def _read(self, name: str, schema: StructType) -> DataFrame:
         path = f"{self.root}/{name}"
         if not exists(self.spark, path):
-            return self.spark.createDataFrame([], schema)
+            # The filter tells Spark that there are no rows, so joins with them cost nothing.
+            return self.spark.createDataFrame([], schema).where(F.lit(False))
         return self.spark.read.schema(schema).parquet(path)
 
     def received(self) -> DataFrame:

@@ -37,3 +37,8 @@ def test_wells_are_dealt_by_number_of_reports(spark, small_dir, monkeypatch, job
 def test_monthly_sums_shuffle_reports_once(spark):
     reports = reports_df(spark).withColumn("month", month_text())
     assert plan(month_sums(reports, reports.withColumn("batch", F.lit("b")), 11)).count("Exchange ") == 1
+
+
+def test_new_table_needs_no_join(spark, scratch):
+    stored = WellDays(spark, os.path.join(scratch, f"new-{uuid.uuid4().hex}")).received()
+    assert "Join" not in plan(reports_df(spark).join(stored.select("report_id"), "report_id", "left_anti"))
