@@ -63,7 +63,7 @@ def fill_report_gaps_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decline_regimes_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The day on which each well's decline changed most clearly."""
-    return curves.decline_regimes(current_rows(spark, data_dir))
+    return curves.decline_regimes(_current_by_well(spark, data_dir))
 
 
 def hyperbolic_decline_fit_job(spark: SparkSession, data_dir: str) -> DataFrame:
