@@ -8,6 +8,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from petroframe.operators.tasks import deal
+
 Rule = tuple[str, Callable[[], Column]]
 
 
@@ -82,15 +84,16 @@ def report_quality_audit(daily: DataFrame) -> DataFrame:
     """Per-field counts of resends, corrections, late and incomplete reports.
 
     Three aggregation levels: report (copies collapse), well-day
-    (corrections), field. Each combines rows map-side before it shuffles, so
-    neither a report resent many times nor a large field sends more than one
-    partial row per task and key.
+    (corrections), field. Well-days are dealt over tasks once, as a few narrow
+    columns, and the first two levels follow in place. Fields combine map-side,
+    so a large one sends one partial row per task.
     """
     has_null = F.greatest(*[F.col(c).isNull() for c in DAILY_MEASURES])
-    reports = daily.groupBy("field", "well", "date", "report_id").agg(
+    rows = daily.select("field", "well", "date", "report_id", arrived_late().alias("late"), has_null.alias("has_null"))
+    reports = deal(rows, daily.count(), "well", "date").groupBy("field", "well", "date", "report_id").agg(
         F.count(F.lit(1)).alias("copies"),
-        F.max(arrived_late()).alias("late"),
-        F.max(has_null).alias("has_null"),
+        F.max("late").alias("late"),
+        F.max("has_null").alias("has_null"),
     )
     well_days = reports.groupBy("field", "well", "date").agg(
         F.sum("copies").alias("rows"),

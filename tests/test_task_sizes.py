@@ -42,3 +42,11 @@ def test_monthly_sums_shuffle_reports_once(spark):
 def test_new_table_needs_no_join(spark, scratch):
     stored = WellDays(spark, os.path.join(scratch, f"new-{uuid.uuid4().hex}")).received()
     assert "Join" not in plan(reports_df(spark).join(stored.select("report_id"), "report_id", "left_anti"))
+
+
+def test_audit_deals_well_days_by_number_of_reports(spark, monkeypatch):
+    monkeypatch.setattr(tasks, "ROWS_PER_TASK", 1)
+    reports = reports_df(spark, [report(n, D(2024, 1, 1), f"W{n}", D(2024, 1, 2)) for n in range(300)])
+    found = plan(report_quality_audit(reports))
+    assert ", 300), REPARTITION_BY_NUM" in found
+    assert found.count("Exchange ") == 2
