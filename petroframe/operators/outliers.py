@@ -16,7 +16,7 @@ SPREADS = 3 * 1.4826
 
 def _median(values: Column) -> Column:
     """Median of an array without NULLs; the mean of the two middle values if their number is even."""
-    inside, n = F.array_sort(values), F.size(values)
+    inside, n = F.sort_array(values), F.size(values)
     return (F.get(inside, F.floor((n - 1) / 2).cast("int")) + F.get(inside, F.floor(n / 2).cast("int"))) / 2
 
 
