@@ -91,7 +91,8 @@ class DowntimeEventLog:
             new_only = new.join(stored, "report_id", "left_anti")
         else:
             new_only = new
-        new_only.write.mode("append").partitionBy("arrival_day").parquet(self.root)
+        # Rebalancing gives each day few files, not one from every task.
+        new_only.hint("rebalance", "arrival_day").write.mode("append").partitionBy("arrival_day").parquet(self.root)
         new.unpersist()
 
 

@@ -50,3 +50,15 @@ def test_audit_deals_well_days_by_number_of_reports(spark, monkeypatch):
     found = plan(report_quality_audit(reports))
     assert ", 300), REPARTITION_BY_NUM" in found
     assert found.count("Exchange ") == 2
+
+
+def test_events_of_a_day_share_a_file(spark, scratch):
+    """However many tasks hold a day's events, they do not write a file each."""
+    root = os.path.join(scratch, f"events-{uuid.uuid4().hex}")
+    rows = [report(n, D(2024, 1, 1), f"W{n}", D(2024, 1, 2), hours=3, cause="Power") for n in range(200)]
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        DowntimeEventLog(spark, root).append(reports_df(spark, rows))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len(spark.read.parquet(root).inputFiles()) == 1
