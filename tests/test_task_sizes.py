@@ -62,3 +62,8 @@ def test_events_of_a_day_share_a_file(spark, scratch):
     finally:
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert len(spark.read.parquet(root).inputFiles()) == 1
+
+
+def test_export_in_date_order_shuffles_once(spark, small_dir):
+    rows = exports._current_by_date(spark, small_dir).orderBy("date", "well")
+    assert plan(rows).count("Exchange ") == 1
