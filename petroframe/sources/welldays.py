@@ -1,14 +1,16 @@
 """Daily reports as they arrive, and the monthly sums that follow them.
 
-Two plain Parquet tables under one folder, both partitioned by production month::
+Two plain Parquet tables under one folder::
 
-    reports/month=.../    every report received
+    reports/              every report received, in files as they arrived
     months/month=.../     a version of a well-month's sums for each batch that touched it
 
-Files are only ever added. Readers take the newest report of a well-day and the newest
-version of a well-month, so corrections replace what they correct and copies change
-nothing. The stored reports are also the record of what was merged: a run that stopped
-is simply repeated, and adds what is missing.
+Reports arrive soon after their day, so the months that each file covers are enough to
+skip old files, and reports need no shuffle to be stored. Files are only ever added.
+Readers take the newest report of a well-day and the newest version of a well-month, so
+corrections replace what they correct and copies change nothing. The stored reports are
+also the record of what was merged: a run that stopped is simply repeated, and adds what
+is missing.
 """
 
 from __future__ import annotations
@@ -65,15 +67,23 @@ class WellDays:
         """
         batch = F.lit(batch) if isinstance(batch, str) else batch
         reports = reports.select(*DAILY_REPORTS.fieldNames(), month_text().alias("month"), batch.alias("batch"))
-        # Months are bounded by the calendar; naming them skips the files of all others.
+        # Months are bounded by the calendar; naming them skips files that hold only others.
         months = {r["month"]: r["count"] for r in reports.groupBy("month").count().collect()}
         stored = self.received().where(F.col("month").isin(list(months)))
-        new = reports.join(stored.select("report_id"), "report_id", "left_anti").select(*reports.columns)
+        # Found by their ids alone and kept, so that Spark knows how few copies there are
+        # and need not shuffle whole reports to leave them out.
+        copies = stored.select("report_id").join(reports.select("report_id"), "report_id", "left_semi").persist()
+        copies.count()
+        new = reports.join(copies, "report_id", "left_anti").select(*reports.columns)
         if self.monthly:
             known = stored.join(new.select("well", "month").distinct(), ["well", "month"], "left_semi")
             self._append(month_sums(known, new, sum(months.values())), "months")
         self._append(new.drop("batch"), "reports")
+        copies.unpersist()
 
     def _append(self, rows: DataFrame, name: str) -> None:
-        # Rebalancing gives each month few files and splits large ones.
-        rows.hint("rebalance", "month").write.mode("append").partitionBy("month").parquet(f"{self.root}/{name}")
+        writer = rows.write
+        if name == "months":
+            # Rebalancing gives each month few files and splits large ones.
+            writer = rows.hint("rebalance", "month").write.partitionBy("month")
+        writer.mode("append").parquet(f"{self.root}/{name}")

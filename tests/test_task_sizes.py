@@ -1,6 +1,7 @@
 """Steps over many reports use more tasks, not larger ones, and shuffle whole rows once."""
 
 import os
+import re
 import uuid
 
 import pytest
@@ -44,6 +45,29 @@ def test_new_table_needs_no_join(spark, scratch):
     assert "Join" not in plan(reports_df(spark).join(stored.select("report_id"), "report_id", "left_anti"))
 
 
+def test_arriving_reports_are_stored_without_a_shuffle(spark, scratch, monkeypatch):
+    """However large both tables are, only ids are compared to find copies."""
+    table = WellDays(spark, os.path.join(scratch, f"table-{uuid.uuid4().hex}"), monthly=True)
+    early, late = (reports_df(spark, [report(n, D(2024, 1 + n % 6, 1), f"W{n}", D(2024, 7, 1)) for n in ids]).coalesce(1)
+                   for ids in (range(2000), range(1999, 4000)))
+    plans, append = {}, WellDays._append
+
+    def noted(self, new, name):
+        plans[name] = plan(new)
+        append(self, new, name)
+
+    monkeypatch.setattr(WellDays, "_append", noted)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1000")
+    try:
+        table.add(early, "1")
+        table.add(late, "2")
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert re.search(r"BroadcastHashJoin .*LeftAnti", plans["reports"])
+    assert len(spark.read.parquet(f"{table.root}/reports").inputFiles()) == 2
+    assert table.received().count() == 4000
+
+
 def test_audit_deals_well_days_by_number_of_reports(spark, monkeypatch):
     monkeypatch.setattr(tasks, "ROWS_PER_TASK", 1)
     reports = reports_df(spark, [report(n, D(2024, 1, 1), f"W{n}", D(2024, 1, 2)) for n in range(300)])
