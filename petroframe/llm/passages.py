@@ -15,11 +15,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from petroframe.llm import words
-from petroframe.llm.row_filter import possible_partner
+from petroframe.llm.row_filter import partner_test, possible_partner
 from petroframe.llm.tables import stored
 
 SPAN = 26
@@ -125,6 +126,10 @@ def _cut(text: str, begins: list[int]) -> tuple[str, int]:
     return b"".join([*kept, raw[at:]]).decode(), sum(end - begin for begin, end in merged)
 
 
+def _word_counts(texts: pa.Array) -> np.ndarray:
+    return np.concatenate([np.zeros(0, np.int64), *[chunk.counts for _, chunk in words.chunks(texts, words.SPACED)]])
+
+
 def _repeats(docs: DataFrame) -> DataFrame:
     """For each text with repeated passages, the words where these begin."""
     marks = stored(docs.select("row", "text").mapInArrow(_mark, _MARKS), "passage-marks")
@@ -157,20 +162,33 @@ def delete_repeats(docs: DataFrame) -> DataFrame:
     docs = docs.select("doc_id", "text", row.alias("row"), row.bitwiseAND(_TEXT_BITS).alias("copy"),
                        F.coalesce("doc_id", F.lit(-(1 << 63))).cast("long").alias("doc"))
 
+    repeats = _repeats(docs)
+    test = partner_test(repeats, "copy")
+
+    @F.arrow_udf("boolean")
+    def may_repeat(copies: pa.Array) -> pa.Array:
+        return pa.array(test(copies))
+
+    @F.arrow_udf("long")
+    def words_if_whole(texts: pa.Array, copies: pa.Array) -> pa.Array:
+        repeats = test(copies)
+        counts = np.zeros(len(texts), np.int64)
+        counts[~repeats] = _word_counts(texts.filter(pa.array(~repeats)))
+        return pa.array(counts, mask=repeats)
+
     @F.arrow_udf("text string, n_words long, n_removed long")
     def left_over(texts: pa.Array, begins: pa.Array) -> pa.Array:
-        counts = [chunk.counts for _, chunk in words.chunks(texts, words.SPACED)]
-        out, removed = texts.to_pylist(), np.zeros(len(texts), np.int64)
-        for k, own in enumerate(begins.to_pylist()):
-            if own:
-                out[k], removed[k] = _cut(out[k], own)
-        fields = [pa.array(out, pa.string()), pa.array(np.concatenate([np.zeros(0, np.int64), *counts])), pa.array(removed)]
-        return pa.StructArray.from_arrays(fields, ["text", "n_words", "n_removed"])
-
-    repeats = _repeats(docs)
-    known = docs.withColumn("known", possible_partner(repeats, "copy")(F.col("copy")))
-    # Only texts that may lose something are shuffled.
-    whole = known.where("not known").select("doc_id", "text", F.lit(None).cast("array<int>").alias("begins"))
-    joined = known.where("known").join(repeats, ["doc", "copy"], "left").select("doc_id", "text", "begins").union(whole)
-    joined = joined.select("doc_id", left_over("text", "begins").alias("left"))
-    return joined.select("doc_id", "left.text", "left.n_words", "left.n_removed")
+        removed, cut = np.zeros(len(texts), np.int64), []
+        shorter = begins.is_valid()
+        for k in np.flatnonzero(shorter.to_numpy(zero_copy_only=False)):
+            text, removed[k] = _cut(texts[k].as_py(), begins[k].as_py())
+            cut.append(text)
+        left = pc.replace_with_mask(texts, shorter, pa.array(cut, texts.type))
+        return pa.StructArray.from_arrays([left, pa.array(_word_counts(texts)), pa.array(removed)], ["text", "n_words", "n_removed"])
+
+    # Only texts that may lose something are shuffled. The others are told apart and counted in one
+    # call, so that a task needs one Python worker; Spark would repeat a deterministic call for the filter.
+    whole = docs.select("doc_id", "text", words_if_whole.asNondeterministic()("text", "copy").alias("n_words"))
+    whole = whole.where("n_words is not null").withColumn("n_removed", F.lit(0).cast("long"))
+    joined = docs.where(may_repeat("copy")).join(repeats, ["doc", "copy"], "left").select("doc_id", left_over("text", "begins").alias("left"))
+    return joined.select("doc_id", "left.text", "left.n_words", "left.n_removed").union(whole)

@@ -14,8 +14,8 @@ FILTER_BITS = 24
 _PART_BITS = 15
 
 
-def possible_partner(hashes: DataFrame, column: str) -> Callable[[Column], Column]:
-    """A test for 64-bit hashes: false only if `column` of the table `hashes` surely lacks one.
+def partner_test(hashes: DataFrame, column: str) -> Callable[[pa.Array], np.ndarray]:
+    """A test for arrays of 64-bit hashes: false only where `column` of the table `hashes` surely lacks one.
 
     The filter has a bit for the upper bits of each hash. A table of many million rows fills
     it, and then it lets most rows through, which costs time but no result.
@@ -28,9 +28,19 @@ def possible_partner(hashes: DataFrame, column: str) -> Callable[[Column], Colum
         found[row["part"]] = np.frombuffer(row["bits"], np.uint8)
     shared = hashes.sparkSession.sparkContext.broadcast(found.ravel())
 
+    def may_hold(values: pa.Array) -> np.ndarray:
+        bit = values.to_numpy(zero_copy_only=False).view(np.uint64) >> np.uint64(64 - FILTER_BITS)
+        return (shared.value[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 == 1
+
+    return may_hold
+
+
+def possible_partner(hashes: DataFrame, column: str) -> Callable[[Column], Column]:
+    """`partner_test` for columns."""
+    test = partner_test(hashes, column)
+
     @F.arrow_udf("boolean")
     def may_hold(values: pa.Array) -> pa.Array:
-        bit = values.to_numpy(zero_copy_only=False).view(np.uint64) >> np.uint64(64 - FILTER_BITS)
-        return pa.array((shared.value[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 == 1)
+        return pa.array(test(values))
 
     return may_hold

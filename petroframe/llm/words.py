@@ -79,16 +79,21 @@ class Chunk:
     def __init__(self, data: np.ndarray, ends: np.ndarray, inside: np.ndarray, fold: bool = True):
         self._letters = _LETTERS if fold else _AS_WRITTEN
         self.data, self.ends = data[ends[0] : ends[-1]], ends - ends[0]
-        n = len(self.data)
-        word = inside[_LOWER[self.data]]
-        split = np.zeros(n + 1, bool)  # a text never continues the previous one's last word
+        self._word = word = inside[_LOWER][self.data]
+        self._split = split = np.zeros(len(self.data) + 1, bool)  # a text never continues the previous one's last word
         split[self.ends] = True
-        begins, finishes = word.copy(), word.copy()
+        begins = word.copy()
         begins[1:] &= ~word[:-1] | split[1:-1]
-        finishes[:-1] &= ~word[1:] | split[1:-1]
-        self.starts, self.lasts = np.flatnonzero(begins), np.flatnonzero(finishes)
+        self.starts = np.flatnonzero(begins)
         self.first = np.searchsorted(self.starts, self.ends)
 
+    @cached_property
+    def lasts(self) -> np.ndarray:
+        """Last byte of every word. Found once asked for; counting words takes only their starts."""
+        finishes = self._word.copy()
+        finishes[:-1] &= ~self._word[1:] | self._split[1:-1]
+        return np.flatnonzero(finishes)
+
     @cached_property
     def _rolling(self) -> tuple[np.ndarray, np.ndarray]:
         """Running sum of the weighted bytes, and what undoes the weights. Made once hashes are asked for."""

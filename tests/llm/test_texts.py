@@ -211,6 +211,23 @@ def test_passages_quoted_in_part_before(spark):
     assert [r["n_removed"] for r in found] == [0] * 80 + [60] * 40
 
 
+def test_deleting_passages_needs_one_python_worker_per_task(spark):
+    """Each further worker would hold a batch of whole texts of its own."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = passages.delete_repeats(spark.createDataFrame([(1, "a b c"), (2, "d")], "doc_id long, text string"))
+        plan = found._jdf.queryExecution().executedPlan().initialPlan()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+    def workers(node, above=0):
+        name, below = node.nodeName(), node.children()
+        here = 0 if "Exchange" in name else above + ("EvalPython" in name)
+        return max([here, *(workers(below.apply(k), here) for k in range(below.size()))])
+
+    assert workers(plan) == 1
+
+
 def test_row_filter_never_misses_a_partner(spark):
     rows = spark.range(4000).select(F.xxhash64("id").alias("hash"), "id")
     test = possible_partner(rows.where("id < 500"), "hash")
