@@ -15,12 +15,14 @@ is missing.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from petroframe.operators.current import current_reports
-from petroframe.operators.month_sums import month_sums, newest_sums, sums_schema
+from petroframe.operators.month_sums import MEASURES, month_sums, newest_sums, reports_of_months, sums_schema
 from petroframe.operators.monthly import month_text
 from petroframe.sources.schemas import DAILY_REPORTS
 
@@ -31,12 +33,16 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 class WellDays:
-    """Reports under ``root``. With ``monthly``, each batch also brings the monthly sums up to date."""
+    """Reports under ``root``. With ``monthly``, each batch also brings the monthly sums up to date.
+
+    The sums cover ``measures``, which stay the same as long as the table is kept.
+    """
 
-    def __init__(self, spark: SparkSession, root: str, monthly: bool = False):
+    def __init__(self, spark: SparkSession, root: str, monthly: bool = False, measures: Sequence[str] = MEASURES):
         self.spark = spark
         self.root = root.rstrip("/")
         self.monthly = monthly
+        self.measures = tuple(measures)
 
     def _read(self, name: str, schema: StructType) -> DataFrame:
         path = f"{self.root}/{name}"
@@ -55,7 +61,7 @@ class WellDays:
 
     def months(self, up_to: str | None = None) -> DataFrame:
         """The sums of each well-month, now or as they were after the batch ``up_to``."""
-        sums = self._read("months", sums_schema())
+        sums = self._read("months", sums_schema(self.measures))
         return newest_sums(sums if up_to is None else sums.where(F.col("batch") <= up_to))
 
     def add(self, reports: DataFrame, batch: Column | str) -> None:
@@ -76,8 +82,8 @@ class WellDays:
         copies.count()
         new = reports.join(copies, "report_id", "left_anti").select(*reports.columns)
         if self.monthly:
-            known = stored.join(new.select("well", "month").distinct(), ["well", "month"], "left_semi")
-            self._append(month_sums(known, new, sum(months.values())), "months")
+            known = reports_of_months(stored, new)
+            self._append(month_sums(known, new, sum(months.values()), self.measures), "months")
         self._append(new.drop("batch"), "reports")
         copies.unpersist()
 
@@ -86,4 +92,4 @@ class WellDays:
         if name == "months":
             # Rebalancing gives each month few files and splits large ones.
             writer = rows.hint("rebalance", "month").write.partitionBy("month")
-        writer.mode("append").parquet(f"{self.root}/{name}")
+        writer.mode("append").option("compression", "zstd").parquet(f"{self.root}/{name}")

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from petroframe.operators import tasks
-from petroframe.operators.month_sums import month_sums
+from petroframe.operators.month_sums import month_sums, reports_of_months
 from petroframe.operators.monthly import month_text
 from petroframe.operators.quality import report_quality_audit
 from petroframe.plans import exports, reviews
@@ -68,6 +68,22 @@ def test_arriving_reports_are_stored_without_a_shuffle(spark, scratch, monkeypat
     assert table.received().count() == 4000
 
 
+def test_reports_of_touched_months_are_found_without_a_shuffle(spark):
+    """However many well-months a batch touches, reports are not shuffled to find theirs."""
+    reports = reports_df(spark, [report(n, D(2024, 1 + n % 2, 1), f"W{n}", D(2024, 7, 1)) for n in range(2000)])
+    reports = reports.withColumn("month", month_text())
+    touched = reports.where("month = '2024-01'")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1000")
+    try:
+        found = reports_of_months(reports, touched)
+        assert "SortMergeJoin" not in plan(found)
+        ids = {r.report_id for r in found.collect()}
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert ids >= set(range(0, 2000, 2))
+    assert len(ids) < 1010
+
+
 def test_audit_deals_well_days_by_number_of_reports(spark, monkeypatch):
     monkeypatch.setattr(tasks, "ROWS_PER_TASK", 1)
     reports = reports_df(spark, [report(n, D(2024, 1, 1), f"W{n}", D(2024, 1, 2)) for n in range(300)])
