@@ -203,11 +203,17 @@ def chunks(texts: pa.Array, inside: np.ndarray, fold: bool = True) -> Iterator[t
 
 
 def runs(hashes: np.ndarray, width: int) -> np.ndarray:
-    """Hash of the `width` consecutive words that start at each word, while there are so many."""
-    n = len(hashes) - width + 1
-    if n <= 0:
+    """Hash of the `width` consecutive words that start at each word, while there are so many.
+
+    Sums over many words are put together from two sums over half as many.
+    """
+    if len(hashes) < width:
         return np.zeros(0, np.uint64)
-    out = hashes[:n].copy()
-    for k in range(1, width):
-        out = out * _STEP + hashes[k : k + n]
-    return mix(out + np.uint64(width))
+    sums, covered = hashes, 1
+    for digit in f"{width:b}"[1:]:
+        sums = sums[:-covered] * np.uint64(pow(int(_STEP), covered, 1 << 64)) + sums[covered:]
+        covered *= 2
+        if digit == "1":
+            sums = sums[:-1] * _STEP + hashes[covered:]
+            covered += 1
+    return mix(sums + np.uint64(width))

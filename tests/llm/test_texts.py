@@ -181,6 +181,25 @@ def test_near_duplicate_vectors(spark, monkeypatch):
     assert [found[k]["n_links"] for k in range(len(rows))] == [*close.sum(1).tolist(), *[0] * len(bad)]
 
 
+@pytest.mark.parametrize("width", [1, 2, 5, 13, 26, 50])
+def test_runs_of_words_are_hashed_in_few_steps(width):
+    class Counted(np.ndarray):
+        steps = 0
+
+        def __array_ufunc__(self, ufunc, method, *inputs, **options):
+            Counted.steps += ufunc is np.multiply
+            out = getattr(ufunc, method)(*[np.asarray(x) for x in inputs], **options)
+            return out.view(Counted)
+
+    hashes = np.random.default_rng(1).integers(0, 1 << 64, 60, np.uint64, endpoint=False)
+    step = int(words._STEP)
+    sums = [sum(int(h) * step ** (width - 1 - k) for k, h in enumerate(hashes[i : i + width])) + width for i in range(61 - width)]
+    found = words.runs(hashes.view(Counted), width)
+    assert np.asarray(found).tolist() == words.mix(np.array([x % (1 << 64) for x in sums], np.uint64)).tolist()
+    assert Counted.steps <= 2 + 2 * width.bit_length()
+    assert len(words.runs(hashes[: width - 1], width)) == 0
+
+
 def test_repeated_passages(spark):
     passage, own = prose(1, 70), [prose(k, 90) for k in range(2, 7)]
     texts = [own[0] + " " + passage, f"{own[1]}\n{passage} {own[2]}", passage, own[3] + " " + " ".join(passage.split()[:40]), own[4], None, ""]
