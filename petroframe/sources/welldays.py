@@ -62,7 +62,9 @@ class WellDays:
     def months(self, up_to: str | None = None) -> DataFrame:
         """The sums of each well-month, now or as they were after the batch ``up_to``."""
         sums = self._read("months", sums_schema(self.measures))
-        return newest_sums(sums if up_to is None else sums.where(F.col("batch") <= up_to))
+        # Sums stored without the mark may be the newest, too.
+        wanted = F.coalesce("last_of_run", F.lit(True)) if up_to is None else F.col("batch") <= up_to
+        return newest_sums(sums.where(wanted))
 
     def add(self, reports: DataFrame, batch: Column | str) -> None:
         """Store the reports that are not stored yet.

@@ -8,8 +8,16 @@ from pyspark.sql import functions as F
 
 from petroframe.operators import monthly
 from petroframe.operators.current import current_reports
-from petroframe.operators.month_sums import FIELD_MEASURES, field_totals, rollup_from_sums, summary_from_sums
+from petroframe.operators.month_sums import (
+    FIELD_MEASURES,
+    field_totals,
+    newest_sums,
+    rollup_from_sums,
+    sums_schema,
+    summary_from_sums,
+)
 from petroframe.plans.incremental import arrival_day
+from petroframe.sources import welldays
 from petroframe.sources.welldays import WellDays
 from reports_data import reports_df
 
@@ -85,6 +93,29 @@ def test_many_days_in_one_run_are_batches_of_their_own(spark, scratch):
         assert rows(summary_from_sums(table.months(up_to=day))) == rebuilt(received)[2]
 
 
+def test_newest_sums_compare_one_version_per_run(spark, scratch, monkeypatch):
+    """However many days a run adds, reading the newest sums sorts one version of a well-month from it."""
+    compared = []
+    monkeypatch.setattr(welldays, "newest_sums", lambda sums: compared.append(sums) or newest_sums(sums))
+    df = reports_df(spark)
+    table = new_table(spark, scratch)
+    well_months = df.select("well", F.trunc("date", "month")).distinct().count()
+    table.add(df.where("report_id != 3"), arrival_day())
+    table.months()
+    assert compared[-1].count() == well_months
+    table.add(df, arrival_day())  # one more report, for a well-month that is known
+    assert state(table) == rebuilt(df)
+    assert compared[-1].count() == well_months + 1
+
+
+def test_sums_stored_without_the_mark_are_read(spark, scratch):
+    df = reports_df(spark)
+    table, unmarked = new_table(spark, scratch), new_table(spark, scratch)
+    table.add(df, arrival_day())
+    unmarked._append(table._read("months", sums_schema()).drop("last_of_run"), "months")
+    assert rows(unmarked.months()) == rows(table.months())
+
+
 def test_replayed_batch_changes_nothing(spark, scratch):
     df = reports_df(spark)
     table = new_table(spark, scratch)
