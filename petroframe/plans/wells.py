Work out current reports once for all outputs (production_analytics)

Symptom: production_analytics read the daily reports four times and shuffled them three times, 567 MB for 3 million reports.
Evidence: The monthly table, the BI dataset and the downtime causes each picked the current reports from the input again; the export read it once more to find its date ranges.
Fix: The run picks the current reports once, in date order, and keeps them on the executors' disks until it ends. All three outputs are made from them, without reading or shuffling whole reports again.
Effect: at 1 GB of input CPU 1118 -> 1110 s, shuffle 6.56 -> 2.61 GB, spill 0.00 -> 0.00 GB, read 4.09 -> 5.95 GB, longest task 15 -> 10 s, peak JVM execution memory of a task 503 -> 201 MB; at 6 GB of input CPU 5614 -> 4347 s, shuffle 41.10 -> 18.93 GB, spill 0.00 -> 0.00 GB, read 24.58 -> 38.02 GB, longest task 18 -> 10 s, peak JVM execution memory of a task 537 -> 302 MB; with hot keys, at 1 GB of input CPU 1488 -> 1102 s, shuffle 6.79 -> 2.92 GB, spill 0.00 -> 0.00 GB, read 4.97 -> 6.94 GB, longest task 19 -> 8 s, peak JVM execution memory of a task 470 -> 201 MB.

@@ -31,20 +31,26 @@ def current_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return cur.current_reports(tables.daily_reports(spark, data_dir))
 
 
-def stored_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The monthly summary per well, as it is stored (2-dp values)."""
-    return monthly.monthly_summary(current_rows(spark, data_dir))
+def stored_monthly(spark: SparkSession, data_dir: str, current: DataFrame | None = None) -> DataFrame:
+    """The monthly summary per well, as it is stored (2-dp values).
+
+    Pass ``current`` if the current reports are at hand; else they are read from ``data_dir``.
+    """
+    return monthly.monthly_summary(current_rows(spark, data_dir) if current is None else current)
 
 
-def production_analytics(daily: DataFrame, monthly_table: DataFrame | None = None) -> dict[str, DataFrame]:
+def production_analytics(daily: DataFrame, monthly_table: DataFrame | None = None,
+                         current: DataFrame | None = None) -> dict[str, DataFrame]:
     """The seven classic production reports by name, as lazy DataFrames.
 
     Six of them read the monthly summary. When it is not given it is built
     from the current reports and checkpointed once into the session's
     checkpoint folder, so the six reports read stored rows instead of each
-    re-running the daily roll-up.
+    re-running the daily roll-up. Likewise, pass ``current`` if the current
+    reports are at hand; else they are picked from ``daily``.
     """
-    current = cur.current_reports(daily)
+    if current is None:
+        current = cur.current_reports(daily)
     if monthly_table is None:
         storage.shared_dir(daily.sparkSession)
         monthly_table = monthly.monthly_summary(current).checkpoint()

@@ -12,9 +12,11 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+RESIZE_KEPT_CONF = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -38,3 +40,18 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A new folder for one run of ``job``, unique to that run."""
     return os.path.join(shared_dir(spark), "runs", f"{job}-{uuid.uuid4().hex}")
+
+
+def keep_on_disk(rows: DataFrame) -> DataFrame:
+    """Keep ``rows`` on the executors' disks, from their first use until ``unpersist``.
+
+    By default Spark leaves kept rows in as many tasks as ``spark.sql.shuffle.partitions``
+    says, however few they are. Here it joins small tasks, as it does for rows that are not kept.
+    """
+    conf = rows.sparkSession.conf
+    before = conf.get(RESIZE_KEPT_CONF)
+    conf.set(RESIZE_KEPT_CONF, "true")
+    try:
+        return rows.persist(StorageLevel.DISK_ONLY)
+    finally:
+        conf.set(RESIZE_KEPT_CONF, before)

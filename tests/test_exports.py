@@ -8,10 +8,11 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
+from petroframe.operators import current
 from petroframe.operators.baselines import field_calendar
 from petroframe.plans import exports, wells
 from petroframe.sources import tables
-from reports_data import reports_df
+from reports_data import made_up_reports, report, reports_df
 
 
 @pytest.fixture
@@ -66,6 +67,30 @@ def test_analytics_run_holds_every_report(spark, folder, scratch):
     assert found.select("report").distinct().count() == 7
 
 
+def test_analytics_run_works_out_current_reports_once(spark, scratch, monkeypatch):
+    # Odd keys, made up for the test, beside copies and corrections.
+    day = datetime.date(2024, 5, 1)
+    odd = [report(20, day, "W9", day, field=None, hours=3, cause="Power"), report(21, day, "", day, field="", hours=2, cause=" "),
+           report(22, day, None, day, hours=1, cause=""), report(22, day, None, day, hours=1, cause="")]
+    data = os.path.join(scratch, f"odd-{uuid.uuid4().hex}")
+    reports_df(spark, made_up_reports() + odd).write.parquet(f"{data}/daily_production.parquet")
+    expected = [exports.monthly_summary_job(spark, data), exports.bi_dataset_export_job(spark, data), wells.downtime_causes_job(spark, data)]
+    picked, written = [], []
+    pick, write = current.current_reports, exports.write_csv
+    monkeypatch.setattr(current, "current_reports", lambda daily: picked.append(daily) or pick(daily))
+    monkeypatch.setattr(exports, "write_csv", lambda rows, path: written.append(rows._jdf.queryExecution().executedPlan().toString()) or write(rows, path))
+    kept = spark.sparkContext._jsc.getPersistentRDDs().size()
+    out = os.path.join(scratch, f"run-{uuid.uuid4().hex}")
+    exports.production_analytics_job(spark, data, out)
+    assert len(picked) == 1
+    assert len(written) == 2 and all("InMemoryTableScan" in plan for plan in written)
+    assert spark.sparkContext._jsc.getPersistentRDDs().size() == kept
+    found = [exports.read_csv(spark, f"{out}/monthly_summary", expected[0].schema),
+             exports.read_csv(spark, f"{out}/bi_dataset", expected[1].schema), spark.read.parquet(f"{out}/downtime_causes")]
+    for mine, job in zip(found, expected, strict=True):
+        assert sorted(map(tuple, mine.collect()), key=repr) == sorted(map(tuple, job.collect()), key=repr)
+
+
 def test_monthly_production_is_in_time_order_per_well(spark, folder):
     order = [(r["well"], r["month"]) for r in wells.monthly_production_job(spark, folder).collect()]
     assert len(order) == 5
